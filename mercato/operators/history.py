@@ -35,7 +35,11 @@ def scd2_from_changes(
     own change time), ``valid_to`` is the next kept change or 9999-12-31."""
     w = Window.partitionBy(key).orderBy(F.col(changed_at))
     hashed = changes.withColumn("attr_hash", attribute_hash(*tracked))
-    kept = hashed.where(~F.lag("attr_hash").over(w).eqNullSafe(F.col("attr_hash")))
+    kept = (
+        hashed.withColumn("_prev_hash", F.lag("attr_hash").over(w))
+        .where(~F.col("_prev_hash").eqNullSafe(F.col("attr_hash")))
+        .drop("_prev_hash")
+    )
     first = F.row_number().over(w) == 1
     start = ts_ntz(BEGINNING) if first_from_beginning else F.col(changed_at)
     versions = kept.withColumn("valid_from", F.when(first, start).otherwise(F.col(changed_at))).withColumn(

@@ -4,11 +4,14 @@
 * ``lookback_join``: equi-join plus ``ts - window <= other_ts < ts``.
 * ``lookup_or_default``: left join whose miss maps to an unknown member.
 
-Rows whose join key is NULL never match, so they bypass the join instead of
-being shuffled: a NULL key (anonymous shoppers are a large share of store
-baskets) would otherwise land in a single reducer. Strategy is left to
-Catalyst/AQE: small dimensions become broadcast hash joins once their runtime
-size is known; large ones stay sort-merge with skew splitting.
+A NULL join key never matches, but in a shuffled join every NULL key hashes to
+the same reducer (anonymous shoppers are a large share of store baskets). The
+key is therefore salted: a NULL becomes one of many values that no dimension
+key can equal (they start with a control character), spread by a hash of the
+row, so NULL-key rows flow through the join evenly and still miss. The plan
+stays a single linear join. Strategy is left to Catalyst/AQE: small dimensions
+become broadcast hash joins once their runtime size is known; large ones stay
+sort-merge with skew splitting.
 """
 
 from __future__ import annotations
@@ -18,13 +21,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+NULL_SALT_PREFIX = "\u0001null-"
+SALT_BUCKETS = 4096
 
-def _bypass_null(left: DataFrame, key: str, joined_fn, null_cols: dict[str, Column]) -> DataFrame:
-    matched = joined_fn(left.where(F.col(key).isNotNull()))
-    unmatched = left.where(F.col(key).isNull())
-    for name, default in null_cols.items():
-        unmatched = unmatched.withColumn(name, default)
-    return matched.unionByName(unmatched.select(*matched.columns))
+
+def salted_key(key: Column, *spread: Column) -> Column:
+    """``key``, or for NULL a non-matching value spread over ``SALT_BUCKETS``."""
+    salt = F.pmod(F.xxhash64(*spread), F.lit(SALT_BUCKETS)) if spread else F.lit(0)
+    return F.coalesce(key, F.concat(F.lit(NULL_SALT_PREFIX), salt.cast("string")))
+
+
+def _fill(out: DataFrame, take: dict[str, str], defaults: dict) -> DataFrame:
+    for dst in take.values():
+        if dst in defaults:
+            out = out.withColumn(dst, F.coalesce(F.col(dst), F.lit(defaults[dst])))
+    return out
 
 
 def as_of_join(
@@ -40,66 +51,40 @@ def as_of_join(
 ) -> DataFrame:
     """Left as-of lookup: attach ``take`` (dim column -> output name) from the version
     of ``dim`` valid at ``left[ts]``; ``defaults`` fills misses."""
-    defaults = defaults or {}
     d = dim.select(
         F.col(dim_key).alias("_dk"),
         F.col(valid_from).alias("_vf"),
         F.col(valid_to).alias("_vt"),
         *[F.col(src).alias(dst) for src, dst in take.items()],
     )
-
-    def joined(lf: DataFrame) -> DataFrame:
-        cond = (lf[left_key] == d["_dk"]) & (d["_vf"] <= lf[ts]) & (lf[ts] < d["_vt"])
-        out = lf.join(d, cond, "left").drop("_dk", "_vf", "_vt")
-        for dst in take.values():
-            if dst in defaults:
-                out = out.withColumn(dst, F.coalesce(F.col(dst), F.lit(defaults[dst])))
-        return out
-
-    null_cols = {
-        dst: (F.lit(defaults[dst]) if dst in defaults else F.lit(None)).cast(dim.schema[src].dataType)
-        for src, dst in take.items()
-    }
-    return _bypass_null(left, left_key, joined, null_cols)
+    lf = left.withColumn("_lk", salted_key(F.col(left_key), F.col(ts)))
+    cond = (lf["_lk"] == d["_dk"]) & (d["_vf"] <= lf[ts]) & (lf[ts] < d["_vt"])
+    out = lf.join(d, cond, "left").drop("_dk", "_vf", "_vt", "_lk")
+    return _fill(out, take, defaults or {})
 
 
 def lookup_or_default(
-    left: DataFrame, dim: DataFrame, left_key: str, dim_key: str, take: dict[str, str], defaults: dict | None = None
+    left: DataFrame, dim: DataFrame, left_key: str, dim_key: str, take: dict[str, str], defaults: dict | None = None,
+    spread: Sequence[str] = (),
 ) -> DataFrame:
     """Left equi-join to a unique-key dimension; misses get ``defaults``."""
-    defaults = defaults or {}
     d = dim.select(F.col(dim_key).alias("_dk"), *[F.col(src).alias(dst) for src, dst in take.items()])
-
-    def joined(lf: DataFrame) -> DataFrame:
-        out = lf.join(d, lf[left_key] == d["_dk"], "left").drop("_dk")
-        for dst in take.values():
-            if dst in defaults:
-                out = out.withColumn(dst, F.coalesce(F.col(dst), F.lit(defaults[dst])))
-        return out
-
-    null_cols = {
-        dst: (F.lit(defaults[dst]) if dst in defaults else F.lit(None)).cast(dim.schema[src].dataType)
-        for src, dst in take.items()
-    }
-    return _bypass_null(left, left_key, joined, null_cols)
+    lf = left.withColumn("_lk", salted_key(F.col(left_key), *[F.col(c) for c in spread]))
+    out = lf.join(d, lf["_lk"] == d["_dk"], "left").drop("_dk", "_lk")
+    return _fill(out, take, defaults or {})
 
 
 def lookback_join(
     left: DataFrame, right: DataFrame, key: str, left_ts: str, right_ts: str, days: int, right_cols: Sequence[str]
 ) -> DataFrame:
     """Left interval join: right rows of the same key with
-    ``left_ts - days <= right_ts < left_ts``; unmatched left rows stay with NULLs."""
+    ``left_ts - days <= right_ts < left_ts``; unmatched left rows stay with NULLs
+    (``right_ts`` comes back as ``_rts``)."""
     r = right.select(F.col(key).alias("_rk"), F.col(right_ts).alias("_rts"), *right_cols)
-
-    def joined(lf: DataFrame) -> DataFrame:
-        cond = (
-            (lf[key] == r["_rk"])
-            & (r["_rts"] >= lf[left_ts] - F.expr(f"INTERVAL {int(days)} DAYS"))
-            & (r["_rts"] < lf[left_ts])
-        )
-        return lf.join(r, cond, "left").drop("_rk")
-
-    null_cols = {"_rts": F.lit(None).cast(right.schema[right_ts].dataType)}
-    for c in right_cols:
-        null_cols[c] = F.lit(None).cast(right.schema[c].dataType)
-    return _bypass_null(left, key, joined, null_cols)
+    lf = left.withColumn("_lk", salted_key(F.col(key), F.col(left_ts)))
+    cond = (
+        (lf["_lk"] == r["_rk"])
+        & (r["_rts"] >= lf[left_ts] - F.expr(f"INTERVAL {int(days)} DAYS"))
+        & (r["_rts"] < lf[left_ts])
+    )
+    return lf.join(r, cond, "left").drop("_rk", "_lk")
