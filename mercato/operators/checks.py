@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 
 def check_unique(df: DataFrame, cols: Sequence[str], files_col: str | None = None) -> DataFrame:
@@ -71,11 +70,11 @@ def overlapping_versions(dim: DataFrame, key: str) -> DataFrame:
     )
 
 
-def check_contract(df: DataFrame, contract: StructType, not_null: Sequence[str]) -> DataFrame:
+def check_contract(df: DataFrame, contract: Sequence[tuple[str, str]], not_null: Sequence[str]) -> DataFrame:
     """Missing, extra and mistyped columns, and NULL counts of required columns."""
     spark = df.sparkSession
     actual = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    expected = {f.name: f.dataType.simpleString() for f in contract.fields}
+    expected = dict(contract)
     rows = []
     for name, t in expected.items():
         if name not in actual:

@@ -1,3 +1,18 @@
-"""Reference SQL kept beside the jobs, gathered by name."""
+"""Reference SQL kept beside the jobs, gathered by query name."""
 
-ORACLE_SQL: dict[str, str] = {}
+from mercato.plans.logs import QUERY_HOTSPOTS_SQL, USAGE_ROLLUP_SQL
+from mercato.plans.reports import PRICING_SUMMARY_SQL
+from mercato.plans.staging import STAGE_CONTROL_TOTALS_SQL, STAGE_INVENTORY_SQL
+from mercato.plans.stock import LATEST_INVENTORY_SQL
+from mercato.plans.web import PARAM_FREQUENCY_SQL, TRAFFIC_REVENUE_SQL
+
+ORACLE_SQL: dict[str, str] = {
+    "pricing_summary": PRICING_SUMMARY_SQL,
+    "query_hotspots": QUERY_HOTSPOTS_SQL,
+    "usage_rollup": USAGE_ROLLUP_SQL,
+    "param_frequency": PARAM_FREQUENCY_SQL,
+    "traffic_revenue": TRAFFIC_REVENUE_SQL,
+    "stage_control_totals": STAGE_CONTROL_TOTALS_SQL,
+    "stage_inventory": STAGE_INVENTORY_SQL,
+    "latest_inventory": LATEST_INVENTORY_SQL,
+}

@@ -109,3 +109,23 @@ def layout_overlap(table: DataFrame, col: str = "sale_date") -> DataFrame:
         F.avg("overlapping_files").cast("double").alias("mean_depth"),
         F.max("overlapping_files").alias("max_depth"),
     )
+
+
+# Reference SQL (DuckDB dialect) for the log jobs; tests compare the jobs with it.
+QUERY_HOTSPOTS_SQL = """
+SELECT query_id, user_name, warehouse_name, execution_ms, queued_ms, bytes_scanned,
+       bytes_spilled > 0 AS spilled,
+       CASE WHEN partitions_scanned IS NULL OR partitions_total IS NULL OR partitions_total = 0 THEN NULL
+            ELSE partitions_scanned::DOUBLE / partitions_total END AS pruning_ratio
+FROM access_log
+ORDER BY execution_ms DESC NULLS LAST, query_id
+LIMIT 20
+"""
+
+USAGE_ROLLUP_SQL = """
+SELECT CAST(timezone('UTC', query_start_time) AS DATE) AS usage_date, warehouse_name, role_name,
+       sum(credits_used)::DOUBLE AS credits, count(*) AS queries
+FROM access_log
+WHERE query_start_time >= TIMESTAMPTZ '2025-01-01 00:00:00+00'
+GROUP BY ALL
+"""

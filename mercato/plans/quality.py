@@ -4,20 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from mercato.operators import checks
 
 TENDERS = ("CASH", "CARD", "MOBILE", "WALLET")
 
-FCT_SALES_CONTRACT = StructType.fromDDL(
-    "sales_line_key string, sales_channel string, transaction_id string, line_no bigint, date_key bigint, "
-    "sale_date date, sold_at timestamp_ntz, store_sk string, store_id string, store_region string, "
-    "product_sk string, sku string, customer_sk string, customer_id string, promotion_sk string, "
-    "quantity decimal(10,2), unit_price decimal(12,2), gross_amount decimal(14,2), discount_amount decimal(14,2), "
-    "net_amount decimal(14,2), cost_amount decimal(14,2), margin_amount decimal(14,2), is_return boolean, "
-    "_loaded_at timestamp"
-)
+# Declared columns and types of the sales fact, in order.
+FCT_SALES_CONTRACT = [
+    ("sales_line_key", "string"), ("sales_channel", "string"), ("transaction_id", "string"), ("line_no", "bigint"),
+    ("date_key", "bigint"), ("sale_date", "date"), ("sold_at", "timestamp_ntz"), ("store_sk", "string"),
+    ("store_id", "string"), ("store_region", "string"), ("product_sk", "string"), ("sku", "string"),
+    ("customer_sk", "string"), ("customer_id", "string"), ("promotion_sk", "string"), ("quantity", "decimal(10,2)"),
+    ("unit_price", "decimal(12,2)"), ("gross_amount", "decimal(14,2)"), ("discount_amount", "decimal(14,2)"),
+    ("net_amount", "decimal(14,2)"), ("cost_amount", "decimal(14,2)"), ("margin_amount", "decimal(14,2)"),
+    ("is_return", "boolean"), ("_loaded_at", "timestamp"),
+]
 FCT_SALES_NOT_NULL = [
     "sales_line_key", "sales_channel", "transaction_id", "line_no", "sale_date", "store_id", "sku", "customer_id",
     "net_amount",

@@ -187,3 +187,17 @@ def best_seller_reviews(
         top.join(cur, "sku", "left").join(counts, "sku", "left").join(sent, "sku", "left")
         .select("sku", "product_name", "units", F.coalesce("reviews", F.lit(0)).alias("reviews"), "avg_sentiment")
     )
+
+
+# Reference SQL (DuckDB dialect, tables registered under their names) stating what
+# pricing_summary returns; tests compare the job with it.
+PRICING_SUMMARY_SQL = """
+SELECT l_returnflag, l_linestatus,
+       sum(l_quantity)::DOUBLE AS sum_qty,
+       sum(l_extendedprice)::DOUBLE AS sum_base_price,
+       sum(l_extendedprice * (1 - l_discount))::DOUBLE AS sum_disc_price,
+       count(*) AS count_order
+FROM lineitem
+WHERE CAST(l_shipdate AS DATE) <= DATE '1998-09-02'
+GROUP BY l_returnflag, l_linestatus
+"""

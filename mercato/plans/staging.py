@@ -185,3 +185,19 @@ def stage_reviews(parsed: DataFrame) -> DataFrame:
         "_file_row_number",
     ).where(F.col("review_id").isNotNull())
     return dedupe_latest(typed, ["review_id"], LATEST_LOAD).drop("_file_name", "_file_row_number")
+
+
+# Reference SQL (DuckDB dialect) for staging jobs; tests compare the jobs with it.
+STAGE_CONTROL_TOTALS_SQL = """
+SELECT business_date, store_id, txn_count, line_count, gross_amount, discount_amount, net_amount, _loaded_at
+FROM pos_control
+QUALIFY row_number() OVER (PARTITION BY business_date, store_id
+                           ORDER BY _loaded_at DESC, _file_name DESC, _file_row_number DESC) = 1
+"""
+
+STAGE_INVENTORY_SQL = """
+SELECT snapshot_date, store_id, sku, opening_qty, _loaded_at
+FROM inventory_snapshots
+QUALIFY row_number() OVER (PARTITION BY snapshot_date, store_id, sku
+                           ORDER BY _loaded_at DESC, _file_name DESC, _file_row_number DESC) = 1
+"""

@@ -76,3 +76,20 @@ def flatten_event_params(hits: DataFrame) -> DataFrame:
         F.col("p.value.int_value").alias("int_value"),
         F.col("p.value.double_value").alias("double_value"),
     )
+
+
+# Reference SQL (DuckDB dialect) for the web jobs; tests compare the jobs with it.
+PARAM_FREQUENCY_SQL = """
+SELECT event_name, p.key AS param_key, count(*) AS n
+FROM (SELECT event_name, unnest(event_params) AS p FROM web_hits)
+GROUP BY ALL
+"""
+
+TRAFFIC_REVENUE_SQL = """
+SELECT strptime(event_date, '%Y%m%d')::DATE AS event_day, traffic_source.medium AS medium,
+       count(*) FILTER (WHERE event_name = 'purchase') AS purchases,
+       round(sum(ecommerce.purchase_revenue_in_usd), 2) AS revenue_usd
+FROM web_hits
+WHERE event_date BETWEEN '20250101' AND '20250131'
+GROUP BY ALL
+"""
