@@ -69,3 +69,12 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
         df.write.mode("overwrite").partitionBy(partition_col).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+
+
+def write_clustered(df: DataFrame, path: str, partition_col: str, cluster_cols=(), mode: str = "overwrite") -> None:
+    """Write partitioned by ``partition_col`` with rows sorted by ``cluster_cols`` inside
+    each file, so range filters skip whole folders and Parquet row groups."""
+    out = df.repartition(partition_col)
+    if cluster_cols:
+        out = out.sortWithinPartitions(partition_col, *cluster_cols)
+    out.write.mode(mode).option("compression", "snappy").partitionBy(partition_col).parquet(path)
