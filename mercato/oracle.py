@@ -1,10 +1,12 @@
 """Reference SQL kept beside the jobs, gathered by query name."""
 
 from mercato.plans.logs import QUERY_HOTSPOTS_SQL, USAGE_ROLLUP_SQL
-from mercato.plans.reports import PRICING_SUMMARY_SQL
+from mercato.plans.marketing import BASKET_PAIRS_SQL, RFM_SEGMENTS_SQL
+from mercato.plans.reports import PRICING_SUMMARY_SQL, STORE_DAILY_RANK_SQL
 from mercato.plans.staging import STAGE_CONTROL_TOTALS_SQL, STAGE_INVENTORY_SQL
 from mercato.plans.stock import LATEST_INVENTORY_SQL
 from mercato.plans.web import PARAM_FREQUENCY_SQL, TRAFFIC_REVENUE_SQL
+from mercato.sources.landing import CHECK_UNIQUE_KEYS_SQL, LOAD_AUDIT_SQL, SCAN_LANDING_SQL, STAGE_POS_LINES_SQL
 
 ORACLE_SQL: dict[str, str] = {
     "pricing_summary": PRICING_SUMMARY_SQL,
@@ -15,4 +17,11 @@ ORACLE_SQL: dict[str, str] = {
     "stage_control_totals": STAGE_CONTROL_TOTALS_SQL,
     "stage_inventory": STAGE_INVENTORY_SQL,
     "latest_inventory": LATEST_INVENTORY_SQL,
+    "load_audit": LOAD_AUDIT_SQL,
+    "stage_pos_lines": STAGE_POS_LINES_SQL,
+    "scan_landing": SCAN_LANDING_SQL,
+    "check_unique_keys": CHECK_UNIQUE_KEYS_SQL,
+    "rfm_segments": RFM_SEGMENTS_SQL,
+    "basket_pairs": BASKET_PAIRS_SQL,
+    "store_daily_rank": STORE_DAILY_RANK_SQL,
 }

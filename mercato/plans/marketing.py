@@ -259,3 +259,42 @@ def basket_pairs(lines: DataFrame, days: int = 14, k: int = 10, start_items: int
         if kth[1] == k and kth[0] > left_out:
             return top
         m *= 2
+
+
+def _staged_lines_cte() -> str:
+    from mercato.sources.landing import STAGE_POS_LINES_SQL
+
+    return f"stg AS ({STAGE_POS_LINES_SQL})"
+
+
+# Reference SQL (DuckDB dialect): RFM quintiles and basket pairs over staged till lines.
+RFM_SEGMENTS_SQL = "WITH " + _staged_lines_cte() + """,
+last_day AS (SELECT max(sale_date) AS as_of_date FROM stg),
+per AS (
+  SELECT loyalty_id, (SELECT as_of_date FROM last_day) - max(sale_date) AS recency_days,
+         count(DISTINCT transaction_id) AS frequency,
+         sum(quantity * unit_price - discount_amount)::DECIMAL(18,2) AS monetary
+  FROM stg WHERE loyalty_id IS NOT NULL GROUP BY loyalty_id),
+scored AS (
+  SELECT *, ntile(5) OVER (ORDER BY recency_days DESC, loyalty_id) AS r,
+            ntile(5) OVER (ORDER BY frequency, loyalty_id) AS f,
+            ntile(5) OVER (ORDER BY monetary, loyalty_id) AS m
+  FROM per)
+SELECT loyalty_id, recency_days::BIGINT AS recency_days, frequency, monetary, r::INT AS r, f::INT AS f, m::INT AS m,
+  CASE WHEN r >= 4 AND f >= 4 AND m >= 4 THEN 'Champions'
+       WHEN r <= 2 AND m >= 4 THEN 'At risk - high value'
+       WHEN r >= 4 AND f <= 2 THEN 'New / promising'
+       WHEN r <= 2 THEN 'Hibernating'
+       ELSE 'Loyal / needs attention' END AS segment,
+  (SELECT as_of_date FROM last_day) AS as_of_date
+FROM scored
+"""
+
+BASKET_PAIRS_SQL = "WITH " + _staged_lines_cte() + """,
+items AS (
+  SELECT DISTINCT transaction_id, sku FROM stg
+  WHERE quantity > 0 AND sku IS NOT NULL AND sale_date > (SELECT max(sale_date) FROM stg) - INTERVAL 14 DAY)
+SELECT a.sku AS sku_a, b.sku AS sku_b, count(*) AS baskets
+FROM items a JOIN items b ON a.transaction_id = b.transaction_id AND a.sku < b.sku
+GROUP BY ALL ORDER BY baskets DESC, sku_a, sku_b LIMIT 10
+"""

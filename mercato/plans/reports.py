@@ -201,3 +201,18 @@ FROM lineitem
 WHERE CAST(l_shipdate AS DATE) <= DATE '1998-09-02'
 GROUP BY l_returnflag, l_linestatus
 """
+
+
+def _staged_lines_cte() -> str:
+    from mercato.sources.landing import STAGE_POS_LINES_SQL
+
+    return f"stg AS ({STAGE_POS_LINES_SQL})"
+
+
+STORE_DAILY_RANK_SQL = "WITH " + _staged_lines_cte() + """
+SELECT sale_date, store_id, net_sales, baskets,
+       rank() OVER (PARTITION BY sale_date ORDER BY net_sales DESC)::INT AS day_rank
+FROM (SELECT sale_date, store_id, sum(quantity * unit_price - discount_amount)::DECIMAL(18,2) AS net_sales,
+             count(DISTINCT transaction_id) AS baskets
+      FROM stg WHERE quantity > 0 GROUP BY ALL)
+"""

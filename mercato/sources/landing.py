@@ -179,3 +179,82 @@ def select_files(files: DataFrame, pattern: str, loaded_since=None) -> DataFrame
     if loaded_since is not None:
         out = out.where(F.col("loaded_at") >= loaded_since)
     return out
+
+
+# Reference SQL (DuckDB dialect) for the till-file load: typing, file verdicts and
+# the accepted rows. Tests compare the jobs with it.
+POS_TYPED_CTE = r"""
+clean AS (
+  SELECT _file_name, _file_row_number, _loaded_at, dt, line_no AS raw_line_no, qty AS raw_qty,
+         unit_price AS raw_unit_price, discount AS raw_discount, sold_at AS raw_sold_at,
+         CASE WHEN trim(transaction_id) IN ('', 'NULL') THEN NULL ELSE trim(transaction_id) END AS transaction_id,
+         CASE WHEN trim(line_no) IN ('', 'NULL') THEN NULL ELSE trim(line_no) END AS t_line_no,
+         CASE WHEN trim(store_id) IN ('', 'NULL') THEN NULL ELSE trim(store_id) END AS store_id,
+         CASE WHEN trim(sku) IN ('', 'NULL') THEN NULL ELSE trim(sku) END AS sku,
+         CASE WHEN trim(qty) IN ('', 'NULL') THEN NULL ELSE trim(qty) END AS t_qty,
+         CASE WHEN trim(unit_price) IN ('', 'NULL') THEN NULL ELSE trim(unit_price) END AS t_unit_price,
+         CASE WHEN trim(discount) IN ('', 'NULL') THEN NULL ELSE trim(discount) END AS t_discount,
+         CASE WHEN trim(loyalty_id) IN ('', 'NULL') THEN NULL ELSE trim(loyalty_id) END AS loyalty_id,
+         CASE WHEN trim(sold_at) IN ('', 'NULL') THEN NULL ELSE trim(sold_at) END AS t_sold_at,
+         CASE WHEN trim(promo_code) IN ('', 'NULL') THEN NULL ELSE trim(promo_code) END AS promo_code,
+         CASE WHEN trim(tender_type) IN ('', 'NULL') THEN NULL ELSE trim(tender_type) END AS tender_type
+  FROM pos_lines),
+typed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(t_line_no, '[+-]?[0-9]+') THEN TRY_CAST(t_line_no AS BIGINT) END AS line_no,
+    CASE WHEN regexp_full_match(t_qty, '[+-]?[0-9]+(\.[0-9]{0,2})?') THEN TRY_CAST(t_qty AS DECIMAL(10,2)) END AS qty,
+    CASE WHEN regexp_full_match(t_unit_price, '[+-]?[0-9]+(\.[0-9]{0,2})?') THEN TRY_CAST(t_unit_price AS DECIMAL(12,2)) END AS unit_price,
+    CASE WHEN regexp_full_match(t_discount, '[+-]?[0-9]+(\.[0-9]{0,2})?') THEN TRY_CAST(t_discount AS DECIMAL(12,2)) END AS discount,
+    try_strptime(t_sold_at, '%Y-%m-%d %H:%M:%S') AS sold_at
+  FROM clean),
+flagged AS (
+  SELECT *,
+    (t_line_no IS NOT NULL AND line_no IS NULL) AS f_line_no,
+    (t_qty IS NOT NULL AND qty IS NULL) AS f_qty,
+    (t_unit_price IS NOT NULL AND unit_price IS NULL) AS f_unit_price,
+    (t_discount IS NOT NULL AND discount IS NULL) AS f_discount,
+    (t_sold_at IS NOT NULL AND sold_at IS NULL) AS f_sold_at
+  FROM typed),
+verdict AS (
+  SELECT *, f_line_no OR f_qty OR f_unit_price OR f_discount OR f_sold_at AS failed,
+    CASE WHEN f_line_no THEN 'line_no' WHEN f_qty THEN 'qty' WHEN f_unit_price THEN 'unit_price'
+         WHEN f_discount THEN 'discount' WHEN f_sold_at THEN 'sold_at' END AS first_col
+  FROM flagged),
+loaded AS (
+  SELECT * FROM verdict WHERE _file_name NOT IN (SELECT _file_name FROM verdict WHERE failed))
+"""
+
+LOAD_AUDIT_SQL = "WITH " + POS_TYPED_CTE + r"""
+SELECT _file_name,
+       CASE WHEN count(*) FILTER (WHERE failed) = 0 THEN 'LOADED' ELSE 'LOAD_FAILED' END AS status,
+       count(*) AS rows_parsed,
+       CASE WHEN count(*) FILTER (WHERE failed) = 0 THEN count(*) ELSE 0 END AS rows_loaded,
+       arg_min(first_col, _file_row_number) FILTER (WHERE failed) AS first_error,
+       max(_loaded_at) AS last_load_time
+FROM verdict GROUP BY _file_name
+"""
+
+STAGE_POS_LINES_SQL = "WITH " + POS_TYPED_CTE + r"""
+SELECT transaction_id, line_no, store_id, sku, qty AS quantity, unit_price,
+       coalesce(discount, 0)::DECIMAL(12,2) AS discount_amount, loyalty_id, sold_at,
+       CAST(sold_at AS DATE) AS sale_date, promo_code, upper(trim(tender_type)) AS tender_type,
+       coalesce(starts_with(transaction_id, 'R-'), false) AS is_return, _file_name, _loaded_at
+FROM loaded
+WHERE transaction_id IS NOT NULL AND line_no IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY transaction_id, line_no
+                           ORDER BY _loaded_at DESC, _file_name DESC, _file_row_number DESC) = 1
+"""
+
+SCAN_LANDING_SQL = "WITH " + POS_TYPED_CTE + r"""
+SELECT dt, store_id, count(*) AS line_count,
+       coalesce(sum(CASE WHEN qty IS NOT NULL AND unit_price IS NOT NULL
+                         THEN qty * unit_price - coalesce(discount, 0) END), 0)::DECIMAL(18,2) AS net_amount
+FROM verdict WHERE dt BETWEEN DATE '2025-02-01' AND DATE '2025-02-07'
+GROUP BY dt, store_id
+"""
+
+CHECK_UNIQUE_KEYS_SQL = "WITH " + POS_TYPED_CTE + r"""
+SELECT transaction_id, line_no, count(*) AS copies, list_sort(list_distinct(list(_file_name))) AS files
+FROM loaded WHERE transaction_id IS NOT NULL AND line_no IS NOT NULL
+GROUP BY transaction_id, line_no HAVING count(*) > 1
+"""
