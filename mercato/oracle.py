@@ -1,5 +1,6 @@
 """Reference SQL kept beside the jobs, gathered by query name."""
 
+from mercato.plans.facts import FCT_SALES_LINE_SQL
 from mercato.plans.logs import QUERY_HOTSPOTS_SQL, USAGE_ROLLUP_SQL
 from mercato.plans.marketing import BASKET_PAIRS_SQL, RFM_SEGMENTS_SQL
 from mercato.plans.reports import PRICING_SUMMARY_SQL, STORE_DAILY_RANK_SQL
@@ -24,4 +25,5 @@ ORACLE_SQL: dict[str, str] = {
     "rfm_segments": RFM_SEGMENTS_SQL,
     "basket_pairs": BASKET_PAIRS_SQL,
     "store_daily_rank": STORE_DAILY_RANK_SQL,
+    "fct_sales_line": FCT_SALES_LINE_SQL,
 }

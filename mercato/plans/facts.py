@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from mercato.functions.keys import date_key, surrogate_key
 from mercato.operators.joins import as_of_join, lookup_or_default, salted_key
 from mercato.plans.dimensions import channel_code
+from mercato.sources.landing import STAGE_POS_LINES_SQL
 
 UNIFIED_COLUMNS = [
     "sales_channel", "transaction_id", "line_no", "store_id", "sku", "quantity", "unit_price", "discount_amount",
@@ -147,3 +148,121 @@ def fct_ad_performance(ads: DataFrame, dim_campaign: DataFrame) -> DataFrame:
         channel_code("platform").alias("channel_code"),
         "spend", "impressions", "clicks", "conversions",
     )
+
+
+
+# Reference SQL (DuckDB dialect) for the sales fact: staging of every input feed,
+# identity, Type 2 dimensions and the as-of lookups, written independently of the
+# DataFrame jobs, with the same key recipes (MD5 over pipe-joined text).
+FCT_SALES_LINE_CTES = r"""
+stg_pos AS (""" + STAGE_POS_LINES_SQL + r"""),
+stg_orders AS (
+  SELECT order_id, order_line, nullif(lower(trim(customer_email)), '') AS customer_email, sku,
+         qty::DECIMAL(10,2) AS quantity, unit_price::DECIMAL(12,2) AS unit_price,
+         coalesce(discount, 0)::DECIMAL(12,2) AS discount_amount, ordered_at, upper(trim(order_status)) AS order_status,
+         ship_country, _loaded_at
+  FROM order_lines
+  QUALIFY row_number() OVER (PARTITION BY order_id, order_line ORDER BY _loaded_at DESC, _file_name DESC, _file_row_number DESC) = 1),
+cust_json AS (
+  SELECT v::JSON AS j, _loaded_at, _file_name, _file_row_number FROM customer_changes
+  WHERE json_valid(v) AND json_type(v::JSON) = 'OBJECT'),
+stg_cc AS (
+  SELECT j->>'$.customer_id' AS customer_id,
+         nullif(trim(j->>'$.loyalty_id'), '') AS loyalty_id,
+         nullif(lower(trim(j->>'$.email')), '') AS email,
+         upper(trim(j->>'$.segment')) AS segment, upper(trim(j->>'$.loyalty_tier')) AS loyalty_tier,
+         j->>'$.city' AS city, j->>'$.country_code' AS country_code,
+         try_strptime(trim(j->>'$.updated_at'), '%Y-%m-%d %H:%M:%S') AS updated_at, _loaded_at
+  FROM cust_json
+  WHERE j->>'$.customer_id' IS NOT NULL AND try_strptime(trim(j->>'$.updated_at'), '%Y-%m-%d %H:%M:%S') IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY customer_id, updated_at ORDER BY _loaded_at DESC, _file_name DESC, _file_row_number DESC) = 1),
+stg_cust AS (
+  SELECT * FROM stg_cc QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC, _loaded_at DESC) = 1),
+ev_json AS (
+  SELECT v::JSON AS j, _loaded_at, _file_name, _file_row_number FROM web_events
+  WHERE json_valid(v) AND json_type(v::JSON) = 'OBJECT' AND v::JSON->>'$.event_id' IS NOT NULL),
+stg_ev AS (
+  SELECT j->>'$.event_id' AS event_id, nullif(lower(trim(j->>'$.customer_email')), '') AS email FROM ev_json
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY _loaded_at DESC, _file_name DESC, _file_row_number DESC) = 1),
+identity AS (
+  SELECT customer_id, 'LOYALTY_ID' AS t, loyalty_id AS v FROM stg_cust WHERE loyalty_id IS NOT NULL
+  UNION ALL SELECT customer_id, 'EMAIL', email FROM stg_cust WHERE email IS NOT NULL
+  UNION ALL SELECT 'G-' || substr(md5(e), 1, 10), 'EMAIL', e FROM (
+     SELECT customer_email AS e FROM stg_orders UNION SELECT email FROM stg_ev) g
+  WHERE e IS NOT NULL AND e NOT IN (SELECT email FROM stg_cust WHERE email IS NOT NULL)),
+cust_hashed AS (
+  SELECT customer_id, updated_at,
+         md5(concat_ws('|', coalesce(segment, ''), coalesce(loyalty_tier, ''), coalesce(city, ''), coalesce(country_code, ''))) AS h
+  FROM stg_cc),
+cust_kept AS (
+  SELECT * FROM cust_hashed
+  QUALIFY lag(h) OVER (PARTITION BY customer_id ORDER BY updated_at) IS DISTINCT FROM h),
+cust_versions AS (
+  SELECT customer_id,
+         CASE WHEN row_number() OVER (PARTITION BY customer_id ORDER BY updated_at) = 1 THEN TIMESTAMP '1900-01-01' ELSE updated_at END AS valid_from,
+         coalesce(lead(updated_at) OVER (PARTITION BY customer_id ORDER BY updated_at), TIMESTAMP '9999-12-31') AS valid_to
+  FROM cust_kept
+  UNION ALL
+  SELECT DISTINCT customer_id, TIMESTAMP '1900-01-01', TIMESTAMP '9999-12-31' FROM identity WHERE customer_id LIKE 'G-%'),
+prod_stg AS (
+  SELECT * FROM product_changes
+  QUALIFY row_number() OVER (PARTITION BY sku, updated_at ORDER BY _loaded_at DESC, _file_name DESC, _file_row_number DESC) = 1),
+prod_hashed AS (
+  SELECT sku, updated_at, unit_cost,
+         md5(concat_ws('|', coalesce(product_name, ''), coalesce(category, ''), coalesce(subcategory, ''), coalesce(brand, ''),
+                       coalesce(unit_cost::VARCHAR, ''), coalesce(list_price::VARCHAR, ''))) AS h
+  FROM prod_stg),
+prod_kept AS (
+  SELECT * FROM prod_hashed QUALIFY lag(h) OVER (PARTITION BY sku ORDER BY updated_at) IS DISTINCT FROM h),
+prod_versions AS (
+  SELECT sku, unit_cost,
+         CASE WHEN row_number() OVER (PARTITION BY sku ORDER BY updated_at) = 1 THEN TIMESTAMP '1900-01-01' ELSE updated_at END AS valid_from,
+         coalesce(lead(updated_at) OVER (PARTITION BY sku ORDER BY updated_at), TIMESTAMP '9999-12-31') AS valid_to
+  FROM prod_kept),
+stores AS (
+  SELECT store_id, region FROM store_changes
+  QUALIFY row_number() OVER (PARTITION BY store_id ORDER BY updated_at DESC, _loaded_at DESC, _file_name DESC) = 1
+  UNION ALL SELECT 'ONLINE', NULL),
+unified AS (
+  SELECT 'STORE' AS sales_channel, p.transaction_id, p.line_no, p.store_id, p.sku, p.quantity, p.unit_price,
+         p.discount_amount, p.promo_code, p.sold_at, NULL::VARCHAR AS region_override, i.customer_id, p._loaded_at
+  FROM stg_pos p LEFT JOIN identity i ON i.t = 'LOYALTY_ID' AND i.v = p.loyalty_id
+  UNION ALL
+  SELECT 'ONLINE', o.order_id, o.order_line, 'ONLINE', o.sku,
+         CASE WHEN o.order_status = 'RETURNED' THEN -o.quantity ELSE o.quantity END,
+         o.unit_price,
+         CASE WHEN o.order_status = 'RETURNED' THEN -o.discount_amount ELSE o.discount_amount END,
+         NULL, o.ordered_at, o.ship_country, i.customer_id, o._loaded_at
+  FROM stg_orders o LEFT JOIN identity i ON i.t = 'EMAIL' AND i.v = o.customer_email
+  WHERE o.order_status IS DISTINCT FROM 'CANCELLED'),
+fact AS (
+  SELECT u.sales_channel, u.transaction_id, u.line_no, u.sold_at, CAST(u.sold_at AS DATE) AS sale_date, u.store_id,
+         s.store_id IS NOT NULL AS store_known, u.promo_code, u.unit_price, u.discount_amount,
+         coalesce(s.region, u.region_override) AS store_region, u.sku, coalesce(u.customer_id, '-1') AS customer_id,
+         cv.valid_from AS customer_valid_from, pv.valid_from AS product_valid_from,
+         u.quantity, (u.quantity * u.unit_price)::DECIMAL(14,2) AS gross_amount,
+         ((u.quantity * u.unit_price)::DECIMAL(14,2) - u.discount_amount)::DECIMAL(14,2) AS net_amount,
+         coalesce((u.quantity * pv.unit_cost)::DECIMAL(14,2), 0)::DECIMAL(14,2) AS cost_amount,
+         u.quantity < 0 AS is_return, u._loaded_at
+  FROM unified u
+  LEFT JOIN stores s ON s.store_id = u.store_id
+  LEFT JOIN prod_versions pv ON pv.sku = u.sku AND pv.valid_from <= u.sold_at AND u.sold_at < pv.valid_to
+  LEFT JOIN cust_versions cv ON cv.customer_id = u.customer_id AND cv.valid_from <= u.sold_at AND u.sold_at < cv.valid_to)
+"""
+
+
+FCT_SALES_LINE_SQL = "WITH " + FCT_SALES_LINE_CTES + """
+SELECT md5(concat_ws('|', sales_channel, transaction_id, line_no::VARCHAR)) AS sales_line_key,
+       sales_channel, transaction_id, line_no, strftime(sold_at, '%Y%m%d')::BIGINT AS date_key, sale_date, sold_at,
+       CASE WHEN store_known THEN md5(store_id) END AS store_sk, store_id, store_region,
+       CASE WHEN product_valid_from IS NULL THEN '-1'
+            ELSE md5(concat_ws('|', sku, strftime(product_valid_from, '%Y-%m-%d %H:%M:%S.%g'))) END AS product_sk,
+       sku,
+       CASE WHEN customer_valid_from IS NULL THEN '-1'
+            ELSE md5(concat_ws('|', customer_id, strftime(customer_valid_from, '%Y-%m-%d %H:%M:%S.%g'))) END AS customer_sk,
+       customer_id,
+       md5(CASE WHEN promo_code IN ('PROMO10', 'WEEKEND15', 'LOYAL20', 'FLASH25', 'NONE') THEN promo_code ELSE 'NONE' END) AS promotion_sk,
+       quantity, unit_price, gross_amount, discount_amount::DECIMAL(14,2) AS discount_amount, net_amount, cost_amount,
+       (net_amount - cost_amount)::DECIMAL(14,2) AS margin_amount, is_return, _loaded_at
+FROM fact
+"""
