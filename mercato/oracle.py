@@ -3,7 +3,11 @@
 from mercato.plans.facts import FCT_SALES_LINE_SQL
 from mercato.plans.logs import QUERY_HOTSPOTS_SQL, USAGE_ROLLUP_SQL
 from mercato.plans.marketing import BASKET_PAIRS_SQL, RFM_SEGMENTS_SQL
-from mercato.plans.reports import PRICING_SUMMARY_SQL, STORE_DAILY_RANK_SQL
+from mercato.plans.quality import RECONCILE_POS_SQL, UNKNOWN_MEMBER_RATE_SQL
+from mercato.plans.reports import (
+    DAILY_MARGIN_SQL, DAILY_REGION_SALES_SQL, MONTH_BY_REGION_SQL, MONTHLY_CUSTOMERS_SQL, PRICING_SUMMARY_SQL,
+    STORE_DAILY_RANK_SQL, WEEKLY_STORE_SALES_SQL,
+)
 from mercato.plans.staging import STAGE_CONTROL_TOTALS_SQL, STAGE_INVENTORY_SQL
 from mercato.plans.stock import LATEST_INVENTORY_SQL
 from mercato.plans.web import PARAM_FREQUENCY_SQL, TRAFFIC_REVENUE_SQL
@@ -26,4 +30,11 @@ ORACLE_SQL: dict[str, str] = {
     "basket_pairs": BASKET_PAIRS_SQL,
     "store_daily_rank": STORE_DAILY_RANK_SQL,
     "fct_sales_line": FCT_SALES_LINE_SQL,
+    "daily_margin": DAILY_MARGIN_SQL,
+    "daily_region_sales": DAILY_REGION_SALES_SQL,
+    "weekly_store_sales": WEEKLY_STORE_SALES_SQL,
+    "month_by_region": MONTH_BY_REGION_SQL,
+    "monthly_customers": MONTHLY_CUSTOMERS_SQL,
+    "reconcile_pos": RECONCILE_POS_SQL,
+    "unknown_member_rate": UNKNOWN_MEMBER_RATE_SQL,
 }

@@ -247,3 +247,34 @@ def join_fanout(lines: DataFrame, dim_rows: DataFrame, key: str = "sku") -> Data
         "true_net", F.coalesce("joined_net", F.lit(0).cast("decimal(22,2)")).alias("joined_net"), "lines_matched",
         F.coalesce("fanout_rows", F.lit(0).cast("bigint")).alias("fanout_rows"),
     )
+
+
+def _on_fact(select: str) -> str:
+    from mercato.plans.facts import FCT_SALES_LINE_CTES
+
+    return "WITH " + FCT_SALES_LINE_CTES + select
+
+
+RECONCILE_POS_SQL = _on_fact("""
+, ctl AS (
+  SELECT * FROM pos_control
+  QUALIFY row_number() OVER (PARTITION BY business_date, store_id ORDER BY _loaded_at DESC, _file_name DESC, _file_row_number DESC) = 1),
+wh AS (
+  SELECT sale_date, store_id, count(DISTINCT transaction_id) AS n_txn, count(*) AS n_lines, sum(net_amount)::DECIMAL(18,2) AS net
+  FROM fact WHERE sales_channel = 'STORE' GROUP BY ALL)
+SELECT c.business_date, c.store_id, c.txn_count AS pos_txn_count, coalesce(w.n_txn, 0) AS wh_txn_count,
+       c.line_count AS pos_line_count, coalesce(w.n_lines, 0) AS wh_line_count, c.net_amount AS pos_net_amount,
+       coalesce(w.net, 0)::DECIMAL(18,2) AS wh_net_amount,
+       (coalesce(w.net, 0) - c.net_amount)::DECIMAL(18,2) AS diff_amount,
+       CASE WHEN c.net_amount = 0 THEN NULL ELSE (coalesce(w.net, 0) - c.net_amount)::DOUBLE / abs(c.net_amount) END AS diff_pct,
+       CASE WHEN w.store_id IS NULL THEN 'MISSING'
+            WHEN abs(coalesce(w.net, 0) - c.net_amount) <= 0.005 * abs(c.net_amount) THEN 'OK' ELSE 'MISMATCH' END AS status
+FROM ctl c LEFT JOIN wh w ON w.sale_date = c.business_date AND w.store_id = c.store_id
+""")
+
+UNKNOWN_MEMBER_RATE_SQL = _on_fact("""
+SELECT sales_channel, count(*) AS lines,
+       100.0 * count(*) FILTER (WHERE customer_valid_from IS NULL) / count(*) AS unknown_customer_pct,
+       count(*) FILTER (WHERE product_valid_from IS NULL) AS unknown_product_lines
+FROM fact GROUP BY ALL
+""")

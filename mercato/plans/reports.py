@@ -216,3 +216,36 @@ FROM (SELECT sale_date, store_id, sum(quantity * unit_price - discount_amount)::
              count(DISTINCT transaction_id) AS baskets
       FROM stg WHERE quantity > 0 GROUP BY ALL)
 """
+
+
+def _on_fact(select: str) -> str:
+    from mercato.plans.facts import FCT_SALES_LINE_CTES
+
+    return "WITH " + FCT_SALES_LINE_CTES + select
+
+
+DAILY_MARGIN_SQL = _on_fact("""
+SELECT sale_date, store_region, sum(net_amount)::DECIMAL(18,2) AS net_sales,
+       round(100 * sum(net_amount - cost_amount) / nullif(sum(net_amount), 0), 1)::DECIMAL(18,1) AS margin_pct
+FROM fact GROUP BY ALL
+""")
+
+DAILY_REGION_SALES_SQL = _on_fact("""
+SELECT sale_date, store_region, sum(net_amount)::DECIMAL(18,2) AS net_sales, count(*) AS lines
+FROM fact WHERE sale_date >= DATE '2025-01-01' GROUP BY ALL
+""")
+
+WEEKLY_STORE_SALES_SQL = _on_fact("""
+SELECT store_id, date_trunc('week', sale_date)::DATE AS week_start, sum(net_amount)::DECIMAL(18,2) AS net_sales
+FROM fact WHERE sale_date >= DATE '2025-03-03' AND sale_date < DATE '2025-03-31' GROUP BY ALL
+""")
+
+MONTH_BY_REGION_SQL = _on_fact("""
+SELECT store_region, sum(net_amount)::DECIMAL(18,2) AS net_sales
+FROM fact WHERE sale_date >= DATE '2025-02-01' AND sale_date < DATE '2025-03-01' GROUP BY ALL
+""")
+
+MONTHLY_CUSTOMERS_SQL = _on_fact("""
+SELECT store_id, date_trunc('month', sale_date)::DATE AS sale_month, count(DISTINCT customer_id) AS customers
+FROM fact WHERE sale_date >= DATE '2025-01-01' GROUP BY ALL
+""")
