@@ -25,15 +25,27 @@ def _bucket_expr(v: Column, splits: list[float]) -> Column:
     return F.size(F.filter(arr, lambda b: b <= v))
 
 
+def quantile_splits(df: DataFrame, values: dict[str, Column], n_buckets: int = N_BUCKETS) -> dict[str, list[float]]:
+    """Bucket boundaries for several ordering values in one sampling pass."""
+    names = list(values)
+    work = df.select(*[values[n].cast("double").alias(n) for n in names])
+    probs = [i / n_buckets for i in range(1, n_buckets)]
+    if not probs or not names:
+        return {n: [] for n in names}
+    qs = work.approxQuantile(names, probs, 1.0 / (4 * n_buckets))
+    return {n: sorted({q for q in col if q is not None}) for n, col in zip(names, qs)}
+
+
 def global_position(
-    df: DataFrame, value: Column, tie_breakers: Sequence[Column] = (), method: str = "row_number", n_buckets: int = N_BUCKETS
+    df: DataFrame, value: Column, tie_breakers: Sequence[Column] = (), method: str = "row_number", n_buckets: int = N_BUCKETS,
+    splits: list[float] | None = None,
 ) -> DataFrame:
     """Add ``_pos`` (1-based global row_number or rank by ``value`` ascending, then
-    ``tie_breakers``) and ``_n`` (total rows). ``value`` must be numeric and not NULL."""
+    ``tie_breakers``) and ``_n`` (total rows). ``value`` must be numeric and not NULL;
+    ``splits`` (from ``quantile_splits``) saves the sampling pass."""
     work = df.withColumn("_v", value.cast("double"))
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    qs = work.approxQuantile("_v", probs, 1.0 / (4 * n_buckets)) if probs else []
-    splits = sorted({q for q in qs if q is not None})
+    if splits is None:
+        splits = quantile_splits(df, {"_v": value}, n_buckets)["_v"]
     work = work.withColumn("_b", _bucket_expr(F.col("_v"), splits))
     counts = work.groupBy("_b").agg(F.count(F.lit(1)).alias("_cnt"))
     whole = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)

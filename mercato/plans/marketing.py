@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from mercato.functions.keys import date_key, surrogate_key
 from mercato.operators.joins import as_of_join, lookback_join, lookup_or_default
-from mercato.operators.ranking import global_position, ntile_from_position, percent_rank_from_rank
+from mercato.operators.ranking import global_position, ntile_from_position, percent_rank_from_rank, quantile_splits
+from mercato.sources.tables import materialize
 
 TOUCH_TYPES = ("ad_click", "email_open", "page_view")
 ATTRIBUTION_COLUMNS = [
@@ -169,7 +170,7 @@ def lapsed_high_value(fact: DataFrame, dim_customer: DataFrame, top_pct: float =
         .agg(F.sum("net_amount").cast("decimal(18,2)").alias("lifetime_net"), F.max("sale_date").alias("last_purchase_date"))
     )
     as_of = fact.agg(F.max("sale_date").alias("as_of_date"))
-    ranked = global_position(per, F.col("lifetime_net"), method="rank")
+    ranked = global_position(materialize(per), F.col("lifetime_net"), method="rank")
     scored = ranked.withColumn("value_pct", percent_rank_from_rank(F.col("_pos"), F.col("_n"))).crossJoin(F.broadcast(as_of))
     lapsed = scored.where(
         (F.col("value_pct") >= top_pct) & (F.col("last_purchase_date") < F.date_sub(F.col("as_of_date"), days))
@@ -197,10 +198,16 @@ def rfm_segments(lines: DataFrame) -> DataFrame:
         .crossJoin(F.broadcast(as_of))
         .withColumn("recency_days", F.datediff("as_of_date", "_last").cast("bigint"))
     )
+    per = materialize(per)
     tie = [F.col("loyalty_id").asc()]
-    r = global_position(per, -F.col("recency_days"), tie).withColumn("r", ntile_from_position(F.col("_pos"), F.col("_n"), 5)).drop("_pos", "_n")
-    f = global_position(r, F.col("frequency"), tie).withColumn("f", ntile_from_position(F.col("_pos"), F.col("_n"), 5)).drop("_pos", "_n")
-    m = global_position(f, F.col("monetary"), tie).withColumn("m", ntile_from_position(F.col("_pos"), F.col("_n"), 5)).drop("_pos", "_n")
+    values = {"r": -F.col("recency_days"), "f": F.col("frequency"), "m": F.col("monetary")}
+    splits = quantile_splits(per, values)
+    scored = per
+    for name, value in values.items():
+        scored = global_position(scored, value, tie, splits=splits[name]).withColumn(
+            name, ntile_from_position(F.col("_pos"), F.col("_n"), 5)
+        ).drop("_pos", "_n")
+    m = scored
     R, Fq, M = F.col("r"), F.col("f"), F.col("m")
     segment = (
         F.when((R >= 4) & (Fq >= 4) & (M >= 4), "Champions")
@@ -238,8 +245,9 @@ def basket_pairs(lines: DataFrame, days: int = 14, k: int = 10, start_items: int
         .where(F.col("sku").isNotNull())
         .distinct()
     )
+    items = materialize(items)
     support = items.groupBy("sku").agg(F.count(F.lit(1)).alias("support"))
-    ranked_items = global_position(support, -F.col("support"), [F.col("sku").asc()])
+    ranked_items = materialize(global_position(support, -F.col("support"), [F.col("sku").asc()]))
     m = start_items
     while True:
         frequent = ranked_items.where(F.col("_pos") <= m).select("sku")

@@ -78,3 +78,14 @@ def write_clustered(df: DataFrame, path: str, partition_col: str, cluster_cols=(
     if cluster_cols:
         out = out.sortWithinPartitions(partition_col, *cluster_cols)
     out.write.mode(mode).option("compression", "snappy").partitionBy(partition_col).parquet(path)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint into the shared folder: cuts lineage, so later passes
+    (quantile sampling, ranking, iterative pruning) read the stored rows instead of
+    recomputing the upstream pipeline, and survive executor loss."""
+    spark = df.sparkSession
+    d = shared_dir(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(d)
+    return df.checkpoint(eager=True)
