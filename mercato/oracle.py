@@ -2,7 +2,7 @@
 
 from mercato.plans.facts import FCT_SALES_LINE_SQL
 from mercato.plans.logs import QUERY_HOTSPOTS_SQL, USAGE_ROLLUP_SQL
-from mercato.plans.marketing import BASKET_PAIRS_SQL, RFM_SEGMENTS_SQL
+from mercato.plans.marketing import ATTRIBUTION_TIME_DECAY_SQL, BASKET_PAIRS_SQL, ORDER_TOUCHPOINTS_SQL, RFM_SEGMENTS_SQL
 from mercato.plans.quality import RECONCILE_POS_SQL, UNKNOWN_MEMBER_RATE_SQL
 from mercato.plans.reports import (
     DAILY_MARGIN_SQL, DAILY_REGION_SALES_SQL, MONTH_BY_REGION_SQL, MONTHLY_CUSTOMERS_SQL, PRICING_SUMMARY_SQL,
@@ -37,4 +37,6 @@ ORACLE_SQL: dict[str, str] = {
     "monthly_customers": MONTHLY_CUSTOMERS_SQL,
     "reconcile_pos": RECONCILE_POS_SQL,
     "unknown_member_rate": UNKNOWN_MEMBER_RATE_SQL,
+    "order_touchpoints": ORDER_TOUCHPOINTS_SQL,
+    "attribution_time_decay": ATTRIBUTION_TIME_DECAY_SQL,
 }

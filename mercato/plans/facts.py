@@ -182,7 +182,10 @@ ev_json AS (
   SELECT v::JSON AS j, _loaded_at, _file_name, _file_row_number FROM web_events
   WHERE json_valid(v) AND json_type(v::JSON) = 'OBJECT' AND v::JSON->>'$.event_id' IS NOT NULL),
 stg_ev AS (
-  SELECT j->>'$.event_id' AS event_id, nullif(lower(trim(j->>'$.customer_email')), '') AS email FROM ev_json
+  SELECT j->>'$.event_id' AS event_id, nullif(lower(trim(j->>'$.customer_email')), '') AS email,
+         try_strptime(trim(j->>'$.event_ts'), '%Y-%m-%d %H:%M:%S') AS event_ts, j->>'$.event_type' AS event_type,
+         j->>'$.channel' AS channel, j->>'$.utm_campaign' AS utm_campaign
+  FROM ev_json
   QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY _loaded_at DESC, _file_name DESC, _file_row_number DESC) = 1),
 identity AS (
   SELECT customer_id, 'LOYALTY_ID' AS t, loyalty_id AS v FROM stg_cust WHERE loyalty_id IS NOT NULL

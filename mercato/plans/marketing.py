@@ -306,3 +306,40 @@ SELECT a.sku AS sku_a, b.sku AS sku_b, count(*) AS baskets
 FROM items a JOIN items b ON a.transaction_id = b.transaction_id AND a.sku < b.sku
 GROUP BY ALL ORDER BY baskets DESC, sku_a, sku_b LIMIT 10
 """
+
+
+def _on_fact(select: str) -> str:
+    from mercato.plans.facts import FCT_SALES_LINE_CTES
+
+    return "WITH " + FCT_SALES_LINE_CTES + select
+
+
+_PAIRS_CTES = """
+, orders AS (
+  SELECT transaction_id AS order_id, customer_id, min(sold_at) AS ordered_at,
+         sum(quantity * unit_price - discount_amount)::DECIMAL(14,2) AS order_net
+  FROM unified WHERE sales_channel = 'ONLINE' GROUP BY transaction_id, customer_id
+  HAVING sum(quantity * unit_price - discount_amount) > 0),
+touches AS (
+  SELECT e.event_id AS touchpoint_id, i.customer_id, e.event_ts AS touched_at, e.channel, e.utm_campaign AS campaign_id
+  FROM stg_ev e JOIN identity i ON i.t = 'EMAIL' AND i.v = e.email
+  WHERE e.email IS NOT NULL AND e.channel IS NOT NULL AND e.event_type IN ('ad_click', 'email_open', 'page_view')),
+pairs AS (
+  SELECT o.order_id, o.customer_id, o.ordered_at, o.order_net, t.touchpoint_id, t.touched_at,
+         coalesce(t.channel, 'unattributed') AS channel, t.campaign_id,
+         date_diff('minute', date_trunc('minute', t.touched_at), date_trunc('minute', o.ordered_at)) / 60.0 AS hours_before_order
+  FROM orders o LEFT JOIN touches t
+    ON t.customer_id = o.customer_id AND t.touched_at >= o.ordered_at - INTERVAL 7 DAY AND t.touched_at < o.ordered_at)
+"""
+
+ORDER_TOUCHPOINTS_SQL = _on_fact(_PAIRS_CTES + """
+SELECT order_id, customer_id, ordered_at, order_net, touchpoint_id, touched_at, channel, campaign_id, hours_before_order FROM pairs
+""")
+
+ATTRIBUTION_TIME_DECAY_SQL = _on_fact(_PAIRS_CTES + """
+, w AS (SELECT *, CASE WHEN touchpoint_id IS NULL THEN 1.0 ELSE pow(0.5, hours_before_order / 48.0) END AS wt FROM pairs)
+SELECT 'time_decay' AS attribution_model, order_id, customer_id, ordered_at, touchpoint_id, touched_at, channel, campaign_id,
+       (wt / sum(wt) OVER (PARTITION BY order_id, customer_id))::DECIMAL(10,6) AS credit,
+       round(order_net::DOUBLE * wt / sum(wt) OVER (PARTITION BY order_id, customer_id), 2)::DECIMAL(14,2) AS attributed_revenue
+FROM w
+""")
