@@ -24,6 +24,7 @@ from mercato.sources import landing
 from mercato.sources.json_feeds import discover_paths, infer_columns, jget, jstr, json_quarantine, parse_json_feed
 from mercato.sources.tables import new_work_dir, write_parquet
 from mercato.warehouse import Warehouse
+from mercato.operators.joins import attach_scalars
 
 POS_OUT = [n for n, _ in landing.POS_COLUMNS] + ["dt", "_file_name", "_file_row_number", "_loaded_at"]
 
@@ -313,7 +314,7 @@ def reconciliation_summary(spark, base_dir, business_date: str | None = None):
     report = quality.reconcile_pos(wh.stg_control_totals, wh.fct_sales_line)
     if business_date is None:
         d = report.where(F.col("wh_line_count") > 0).agg(F.max("business_date").alias("_d"))
-        return quality.reconciliation_summary(report.crossJoin(F.broadcast(d)), F.col("_d"))
+        return quality.reconciliation_summary(report.transform(lambda d: attach_scalars(d, d)), F.col("_d"))
     return quality.reconciliation_summary(report, F.lit(dt.date.fromisoformat(business_date)))
 
 

@@ -88,3 +88,10 @@ def lookback_join(
         & (r["_rts"] < lf[left_ts])
     )
     return lf.join(r, cond, "left").drop("_rk", "_lk")
+
+
+def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row DataFrame (a global aggregate such as the
+    latest sale date) to every row. The one-row side is broadcast, so the scalar is
+    computed in the same job as ``df`` without a second pass over its input."""
+    return df.crossJoin(F.broadcast(one_row.limit(1)))

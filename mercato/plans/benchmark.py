@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from mercato.operators.joins import attach_scalars
 
 
 def _pick(h, salt: int, n) -> F.Column:
@@ -35,7 +36,7 @@ def generate_sales(
     )
     rows = products.select("*", F.explode(F.sequence(F.lit(1), F.lit(int(rows_per_product)))).alias("_k"))
     h = F.xxhash64("sku", "_k")
-    rows = rows.withColumn("_h", h).crossJoin(F.broadcast(n_stores))
+    rows = rows.withColumn("_h", h).transform(lambda d: attach_scalars(d, n_stores))
     rows = rows.select(
         "*",
         F.date_add(F.lit(start), _pick(F.col("_h"), 1, F.lit(days)).cast("int")).alias("sale_date"),
@@ -43,8 +44,7 @@ def generate_sales(
         (_pick(F.col("_h"), 3, F.lit(5)) + 1).cast("decimal(10,2)").alias("quantity"),
         F.concat(F.lit("C"), F.lpad(_pick(F.col("_h"), 4, F.lit(customers)).cast("string"), 9, "0")).alias("customer_id"),
     )
-    # the store list is a dimension of a few hundred rows: a bounded broadcast
-    fact = rows.join(F.broadcast(numbered), "_si")
+    fact = rows.join(numbered, "_si")
     return fact.select(
         F.concat_ws("-", F.lit("B"), F.col("sku"), F.col("_k").cast("string")).alias("transaction_id"),
         "sale_date", "store_id", "sku", "category", "customer_id", "quantity",

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions.keys import date_key, surrogate_key
-from mercato.operators.joins import as_of_join, lookup_or_default, salted_key
+from mercato.operators.joins import as_of_join, attach_scalars, lookup_or_default, salted_key
 from mercato.plans.dimensions import channel_code
 from mercato.sources.landing import STAGE_POS_LINES_SQL
 
@@ -86,7 +86,7 @@ def fct_sales_line(
     promos = dim_promotion.select("promo_code", "promotion_sk")
     none_sk = promos.where(F.col("promo_code") == "NONE").select(F.col("promotion_sk").alias("_none_sk"))
     f = lookup_or_default(f, promos, "promo_code", "promo_code", {"promotion_sk": "promotion_sk"})
-    f = f.crossJoin(F.broadcast(none_sk)).withColumn("promotion_sk", F.coalesce("promotion_sk", "_none_sk"))
+    f = f.transform(lambda d: attach_scalars(d, none_sk)).withColumn("promotion_sk", F.coalesce("promotion_sk", "_none_sk"))
     gross = (F.col("quantity") * F.col("unit_price")).cast("decimal(14,2)")
     cost = F.coalesce((F.col("quantity") * F.col("_unit_cost")).cast("decimal(14,2)"), F.lit(0).cast("decimal(14,2)"))
     f = (

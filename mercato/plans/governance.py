@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.functions.masking import CLEAR_ROLES, mask_date, mask_email, mask_phone, mask_text
+from mercato.operators.joins import attach_scalars
 
 # Row-access map: role and the region it may see.
 ROLE_REGIONS = [
@@ -92,7 +93,7 @@ def email_hash(email) -> F.Column:
 def cleanroom_customers(fact: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, brand: str = "Torvalo", days: int = 90) -> DataFrame:
     """One row per person (hashed e-mail): coarse attributes and 90-day spend on one brand."""
     latest = fact.agg(F.max("sale_date").alias("_max"))
-    window = fact.crossJoin(F.broadcast(latest)).where(F.col("sale_date") >= F.date_sub(F.col("_max"), days))
+    window = fact.transform(lambda d: attach_scalars(d, latest)).where(F.col("sale_date") >= F.date_sub(F.col("_max"), days))
     people = dim_customer.where(F.col("email").isNotNull()).select("customer_sk", email_hash("email").alias("email_sha256"))
     lines = (
         window.select("customer_sk", "product_sk", "net_amount")

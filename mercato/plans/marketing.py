@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.keys import date_key, surrogate_key
-from mercato.operators.joins import as_of_join, lookback_join, lookup_or_default
+from mercato.operators.joins import as_of_join, attach_scalars, lookback_join, lookup_or_default
 from mercato.operators.ranking import global_position, ntile_from_position, percent_rank_from_rank, quantile_splits
 from mercato.sources.tables import materialize
 
@@ -47,7 +47,7 @@ def fct_marketing_touchpoint(touches: DataFrame, dim_customer: DataFrame, dim_ca
     )
     unattributed = dim_channel.where(F.col("channel_code") == "unattributed").select(F.col("channel_sk").alias("_un"))
     f = lookup_or_default(f, dim_channel, "channel", "channel_code", {"channel_sk": "channel_sk"})
-    f = f.crossJoin(F.broadcast(unattributed)).withColumn("channel_sk", F.coalesce("channel_sk", "_un"))
+    f = f.transform(lambda d: attach_scalars(d, unattributed)).withColumn("channel_sk", F.coalesce("channel_sk", "_un"))
     return f.select(
         "touchpoint_id", "customer_id", "customer_sk", "touched_at",
         date_key("touched_at").alias("date_key"),
@@ -171,7 +171,7 @@ def lapsed_high_value(fact: DataFrame, dim_customer: DataFrame, top_pct: float =
     )
     as_of = fact.agg(F.max("sale_date").alias("as_of_date"))
     ranked = global_position(materialize(per), F.col("lifetime_net"), method="rank")
-    scored = ranked.withColumn("value_pct", percent_rank_from_rank(F.col("_pos"), F.col("_n"))).crossJoin(F.broadcast(as_of))
+    scored = ranked.withColumn("value_pct", percent_rank_from_rank(F.col("_pos"), F.col("_n"))).transform(lambda d: attach_scalars(d, as_of))
     lapsed = scored.where(
         (F.col("value_pct") >= top_pct) & (F.col("last_purchase_date") < F.date_sub(F.col("as_of_date"), days))
     )
@@ -195,7 +195,7 @@ def rfm_segments(lines: DataFrame) -> DataFrame:
             F.count_distinct("transaction_id").alias("frequency"),
             F.sum(net).cast("decimal(18,2)").alias("monetary"),
         )
-        .crossJoin(F.broadcast(as_of))
+        .transform(lambda d: attach_scalars(d, as_of))
         .withColumn("recency_days", F.datediff("as_of_date", "_last").cast("bigint"))
     )
     per = materialize(per)
@@ -239,7 +239,7 @@ def basket_pairs(lines: DataFrame, days: int = 14, k: int = 10, start_items: int
     latest = lines.agg(F.max("sale_date").alias("_max"))
     items = (
         lines.where(F.col("quantity") > 0)
-        .crossJoin(F.broadcast(latest))
+        .transform(lambda d: attach_scalars(d, latest))
         .where(F.col("sale_date") > F.date_sub(F.col("_max"), days))
         .select("transaction_id", "sku")
         .where(F.col("sku").isNotNull())

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.operators import checks
+from mercato.operators.joins import attach_scalars
 
 TENDERS = ("CASH", "CARD", "MOBILE", "WALLET")
 
@@ -122,7 +123,7 @@ def table_metrics(staged: DataFrame, raw: DataFrame, keys, now) -> DataFrame:
         F.max("_loaded_at").alias("_latest"),
     )
     dup = raw.agg((F.count(F.lit(1)) - F.count_distinct(*[F.col(k) for k in keys])).alias("_dup"))
-    j = agg.crossJoin(dup)
+    j = attach_scalars(agg, dup)
     items = [F.struct(F.lit("row_count").alias("metric"), F.lit(None).cast("string").alias("column_name"), F.col("_rows").cast("double").alias("metric_value"))]
     for i, c in enumerate(cols):
         items.append(F.struct(F.lit("null_count").alias("metric"), F.lit(c).alias("column_name"), F.col(f"_n{i}").cast("double").alias("metric_value")))
@@ -243,7 +244,7 @@ def join_fanout(lines: DataFrame, dim_rows: DataFrame, key: str = "sku") -> Data
         F.count(F.lit(1)).alias("lines_matched"),
         F.sum("_k").cast("bigint").alias("fanout_rows"),
     )
-    return true_net.crossJoin(joined).select(
+    return attach_scalars(true_net, joined).select(
         "true_net", F.coalesce("joined_net", F.lit(0).cast("decimal(22,2)")).alias("joined_net"), "lines_matched",
         F.coalesce("fanout_rows", F.lit(0).cast("bigint")).alias("fanout_rows"),
     )

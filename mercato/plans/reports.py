@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.money import ratio_pct
+from mercato.operators.joins import attach_scalars
 
 
 def _d(x) -> F.Column:
@@ -70,7 +71,7 @@ def store_kpis(fact: DataFrame, store: str | None = None, days: int = 30) -> Dat
     as_of = fact.agg(F.max("sale_date").alias("_asof"))
     chosen = busiest_store(fact) if store is None else fact.sparkSession.createDataFrame([(store,)], "_store string")
     rows = (
-        fact.crossJoin(F.broadcast(as_of)).crossJoin(F.broadcast(chosen))
+        fact.transform(lambda d: attach_scalars(d, as_of)).transform(lambda d: attach_scalars(d, chosen))
         .where((F.col("store_id") == F.col("_store")) & (F.col("sale_date") > F.date_sub(F.col("_asof"), days)))
     )
     aggs = [
@@ -160,7 +161,7 @@ def low_stock(live: DataFrame, dim_product: DataFrame, store: str | None = None,
         chosen = live.agg(F.min("store_id").alias("_store"))
     else:
         chosen = live.sparkSession.createDataFrame([(store,)], "_store string")
-    rows = live.crossJoin(F.broadcast(chosen)).where((F.col("store_id") == F.col("_store")) & (F.col("on_hand") <= threshold))
+    rows = live.transform(lambda d: attach_scalars(d, chosen)).where((F.col("store_id") == F.col("_store")) & (F.col("on_hand") <= threshold))
     cur = dim_product.where(F.col("is_current") & (F.col("product_sk") != "-1")).select("sku", "product_name", "category")
     return rows.join(cur, "sku", "left").select("store_id", "sku", "product_name", "category", "on_hand").orderBy(
         "on_hand", "sku"
@@ -173,7 +174,7 @@ def best_seller_reviews(
     as_of = fact.agg(F.max("sale_date").alias("_asof"))
     chosen = busiest_store(fact) if store is None else fact.sparkSession.createDataFrame([(store,)], "_store string")
     rows = (
-        fact.crossJoin(F.broadcast(as_of)).crossJoin(F.broadcast(chosen))
+        fact.transform(lambda d: attach_scalars(d, as_of)).transform(lambda d: attach_scalars(d, chosen))
         .where((F.col("store_id") == F.col("_store")) & (F.col("sale_date") > F.date_sub(F.col("_asof"), days)))
     )
     top = (
