@@ -1,4 +1,4 @@
-"""Reference SQL kept beside the jobs, gathered by query name."""
+"""Independent SQL statements of job results, kept beside the jobs, gathered by job name."""
 
 from mercato.plans.facts import FCT_SALES_LINE_SQL
 from mercato.plans.logs import QUERY_HOTSPOTS_SQL, USAGE_ROLLUP_SQL

@@ -151,7 +151,7 @@ def fct_ad_performance(ads: DataFrame, dim_campaign: DataFrame) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB dialect) for the sales fact: staging of every input feed,
+# Independent SQL (DuckDB dialect) for the sales fact: staging of every input feed,
 # identity, Type 2 dimensions and the as-of lookups, written independently of the
 # DataFrame jobs, with the same key recipes (MD5 over pipe-joined text).
 FCT_SALES_LINE_CTES = r"""

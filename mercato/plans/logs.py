@@ -111,7 +111,7 @@ def layout_overlap(table: DataFrame, col: str = "sale_date") -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) for the log jobs; tests compare the jobs with it.
+# Independent SQL (DuckDB dialect) for the log jobs; tests compare the jobs with it.
 QUERY_HOTSPOTS_SQL = """
 SELECT query_id, user_name, warehouse_name, execution_ms, queued_ms, bytes_scanned,
        bytes_spilled > 0 AS spilled,

@@ -275,7 +275,7 @@ def _staged_lines_cte() -> str:
     return f"stg AS ({STAGE_POS_LINES_SQL})"
 
 
-# Reference SQL (DuckDB dialect): RFM quintiles and basket pairs over staged till lines.
+# Independent SQL (DuckDB dialect): RFM quintiles and basket pairs over staged till lines.
 RFM_SEGMENTS_SQL = "WITH " + _staged_lines_cte() + """,
 last_day AS (SELECT max(sale_date) AS as_of_date FROM stg),
 per AS (

@@ -190,7 +190,7 @@ def best_seller_reviews(
     )
 
 
-# Reference SQL (DuckDB dialect, tables registered under their names) stating what
+# Independent SQL (DuckDB dialect, tables registered under their names) stating what
 # pricing_summary returns; tests compare the job with it.
 PRICING_SUMMARY_SQL = """
 SELECT l_returnflag, l_linestatus,

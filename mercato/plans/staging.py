@@ -187,7 +187,7 @@ def stage_reviews(parsed: DataFrame) -> DataFrame:
     return dedupe_latest(typed, ["review_id"], LATEST_LOAD).drop("_file_name", "_file_row_number")
 
 
-# Reference SQL (DuckDB dialect) for staging jobs; tests compare the jobs with it.
+# Independent SQL (DuckDB dialect) for staging jobs; tests compare the jobs with it.
 STAGE_CONTROL_TOTALS_SQL = """
 SELECT business_date, store_id, txn_count, line_count, gross_amount, discount_amount, net_amount, _loaded_at
 FROM pos_control

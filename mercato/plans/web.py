@@ -78,7 +78,7 @@ def flatten_event_params(hits: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) for the web jobs; tests compare the jobs with it.
+# Independent SQL (DuckDB dialect) for the web jobs; tests compare the jobs with it.
 PARAM_FREQUENCY_SQL = """
 SELECT event_name, p.key AS param_key, count(*) AS n
 FROM (SELECT event_name, unnest(event_params) AS p FROM web_hits)

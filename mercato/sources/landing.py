@@ -181,7 +181,7 @@ def select_files(files: DataFrame, pattern: str, loaded_since=None) -> DataFrame
     return out
 
 
-# Reference SQL (DuckDB dialect) for the till-file load: typing, file verdicts and
+# Independent SQL (DuckDB dialect) for the till-file load: typing, file verdicts and
 # the accepted rows. Tests compare the jobs with it.
 POS_TYPED_CTE = r"""
 clean AS (
