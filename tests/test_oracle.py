@@ -1,4 +1,4 @@
-"""Jobs whose result has reference SQL are compared with DuckDB over the same tables."""
+"""Jobs with an independent SQL statement of their result are compared with DuckDB over the same tables."""
 
 import math
 import os
