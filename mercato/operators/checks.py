@@ -50,12 +50,19 @@ def check_one_current(dim: DataFrame, key: str) -> DataFrame:
 def overlapping_versions(dim: DataFrame, key: str) -> DataFrame:
     """Pairs of versions of a key whose half-open validity intervals overlap.
 
-    Sorting each key's versions by start makes an overlap visible between
-    neighbours; the self-join then only pairs a version with versions that
-    start before the end of the widest earlier one, not with every version.
+    A key's versions overlap exactly when, in start order, some version starts
+    before the latest end seen so far. That test is one window pass per key; only
+    the keys that fail it are self-joined to list their overlapping pairs, so a
+    well-formed dimension never pairs any versions.
     """
+    from pyspark.sql import Window
+
     v = dim.select(key, "valid_from", "valid_to")
-    a, b = v.alias("a"), v.alias("b")
+    w = Window.partitionBy(key).orderBy("valid_from", "valid_to").rowsBetween(Window.unboundedPreceding, -1)
+    flagged = v.withColumn("_reach", F.max("valid_to").over(w))
+    bad_keys = flagged.where(F.col("_reach") > F.col("valid_from")).select(key).distinct()
+    suspects = v.join(bad_keys, key, "left_semi")
+    a, b = suspects.alias("a"), suspects.alias("b")
     return a.join(
         b,
         (F.col(f"a.{key}") == F.col(f"b.{key}"))

@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mercato.operators.joins import attach_scalars
+
 PII_COLUMNS = ("email", "phone", "first_name", "last_name", "birth_date")
 
 _OBJ = "array<struct<objectName:string,objectDomain:string,columns:array<struct<columnName:string>>>>"
@@ -95,15 +97,55 @@ def largest_tables(log: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
+def _ordinal(c: F.Column, data_type) -> F.Column:
+    name = data_type.typeName()
+    if name == "date":
+        return F.unix_date(c).cast("double")
+    if name.startswith("timestamp"):
+        return F.unix_micros(c.cast("timestamp")).cast("double")
+    return c.cast("double")
+
+
+def _count_before(points: DataFrame, queries: DataFrame, strict: bool) -> DataFrame:
+    """For each query (file_path, _q), the number of points ``_p`` below it
+    (``< _q`` when strict, else ``<= _q``), from distributed global positions:
+    position among points and queries together minus position among queries."""
+    from mercato.operators.ranking import global_position
+
+    # at equal values a query sorts first when points must be strictly below it
+    q_kind, p_kind = (0, 1) if strict else (1, 0)
+    union = points.select(F.lit(None).cast("string").alias("file_path"), F.col("_p").alias("_x"), F.lit(p_kind).alias("_k")).unionByName(
+        queries.select("file_path", F.col("_q").alias("_x"), F.lit(q_kind).alias("_k"))
+    )
+    both = global_position(union, F.col("_x"), [F.col("_k"), F.col("file_path")]).where(F.col("_k") == q_kind)
+    among = global_position(queries.withColumnRenamed("_q", "_x"), F.col("_x"), [F.col("file_path")]).select(
+        "file_path", F.col("_pos").alias("_qpos")
+    )
+    return both.join(among, "file_path").select("file_path", (F.col("_pos") - F.col("_qpos")).alias("_before"))
+
+
 def layout_overlap(table: DataFrame, col: str = "sale_date") -> DataFrame:
     """Clustering depth of a written table: for each data file, how many files'
-    [min, max] ranges of ``col`` overlap its own; summarised as mean and max."""
-    files = table.select(F.col("_metadata.file_path").alias("file_path"), F.col(col).alias("_v")).groupBy("file_path").agg(
-        F.min("_v").alias("lo"), F.max("_v").alias("hi")
+    [min, max] ranges of ``col`` overlap its own (itself included), summarised as
+    file count, mean and max depth.
+
+    depth(f) = files - #(files ending before f starts) - #(files starting after f
+    ends); both counts come from distributed ranks over the per-file bounds, so no
+    file is compared with every other file.
+    """
+    dtype = table.schema[col].dataType
+    files = table.select(F.col("_metadata.file_path").alias("file_path"), _ordinal(F.col(col), dtype).alias("_v")).where(
+        F.col("_v").isNotNull()
+    ).groupBy("file_path").agg(F.min("_v").alias("lo"), F.max("_v").alias("hi"))
+    n = files.agg(F.count(F.lit(1)).alias("_files"))
+    ends_before = _count_before(files.select(F.col("hi").alias("_p")), files.select("file_path", F.col("lo").alias("_q")), True)
+    starts_upto = _count_before(files.select(F.col("lo").alias("_p")), files.select("file_path", F.col("hi").alias("_q")), False)
+    depth = (
+        ends_before.withColumnRenamed("_before", "_eb")
+        .join(starts_upto.withColumnRenamed("_before", "_su"), "file_path")
+        .transform(lambda d: attach_scalars(d, n))
+        .select("file_path", (F.col("_su") - F.col("_eb")).alias("overlapping_files"))
     )
-    a, b = files.alias("a"), files.alias("b")
-    pairs = a.join(b, (F.col("a.lo") <= F.col("b.hi")) & (F.col("b.lo") <= F.col("a.hi")))
-    depth = pairs.groupBy(F.col("a.file_path").alias("file_path")).agg(F.count(F.lit(1)).alias("overlapping_files"))
     return depth.agg(
         F.count(F.lit(1)).alias("files"),
         F.avg("overlapping_files").cast("double").alias("mean_depth"),

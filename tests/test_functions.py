@@ -43,3 +43,31 @@ def test_margin_pct(spark):
     )
     got = [r[0] for r in df.select(margin_pct("net", "cost")).collect()]
     assert got == [0.4, None, None, 0.3333]
+
+
+def test_layout_overlap_matches_brute_force(spark):
+    import os
+    import random
+
+    from mercato.plans.logs import layout_overlap
+    from mercato.sources.tables import new_work_dir
+
+    random.seed(5)
+    rows = []
+    for f in range(12):
+        lo = random.randint(0, 40)
+        hi = lo + random.randint(0, 10)
+        rows += [(f, lo), (f, hi)]
+    df = spark.createDataFrame(rows, "f int, d int").withColumn("sale_date", F.date_add(F.lit("2025-01-01").cast("date"), F.col("d")))
+    path = new_work_dir(spark, "test-layout") + "/t"
+    df.repartition(12, "f").write.partitionBy("f").parquet(path)
+    t = spark.read.parquet(path)
+    bounds = {}
+    for f, d in rows:
+        lo, hi = bounds.get(f, (d, d))
+        bounds[f] = (min(lo, d), max(hi, d))
+    depths = [sum(1 for b in bounds.values() if b[0] <= a[1] and a[0] <= b[1]) for a in bounds.values()]
+    r = layout_overlap(t).collect()[0]
+    assert r.files == len(bounds) and r.max_depth == max(depths)
+    assert abs(r.mean_depth - sum(depths) / len(depths)) < 1e-9
+    assert os.path.basename(path) == "t"

@@ -35,3 +35,23 @@ def test_apply_snapshot_is_idempotent(spark):
     assert ("C1", "PLATINUM", run, T(9999, 12, 31), True) in rows
     assert ("C2", "SILVER", T(1900, 1, 1), T(9999, 12, 31), True) in rows
     assert ("C3", None, T(1900, 1, 1), T(9999, 12, 31), True) in rows
+
+
+def test_overlapping_versions_matches_brute_force(spark):
+    import itertools
+
+    from mercato.operators.checks import overlapping_versions
+
+    rows = [
+        ("A", T(1900, 1, 1), T(2025, 1, 1)), ("A", T(2025, 1, 1), T(9999, 12, 31)),
+        ("B", T(1900, 1, 1), T(2025, 2, 1)), ("B", T(2025, 1, 1), T(2025, 3, 1)), ("B", T(2025, 1, 15), T(2025, 1, 20)),
+        ("C", T(2025, 1, 1), T(2025, 6, 1)), ("C", T(2025, 2, 1), T(2025, 3, 1)), ("C", T(2025, 4, 1), T(9999, 12, 31)),
+    ]
+    df = spark.createDataFrame(rows, "customer_id string, valid_from timestamp_ntz, valid_to timestamp_ntz")
+    want = sorted(
+        (a[0], a[1], a[2], b[1], b[2])
+        for a, b in itertools.permutations(rows, 2)
+        if a[0] == b[0] and a[1] < b[1] < a[2]
+    )
+    got = sorted(tuple(r) for r in overlapping_versions(df, "customer_id").collect())
+    assert got == want and len(want) == 5
