@@ -314,7 +314,7 @@ def reconciliation_summary(spark, base_dir, business_date: str | None = None):
     report = quality.reconcile_pos(wh.stg_control_totals, wh.fct_sales_line)
     if business_date is None:
         d = report.where(F.col("wh_line_count") > 0).agg(F.max("business_date").alias("_d"))
-        return quality.reconciliation_summary(report.transform(lambda d: attach_scalars(d, d)), F.col("_d"))
+        return quality.reconciliation_summary(report.transform(lambda rows: attach_scalars(rows, d)), F.col("_d"))
     return quality.reconciliation_summary(report, F.lit(dt.date.fromisoformat(business_date)))
 
 

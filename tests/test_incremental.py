@@ -55,3 +55,11 @@ def test_publish_twice_is_stable(spark, data_dir):
     got = jobs.publish_daily_sales(spark, sf)
     want = reports.publishable_daily_sales(Warehouse(spark, sf).fct_sales_line)
     assert _same(got, want.select(*got.columns))
+
+
+def test_reconciliation_summary_covers_latest_day(spark, data_dir):
+    sf = os.path.join(data_dir, "sf0.001")
+    report = jobs.reconcile_pos(spark, sf)
+    day = report.where("wh_line_count > 0").agg(F.max("business_date")).collect()[0][0]
+    summary = jobs.reconciliation_summary(spark, sf).collect()
+    assert sum(r.store_days for r in summary) == report.where(F.col("business_date") == day).count()
