@@ -45,3 +45,13 @@ def insert_missing(target: DataFrame, source: DataFrame, keys: Sequence[str]) ->
 def delete_where(df: DataFrame, cond) -> DataFrame:
     """Delete rows where ``cond`` is true; rows where it is NULL are kept."""
     return df.where(~F.coalesce(cond, F.lit(False)))
+
+
+def update_where(df: DataFrame, cond, values: dict) -> DataFrame:
+    """Set-based update: columns in ``values`` take the new value where ``cond`` is true."""
+    hit = F.coalesce(cond, F.lit(False))
+    out = df
+    for c, v in values.items():
+        v = v if hasattr(v, "alias") else F.lit(v)
+        out = out.withColumn(c, F.when(hit, v).otherwise(F.col(c)))
+    return out

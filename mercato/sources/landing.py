@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions.text import landed_text
+from mercato.operators.joins import attach_scalars
 
 # Till file columns in landed order, with the type each must convert to.
 POS_COLUMNS = [
@@ -101,8 +102,19 @@ def bad_values(typed: DataFrame) -> DataFrame:
     )
 
 
+def _skip_limit(mode: str) -> float | None:
+    """Error-percentage limit of a ``skip_file_pct:<p>`` mode, else None."""
+    return float(mode.split(":", 1)[1]) if mode.startswith("skip_file_pct:") else None
+
+
 def file_outcomes(typed: DataFrame, mode: str = "skip_file") -> DataFrame:
-    """One ledger row per file: status, rows seen, rows loaded, first error, last load time."""
+    """One ledger row per file: status, rows seen, rows loaded, first error, last load time.
+
+    Modes: ``skip_file`` (a file with any failing row loads nothing),
+    ``skip_file_pct:<p>`` (a file loads nothing when more than p percent of its
+    rows fail, else its good rows load), ``continue`` (good rows of every file
+    load) and ``abort`` (any failing row anywhere loads nothing at all).
+    """
     flagged = typed.select(
         "_file_name",
         "_file_row_number",
@@ -116,11 +128,22 @@ def file_outcomes(typed: DataFrame, mode: str = "skip_file") -> DataFrame:
         F.min(F.when(F.col("_failed"), F.struct("_file_row_number", "_col"))).alias("_first"),
         F.max("_loaded_at").alias("last_load_time"),
     )
+    limit = _skip_limit(mode)
+    clean = F.col("_bad") == 0
     if mode == "skip_file":
-        status = F.when(F.col("_bad") == 0, "LOADED").otherwise("LOAD_FAILED")
-        loaded = F.when(F.col("_bad") == 0, F.col("rows_parsed")).otherwise(F.lit(0))
+        status = F.when(clean, "LOADED").otherwise("LOAD_FAILED")
+        loaded = F.when(clean, F.col("rows_parsed")).otherwise(F.lit(0))
+    elif limit is not None:
+        over = F.col("_bad") * 100.0 > F.lit(limit) * F.col("rows_parsed")
+        status = F.when(clean, "LOADED").when(over, "LOAD_FAILED").otherwise("PARTIALLY_LOADED")
+        loaded = F.when(over, F.lit(0)).otherwise(F.col("rows_parsed") - F.col("_bad"))
+    elif mode == "abort":
+        any_bad = F.col("_any_bad")
+        agg = agg.transform(lambda d: attach_scalars(d, d.agg((F.max("_bad") > 0).alias("_any_bad"))))
+        status = F.when(any_bad, "ABORTED").otherwise("LOADED")
+        loaded = F.when(any_bad, F.lit(0)).otherwise(F.col("rows_parsed"))
     else:
-        status = F.when(F.col("_bad") == 0, "LOADED").otherwise("PARTIALLY_LOADED")
+        status = F.when(clean, "LOADED").otherwise("PARTIALLY_LOADED")
         loaded = F.col("rows_parsed") - F.col("_bad")
     return agg.select(
         "_file_name",
@@ -133,9 +156,19 @@ def file_outcomes(typed: DataFrame, mode: str = "skip_file") -> DataFrame:
 
 
 def accepted_rows(typed: DataFrame, mode: str = "skip_file") -> DataFrame:
-    """Rows that load under ``mode``, typed, with lineage."""
+    """Rows that load under ``mode`` (see ``file_outcomes``), typed, with lineage."""
     if mode == "continue":
         return typed.where(~_row_failed()).select(*TYPED_COLUMNS)
+    if mode == "abort":
+        verdict = typed.agg(F.max(_row_failed().cast("int")).alias("_any"))
+        return typed.transform(lambda d: attach_scalars(d, verdict)).where(F.coalesce(F.col("_any"), F.lit(0)) == 0).select(*TYPED_COLUMNS)
+    limit = _skip_limit(mode)
+    if limit is not None:
+        per_file = typed.groupBy("_file_name").agg(
+            F.count(F.lit(1)).alias("_n"), F.sum(_row_failed().cast("bigint")).alias("_bad")
+        )
+        rejected = per_file.where(F.col("_bad") * 100.0 > F.lit(limit) * F.col("_n")).select("_file_name")
+        return typed.join(rejected, "_file_name", "left_anti").where(~_row_failed()).select(*TYPED_COLUMNS)
     rejected = typed.where(_row_failed()).select("_file_name").distinct()
     return typed.join(rejected, "_file_name", "left_anti").select(*TYPED_COLUMNS)
 

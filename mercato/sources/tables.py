@@ -89,3 +89,9 @@ def materialize(df: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(d)
     return df.checkpoint(eager=True)
+
+
+def evolve_schema(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Union of two versions of a feed by column name: columns added later are NULL
+    in older rows; renames and type changes are not inferred."""
+    return old.unionByName(new, allowMissingColumns=True)

@@ -71,3 +71,21 @@ def test_layout_overlap_matches_brute_force(spark):
     assert r.files == len(bounds) and r.max_depth == max(depths)
     assert abs(r.mean_depth - sum(depths) / len(depths)) < 1e-9
     assert os.path.basename(path) == "t"
+
+
+def test_update_where_and_hash_sample(spark):
+    from mercato.operators.merge import delete_where, update_where
+    from mercato.operators.sampling import hash_sample
+    from mercato.sources.tables import evolve_schema
+
+    df = spark.createDataFrame([(1, "a"), (2, None), (3, "c")], "id int, v string")
+    upd = update_where(df, F.col("v") == "a", {"v": "z"}).orderBy("id").collect()
+    assert [r.v for r in upd] == ["z", None, "c"]
+    assert delete_where(df, F.col("v") == "c").count() == 2  # the NULL comparison row stays
+    big = spark.range(20000).withColumn("k", F.col("id").cast("string"))
+    s1 = hash_sample(big, "k", 0.4)
+    assert 7000 < s1.count() < 9000
+    assert s1.exceptAll(hash_sample(big.repartition(7), "k", 0.4)).count() == 0
+    old = spark.createDataFrame([(1,)], "a int")
+    new = spark.createDataFrame([(2, "x")], "a int, b string")
+    assert sorted(tuple(r) for r in evolve_schema(old, new).collect()) == [(1, None), (2, "x")]

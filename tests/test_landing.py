@@ -45,3 +45,13 @@ def test_continue_mode_counts(spark):
     loaded = landing.accepted_rows(typed, "continue").count()
     quarantined = landing.quarantine(typed).count()
     assert loaded + quarantined == raw.count()
+
+
+def test_abort_and_percentage_modes(spark):
+    typed = landing.type_pos_rows(_raw(spark))
+    assert landing.accepted_rows(typed, "abort").count() == 0
+    assert {r.status for r in landing.file_outcomes(typed, "abort").collect()} == {"ABORTED"}
+    # store_S2 has 2 of 2 rows failing: over 50% so it is skipped; at 100% its good rows (none) load
+    assert landing.accepted_rows(typed, "skip_file_pct:50").count() == 2
+    led = {r._file_name: r.status for r in landing.file_outcomes(typed, "skip_file_pct:100").collect()}
+    assert led["pos/dt=2025-03-01/store_S2.csv"] == "PARTIALLY_LOADED"
