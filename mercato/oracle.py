@@ -2,8 +2,10 @@
 
 from mercato.plans.facts import FCT_SALES_LINE_SQL
 from mercato.plans.logs import QUERY_HOTSPOTS_SQL, USAGE_ROLLUP_SQL
-from mercato.plans.marketing import ATTRIBUTION_TIME_DECAY_SQL, BASKET_PAIRS_SQL, ORDER_TOUCHPOINTS_SQL, RFM_SEGMENTS_SQL
-from mercato.plans.quality import RECONCILE_POS_SQL, UNKNOWN_MEMBER_RATE_SQL
+from mercato.plans.marketing import (
+    ATTRIBUTION_TIME_DECAY_SQL, BASKET_PAIRS_SQL, LAPSED_HIGH_VALUE_SQL, ORDER_TOUCHPOINTS_SQL, RFM_SEGMENTS_SQL,
+)
+from mercato.plans.quality import FRESHNESS_SQL, RECONCILE_POS_SQL, UNKNOWN_MEMBER_RATE_SQL
 from mercato.plans.reports import (
     DAILY_MARGIN_SQL, DAILY_REGION_SALES_SQL, MONTH_BY_REGION_SQL, MONTHLY_CUSTOMERS_SQL, PRICING_SUMMARY_SQL,
     STORE_DAILY_RANK_SQL, WEEKLY_STORE_SALES_SQL,
@@ -39,4 +41,6 @@ ORACLE_SQL: dict[str, str] = {
     "unknown_member_rate": UNKNOWN_MEMBER_RATE_SQL,
     "order_touchpoints": ORDER_TOUCHPOINTS_SQL,
     "attribution_time_decay": ATTRIBUTION_TIME_DECAY_SQL,
+    "lapsed_high_value": LAPSED_HIGH_VALUE_SQL,
+    "freshness": FRESHNESS_SQL,
 }

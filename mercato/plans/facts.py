@@ -171,7 +171,8 @@ stg_cc AS (
          nullif(trim(j->>'$.loyalty_id'), '') AS loyalty_id,
          nullif(lower(trim(j->>'$.email')), '') AS email,
          upper(trim(j->>'$.segment')) AS segment, upper(trim(j->>'$.loyalty_tier')) AS loyalty_tier,
-         j->>'$.city' AS city, j->>'$.country_code' AS country_code,
+         j->>'$.city' AS city, j->>'$.country_code' AS country_code, j->>'$.first_name' AS first_name,
+         TRY_CAST(j->'$.marketing_consent' AS BOOLEAN) AS marketing_consent,
          try_strptime(trim(j->>'$.updated_at'), '%Y-%m-%d %H:%M:%S') AS updated_at, _loaded_at
   FROM cust_json
   WHERE j->>'$.customer_id' IS NOT NULL AND try_strptime(trim(j->>'$.updated_at'), '%Y-%m-%d %H:%M:%S') IS NOT NULL

@@ -343,3 +343,15 @@ SELECT 'time_decay' AS attribution_model, order_id, customer_id, ordered_at, tou
        round(order_net::DOUBLE * wt / sum(wt) OVER (PARTITION BY order_id, customer_id), 2)::DECIMAL(14,2) AS attributed_revenue
 FROM w
 """)
+
+LAPSED_HIGH_VALUE_SQL = _on_fact("""
+, per AS (
+  SELECT customer_id, sum(net_amount)::DECIMAL(18,2) AS lifetime_net, max(sale_date) AS last_purchase_date
+  FROM fact WHERE customer_id <> '-1' GROUP BY customer_id),
+ranked AS (
+  SELECT *, percent_rank() OVER (ORDER BY lifetime_net) AS value_pct, (SELECT max(sale_date) FROM fact) AS as_of_date FROM per)
+SELECT r.customer_id, c.email, c.first_name, r.lifetime_net, r.last_purchase_date,
+       (r.as_of_date - r.last_purchase_date)::BIGINT AS days_since_purchase, r.value_pct, r.as_of_date
+FROM ranked r JOIN stg_cust c ON c.customer_id = r.customer_id
+WHERE r.value_pct >= 0.8 AND r.last_purchase_date < r.as_of_date - INTERVAL 30 DAY AND c.marketing_consent
+""")

@@ -279,3 +279,19 @@ SELECT sales_channel, count(*) AS lines,
        count(*) FILTER (WHERE product_valid_from IS NULL) AS unknown_product_lines
 FROM fact GROUP BY ALL
 """)
+
+FRESHNESS_SQL = """
+SELECT feed, latest_load,
+       epoch(TIMESTAMPTZ '2025-04-05 00:00:00+00' - latest_load) / 3600.0 AS age_hours,
+       CASE WHEN epoch(TIMESTAMPTZ '2025-04-05 00:00:00+00' - latest_load) / 3600.0 >= err THEN 'error'
+            WHEN epoch(TIMESTAMPTZ '2025-04-05 00:00:00+00' - latest_load) / 3600.0 >= warn THEN 'warn' ELSE 'pass' END AS status
+FROM (
+  SELECT 'pos_lines' AS feed, max(_loaded_at) AS latest_load, 26 AS warn, 50 AS err FROM pos_lines
+  UNION ALL SELECT 'pos_control', max(_loaded_at), 26, 50 FROM pos_control
+  UNION ALL SELECT 'order_lines', max(_loaded_at), 26, 50 FROM order_lines
+  UNION ALL SELECT 'customer_changes', max(_loaded_at), 26, 50 FROM customer_changes
+  UNION ALL SELECT 'ad_stats', max(_loaded_at), 30, 54 FROM ad_stats
+  UNION ALL SELECT 'web_events', max(_loaded_at), 26, 50 FROM web_events
+  UNION ALL SELECT 'reviews', max(_loaded_at), 26, 50 FROM reviews
+  UNION ALL SELECT 'inventory_snapshots', max(_loaded_at), 26, 50 FROM inventory_snapshots)
+"""
