@@ -1,5 +1,6 @@
 """Independent SQL statements of job results, kept beside the jobs, gathered by job name."""
 
+from mercato.plans.dimensions import DIM_CUSTOMER_SQL
 from mercato.plans.facts import FCT_SALES_LINE_SQL
 from mercato.plans.logs import QUERY_HOTSPOTS_SQL, USAGE_ROLLUP_SQL
 from mercato.plans.marketing import (
@@ -43,4 +44,5 @@ ORACLE_SQL: dict[str, str] = {
     "attribution_time_decay": ATTRIBUTION_TIME_DECAY_SQL,
     "lapsed_high_value": LAPSED_HIGH_VALUE_SQL,
     "freshness": FRESHNESS_SQL,
+    "dim_customer": DIM_CUSTOMER_SQL,
 }

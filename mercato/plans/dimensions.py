@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mercato.functions.channels import channel_code
 from mercato.functions.keys import date_key, surrogate_key, version_key
 from mercato.operators.history import BEGINNING, END_OF_TIME, scd2_from_changes, ts_ntz
 
@@ -139,11 +140,6 @@ def dim_store(stores: DataFrame) -> DataFrame:
     return physical.unionByName(online)
 
 
-def channel_code(platform) -> F.Column:
-    platform = F.col(platform) if isinstance(platform, str) else platform
-    return F.when(platform == "google", "paid_search").otherwise("paid_social")
-
-
 def dim_campaign(ads: DataFrame) -> DataFrame:
     per = ads.where(F.col("campaign_id").isNotNull()).groupBy("campaign_id").agg(
         F.max_by(F.struct("campaign_name", "platform"), F.struct("ad_date", "ad_id")).alias("_latest"),
@@ -208,3 +204,30 @@ def dim_date(spark: SparkSession, start: dt.date = dt.date(2024, 1, 1), end: dt.
         dow.isin(6, 7).alias("is_weekend_ke"),
         dow.isin(5, 6).alias("is_weekend_qa"),
     )
+
+
+def _on_fact(select: str) -> str:
+    from mercato.plans.facts import FCT_SALES_LINE_CTES
+
+    return "WITH " + FCT_SALES_LINE_CTES + select
+
+
+# Independent SQL (DuckDB dialect) for the customer dimension; tests compare the job with it.
+DIM_CUSTOMER_SQL = _on_fact("""
+, crm AS (
+  SELECT k.customer_id, k.segment, k.loyalty_tier, k.city, k.country_code,
+         CASE WHEN row_number() OVER (PARTITION BY k.customer_id ORDER BY k.updated_at) = 1 THEN TIMESTAMP '1900-01-01' ELSE k.updated_at END AS valid_from,
+         coalesce(lead(k.updated_at) OVER (PARTITION BY k.customer_id ORDER BY k.updated_at), TIMESTAMP '9999-12-31') AS valid_to
+  FROM cust_kept k)
+SELECT md5(concat_ws('|', v.customer_id, strftime(v.valid_from, '%Y-%m-%d %H:%M:%S.%g'))) AS customer_sk, v.customer_id, 'CRM' AS customer_source,
+       c.loyalty_id, c.email, c.phone, c.first_name, c.last_name, c.birth_date, v.city, v.country_code, v.segment, v.loyalty_tier,
+       c.marketing_consent, v.valid_from, v.valid_to, v.valid_to = TIMESTAMP '9999-12-31' AS is_current
+FROM crm v LEFT JOIN stg_cust c ON c.customer_id = v.customer_id
+UNION ALL
+SELECT DISTINCT md5(concat_ws('|', customer_id, '1900-01-01 00:00:00.000')), customer_id, 'GUEST', NULL, v, NULL, NULL, NULL, NULL, NULL, NULL,
+       'GUEST', NULL, false, TIMESTAMP '1900-01-01', TIMESTAMP '9999-12-31', true
+FROM identity WHERE customer_id LIKE 'G-%'
+UNION ALL
+SELECT '-1', '-1', 'UNKNOWN', NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, 'UNKNOWN', NULL, false,
+       TIMESTAMP '1900-01-01', TIMESTAMP '9999-12-31', true
+""")

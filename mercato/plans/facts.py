@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions.keys import date_key, surrogate_key
 from mercato.operators.joins import as_of_join, attach_scalars, lookup_or_default, salted_key
-from mercato.plans.dimensions import channel_code
+from mercato.functions.channels import channel_code
 from mercato.sources.landing import STAGE_POS_LINES_SQL
 
 UNIFIED_COLUMNS = [
@@ -172,6 +172,9 @@ stg_cc AS (
          nullif(lower(trim(j->>'$.email')), '') AS email,
          upper(trim(j->>'$.segment')) AS segment, upper(trim(j->>'$.loyalty_tier')) AS loyalty_tier,
          j->>'$.city' AS city, j->>'$.country_code' AS country_code, j->>'$.first_name' AS first_name,
+         j->>'$.last_name' AS last_name, j->>'$.phone' AS phone,
+         CASE WHEN regexp_full_match(trim(j->>'$.birth_date'), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN TRY_CAST(trim(j->>'$.birth_date') AS DATE) END AS birth_date,
          TRY_CAST(j->'$.marketing_consent' AS BOOLEAN) AS marketing_consent,
          try_strptime(trim(j->>'$.updated_at'), '%Y-%m-%d %H:%M:%S') AS updated_at, _loaded_at
   FROM cust_json
@@ -195,7 +198,7 @@ identity AS (
      SELECT customer_email AS e FROM stg_orders UNION SELECT email FROM stg_ev) g
   WHERE e IS NOT NULL AND e NOT IN (SELECT email FROM stg_cust WHERE email IS NOT NULL)),
 cust_hashed AS (
-  SELECT customer_id, updated_at,
+  SELECT customer_id, updated_at, segment, loyalty_tier, city, country_code,
          md5(concat_ws('|', coalesce(segment, ''), coalesce(loyalty_tier, ''), coalesce(city, ''), coalesce(country_code, ''))) AS h
   FROM stg_cc),
 cust_kept AS (
