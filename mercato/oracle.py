@@ -1,6 +1,6 @@
 """Independent SQL statements of job results, kept beside the jobs, gathered by job name."""
 
-from mercato.plans.dimensions import DIM_CUSTOMER_SQL
+from mercato.plans.dimensions import DIM_CUSTOMER_SQL, DIM_PRODUCT_SQL
 from mercato.plans.facts import FCT_SALES_LINE_SQL
 from mercato.plans.logs import QUERY_HOTSPOTS_SQL, USAGE_ROLLUP_SQL
 from mercato.plans.marketing import (
@@ -11,7 +11,8 @@ from mercato.plans.reports import (
     DAILY_MARGIN_SQL, DAILY_REGION_SALES_SQL, MONTH_BY_REGION_SQL, MONTHLY_CUSTOMERS_SQL, PRICING_SUMMARY_SQL,
     STORE_DAILY_RANK_SQL, WEEKLY_STORE_SALES_SQL,
 )
-from mercato.plans.staging import STAGE_CONTROL_TOTALS_SQL, STAGE_INVENTORY_SQL
+from mercato.plans.staging import STAGE_ADS_SQL, STAGE_CONTROL_TOTALS_SQL, STAGE_INVENTORY_SQL
+from mercato.plans.vault import VAULT_HUB_CUSTOMER_SQL
 from mercato.plans.stock import LATEST_INVENTORY_SQL
 from mercato.plans.web import PARAM_FREQUENCY_SQL, TRAFFIC_REVENUE_SQL
 from mercato.sources.landing import CHECK_UNIQUE_KEYS_SQL, LOAD_AUDIT_SQL, SCAN_LANDING_SQL, STAGE_POS_LINES_SQL
@@ -45,4 +46,7 @@ ORACLE_SQL: dict[str, str] = {
     "lapsed_high_value": LAPSED_HIGH_VALUE_SQL,
     "freshness": FRESHNESS_SQL,
     "dim_customer": DIM_CUSTOMER_SQL,
+    "dim_product": DIM_PRODUCT_SQL,
+    "stage_ads": STAGE_ADS_SQL,
+    "vault_hub_customer": VAULT_HUB_CUSTOMER_SQL,
 }

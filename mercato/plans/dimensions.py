@@ -231,3 +231,17 @@ UNION ALL
 SELECT '-1', '-1', 'UNKNOWN', NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, 'UNKNOWN', NULL, false,
        TIMESTAMP '1900-01-01', TIMESTAMP '9999-12-31', true
 """)
+
+DIM_PRODUCT_SQL = _on_fact("""
+, versions AS (
+  SELECT p.sku, p.product_name, p.category, p.subcategory, p.brand, p.unit_cost, p.list_price,
+         CASE WHEN row_number() OVER (PARTITION BY p.sku ORDER BY p.updated_at) = 1 THEN TIMESTAMP '1900-01-01' ELSE p.updated_at END AS valid_from,
+         coalesce(lead(p.updated_at) OVER (PARTITION BY p.sku ORDER BY p.updated_at), TIMESTAMP '9999-12-31') AS valid_to
+  FROM prod_stg p JOIN prod_kept k ON k.sku = p.sku AND k.updated_at = p.updated_at)
+SELECT md5(concat_ws('|', sku, strftime(valid_from, '%Y-%m-%d %H:%M:%S.%g'))) AS product_sk, sku, product_name, category,
+       subcategory, brand, unit_cost, list_price, valid_from, valid_to, valid_to = TIMESTAMP '9999-12-31' AS is_current
+FROM versions
+UNION ALL
+SELECT '-1', 'UNKNOWN', 'Unknown product', 'UNKNOWN', 'UNKNOWN', 'UNKNOWN', 0::DECIMAL(12,2), 0::DECIMAL(12,2),
+       TIMESTAMP '1900-01-01', TIMESTAMP '9999-12-31', true
+""")

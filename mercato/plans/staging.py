@@ -201,3 +201,17 @@ FROM inventory_snapshots
 QUALIFY row_number() OVER (PARTITION BY snapshot_date, store_id, sku
                            ORDER BY _loaded_at DESC, _file_name DESC, _file_row_number DESC) = 1
 """
+
+STAGE_ADS_SQL = r"""
+WITH j AS (
+  SELECT v::JSON AS j, _loaded_at, _file_name, _file_row_number FROM ad_stats
+  WHERE json_valid(v) AND json_type(v::JSON) = 'OBJECT')
+SELECT CASE WHEN regexp_full_match(trim(j->>'$.date'), '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(trim(j->>'$.date') AS DATE) END AS ad_date,
+       lower(trim(j->>'$.platform')) AS platform, j->>'$.campaign_id' AS campaign_id, j->>'$.campaign_name' AS campaign_name,
+       j->>'$.ad_id' AS ad_id, j->>'$.ad_name' AS ad_name, TRY_CAST(j->>'$.spend' AS DECIMAL(12,2)) AS spend,
+       j->>'$.currency' AS currency, TRY_CAST(j->>'$.impressions' AS BIGINT) AS impressions,
+       TRY_CAST(j->>'$.clicks' AS BIGINT) AS clicks, TRY_CAST(j->>'$.conversions' AS BIGINT) AS conversions, _loaded_at
+FROM j
+WHERE ad_date IS NOT NULL AND ad_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY ad_date, ad_id ORDER BY _loaded_at DESC, _file_name DESC, _file_row_number DESC) = 1
+"""

@@ -77,3 +77,16 @@ def change_feed(before: DataFrame, after: DataFrame, key: str, compare_cols, out
         key, F.lit("INSERT").alias("change_action"), both.alias("is_update"), *[F.col(f"a_{c}").alias(c) for c in out_cols]
     )
     return dele.unionByName(ins)
+
+
+def _on_fact(select: str) -> str:
+    from mercato.plans.facts import FCT_SALES_LINE_CTES
+
+    return "WITH " + FCT_SALES_LINE_CTES + select
+
+
+# Independent SQL (DuckDB dialect) for the customer hub; tests compare the job with it.
+VAULT_HUB_CUSTOMER_SQL = _on_fact("""
+SELECT unhex(md5(upper(trim(customer_id)))) AS hub_key, customer_id, min(_loaded_at) AS load_ts, 'CRM' AS record_source
+FROM stg_cc GROUP BY customer_id
+""")
