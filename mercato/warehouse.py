@@ -35,6 +35,16 @@ def configure_session(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """A feed that lands as fewer scan splits than the cluster has cores (a few
+    large unsplittable files) is spread round-robin so typing and parsing run in
+    parallel; a feed of many files is left as scanned, with no extra shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 4 < cores:
+        return df.repartition(cores)
+    return df
+
+
 def _memo(fn):
     name = fn.__name__
 
@@ -59,7 +69,7 @@ class Warehouse:
         df = read_table(self.spark, self.base_dir, name)
         if self.loaded_before is not None and name in LOADED_FEEDS:
             df = df.where(F.col("_loaded_at") < F.lit(self.loaded_before).cast("timestamp"))
-        return df
+        return spread(df)
 
     def parsed(self, name: str) -> DataFrame:
         return parse_json_feed(self.raw(name))
