@@ -89,3 +89,19 @@ def test_update_where_and_hash_sample(spark):
     old = spark.createDataFrame([(1,)], "a int")
     new = spark.createDataFrame([(2, "x")], "a int, b string")
     assert sorted(tuple(r) for r in evolve_schema(old, new).collect()) == [(1, None), (2, "x")]
+
+
+def test_sql_functions_match_column_helpers(spark):
+    from mercato.functions.sql_functions import register
+
+    register(spark)
+    df = spark.createDataFrame(
+        [("+254 712-345", "a.b@x.com", Decimal("10.00"), Decimal("6.00")), (None, None, Decimal("0.00"), Decimal("1.00"))],
+        "p string, e string, net decimal(14,2), cost decimal(14,2)",
+    )
+    df.createOrReplaceTempView("fn_input")
+    got = spark.sql("SELECT normalise_phone(p), mask_email(e), margin_pct(net, cost) FROM fn_input").collect()
+    want = df.select(normalise_phone("p"), mask_email("e"), margin_pct("net", "cost")).collect()
+    assert [tuple(r) for r in got] == [tuple(r) for r in want]
+    plan = spark.sql("SELECT normalise_phone(p) FROM fn_input")._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan
