@@ -43,7 +43,8 @@ def vault_satellite_customer(changes: DataFrame, existing: DataFrame | None = No
     new = satellite_customer_rows(changes)
     sat = new if existing is None else insert_missing(existing, new, ["customer_id", "updated_at"])
     latest = sat.groupBy("customer_id").agg(F.max("updated_at").alias("_latest"))
-    return sat.join(latest, "customer_id").withColumn("is_latest", F.col("updated_at") == F.col("_latest")).drop("_latest")
+    cols = sat.columns
+    return sat.join(latest, "customer_id").select(*cols, (F.col("updated_at") == F.col("_latest")).alias("is_latest"))
 
 
 def vault_link_sale(lines: DataFrame, customers: DataFrame, existing: DataFrame | None = None) -> DataFrame:

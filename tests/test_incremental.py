@@ -63,3 +63,19 @@ def test_reconciliation_summary_covers_latest_day(spark, data_dir):
     day = report.where("wh_line_count > 0").agg(F.max("business_date")).collect()[0][0]
     summary = jobs.reconciliation_summary(spark, sf).collect()
     assert sum(r.store_days for r in summary) == report.where(F.col("business_date") == day).count()
+
+
+def test_vault_hub_and_satellite_are_insert_only(spark, data_dir):
+    from mercato.plans import vault
+
+    sf = os.path.join(data_dir, "sf0.001")
+    early = Warehouse(spark, sf, loaded_before="2025-02-01 00:00:00").stg_customer_changes
+    full = Warehouse(spark, sf).stg_customer_changes
+    hub0 = vault.vault_hub_customer(early)
+    hub1 = vault.vault_hub_customer(full, existing=hub0)
+    assert hub0.exceptAll(hub1).count() == 0
+    assert hub1.count() == full.select("customer_id").distinct().count()
+    assert _same(vault.vault_hub_customer(full, existing=hub1), hub1)
+    sat0 = vault.satellite_customer_rows(early)
+    sat1 = vault.vault_satellite_customer(full, existing=sat0).drop("is_latest")
+    assert sat0.exceptAll(sat1).count() == 0
