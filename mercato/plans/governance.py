@@ -64,7 +64,7 @@ def filter_by_region(fact: DataFrame, roles=("ANALYST",), role_regions=None) ->
     mapping = spark.createDataFrame(role_regions or ROLE_REGIONS, "role string, region string")
     allowed = mapping.where(F.col("role").isin(*roles)).select(F.col("region").alias("store_region")).distinct()
     # the role map is a small seed table: a bounded broadcast
-    return out.join(F.broadcast(allowed), "store_region", "left_semi")
+    return out.join(F.broadcast(allowed), "store_region", "left_semi").select(*out.columns)
 
 
 def partner_weekly_sales(fact: DataFrame, dim_product: DataFrame, account: str = "PARTNER_01", partner_brands=None) -> DataFrame:
