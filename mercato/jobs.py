@@ -440,6 +440,10 @@ def pii_inventory(spark, base_dir):
     return governance.pii_inventory(spark, tables, tags)
 
 
+def table_dependents(spark, base_dir, table: str = "marts.fct_sales_line"):
+    return logs.dependents(_wh(spark, base_dir).raw("access_log"), table)
+
+
 def largest_tables(spark, base_dir):
     return logs.largest_tables(_wh(spark, base_dir).raw("access_log"))
 

@@ -97,6 +97,31 @@ def largest_tables(log: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
+def table_lineage(log: DataFrame) -> DataFrame:
+    """Table-level lineage from the access history: a query that reads X and
+    modifies Y makes Y a direct dependent of X. One row per (upstream, downstream)
+    with the number of such queries and the latest one."""
+    q = log.select(
+        "query_id", "query_start_time",
+        F.transform(_json_array("base_objects_accessed", _OBJ), lambda o: F.lower(o["objectName"])).alias("reads"),
+        F.transform(
+            _json_array("objects_modified", "array<struct<objectName:string,objectDomain:string>>"), lambda o: F.lower(o["objectName"])
+        ).alias("writes"),
+    ).where((F.size("reads") > 0) & (F.size("writes") > 0))
+    # pairs are formed inside one query's own short object lists
+    edges = q.select("query_id", "query_start_time", F.explode(F.array_distinct("reads")).alias("upstream"), "writes").select(
+        "query_id", "query_start_time", "upstream", F.explode(F.array_distinct("writes")).alias("downstream")
+    ).where(F.col("upstream") != F.col("downstream"))
+    return edges.groupBy("upstream", "downstream").agg(
+        F.count_distinct("query_id").alias("queries"), F.max("query_start_time").alias("last_seen")
+    )
+
+
+def dependents(log: DataFrame, table: str) -> DataFrame:
+    """Direct dependents of one table."""
+    return table_lineage(log).where(F.col("upstream") == table.lower())
+
+
 def _ordinal(c: F.Column, data_type) -> F.Column:
     name = data_type.typeName()
     if name == "date":

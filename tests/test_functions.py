@@ -105,3 +105,19 @@ def test_sql_functions_match_column_helpers(spark):
     assert [tuple(r) for r in got] == [tuple(r) for r in want]
     plan = spark.sql("SELECT normalise_phone(p) FROM fn_input")._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+def test_table_lineage(spark):
+    from mercato.plans.logs import dependents
+
+    # made-up access-log rows for the test
+    log = spark.createDataFrame(
+        [
+            ("q1", '[{"objectName":"RAW.POS","objectDomain":"Table","columns":[]}]', '[{"objectName":"staging.lines","objectDomain":"Table"}]'),
+            ("q2", '[{"objectName":"raw.pos","objectDomain":"Table","columns":[]}]', '[{"objectName":"staging.lines","objectDomain":"Table"},{"objectName":"raw.pos","objectDomain":"Table"}]'),
+            ("q3", "not json", None),
+        ],
+        "query_id string, base_objects_accessed string, objects_modified string",
+    ).withColumn("query_start_time", F.current_timestamp())
+    rows = dependents(log, "raw.pos").collect()
+    assert [(r.downstream, r.queries) for r in rows] == [("staging.lines", 2)]
