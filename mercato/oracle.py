@@ -12,7 +12,7 @@ from mercato.plans.reports import (
     STORE_DAILY_RANK_SQL, WEEKLY_STORE_SALES_SQL,
 )
 from mercato.plans.staging import STAGE_ADS_SQL, STAGE_CONTROL_TOTALS_SQL, STAGE_INVENTORY_SQL
-from mercato.plans.vault import VAULT_HUB_CUSTOMER_SQL
+from mercato.plans.vault import CHANGE_FEED_CUSTOMERS_SQL, VAULT_HUB_CUSTOMER_SQL
 from mercato.plans.stock import LATEST_INVENTORY_SQL
 from mercato.plans.web import PARAM_FREQUENCY_SQL, TRAFFIC_REVENUE_SQL
 from mercato.sources.landing import CHECK_UNIQUE_KEYS_SQL, LOAD_AUDIT_SQL, SCAN_LANDING_SQL, STAGE_POS_LINES_SQL
@@ -49,4 +49,5 @@ ORACLE_SQL: dict[str, str] = {
     "dim_product": DIM_PRODUCT_SQL,
     "stage_ads": STAGE_ADS_SQL,
     "vault_hub_customer": VAULT_HUB_CUSTOMER_SQL,
+    "change_feed_customers": CHANGE_FEED_CUSTOMERS_SQL,
 }

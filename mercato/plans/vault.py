@@ -91,3 +91,41 @@ VAULT_HUB_CUSTOMER_SQL = _on_fact("""
 SELECT unhex(md5(upper(trim(customer_id)))) AS hub_key, customer_id, min(_loaded_at) AS load_ts, 'CRM' AS record_source
 FROM stg_cc GROUP BY customer_id
 """)
+
+
+def _customers_cte(name: str, source: str) -> str:
+    return f"""{name} AS (
+  SELECT j->>'$.customer_id' AS customer_id, nullif(trim(j->>'$.loyalty_id'), '') AS loyalty_id,
+         nullif(lower(trim(j->>'$.email')), '') AS email, j->>'$.phone' AS phone, j->>'$.first_name' AS first_name,
+         j->>'$.last_name' AS last_name,
+         CASE WHEN regexp_full_match(trim(j->>'$.birth_date'), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(trim(j->>'$.birth_date') AS DATE) END AS birth_date,
+         j->>'$.city' AS city, j->>'$.country_code' AS country_code, upper(trim(j->>'$.segment')) AS segment,
+         upper(trim(j->>'$.loyalty_tier')) AS loyalty_tier, TRY_CAST(j->'$.marketing_consent' AS BOOLEAN) AS marketing_consent,
+         try_strptime(trim(j->>'$.created_at'), '%Y-%m-%d %H:%M:%S') AS created_at,
+         try_strptime(trim(j->>'$.updated_at'), '%Y-%m-%d %H:%M:%S') AS updated_at, _loaded_at, _file_name, _file_row_number
+  FROM (SELECT v::JSON AS j, * FROM {source} WHERE json_valid(v) AND json_type(v::JSON) = 'OBJECT')
+  WHERE j->>'$.customer_id' IS NOT NULL AND try_strptime(trim(j->>'$.updated_at'), '%Y-%m-%d %H:%M:%S') IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY customer_id, updated_at ORDER BY _loaded_at DESC, _file_name DESC, _file_row_number DESC) = 1
+     AND row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC, _loaded_at DESC) = 1)"""
+
+
+CHANGE_FEED_CUSTOMERS_SQL = "WITH " + _customers_cte(
+    "b", "(SELECT * FROM customer_changes WHERE _loaded_at < TIMESTAMPTZ '2025-02-01 00:00:00+00')"
+) + ", " + _customers_cte("a", "customer_changes") + """,
+changed AS (
+  SELECT coalesce(a.customer_id, b.customer_id) AS customer_id, a.customer_id IS NOT NULL AND b.customer_id IS NOT NULL AS both_sides,
+         b.customer_id IS NOT NULL AS has_b, a.customer_id IS NOT NULL AS has_a,
+         b.email AS b_email, b.segment AS b_segment, b.loyalty_tier AS b_tier, b.city AS b_city, b.marketing_consent AS b_consent, b.updated_at AS b_upd,
+         a.email AS a_email, a.segment AS a_segment, a.loyalty_tier AS a_tier, a.city AS a_city, a.marketing_consent AS a_consent, a.updated_at AS a_upd
+  FROM b FULL OUTER JOIN a ON a.customer_id = b.customer_id
+  WHERE a.customer_id IS NULL OR b.customer_id IS NULL OR
+        (a.loyalty_id, a.email, a.phone, a.first_name, a.last_name, a.birth_date, a.city, a.country_code, a.segment,
+         a.loyalty_tier, a.marketing_consent, a.created_at, a.updated_at) IS DISTINCT FROM
+        (b.loyalty_id, b.email, b.phone, b.first_name, b.last_name, b.birth_date, b.city, b.country_code, b.segment,
+         b.loyalty_tier, b.marketing_consent, b.created_at, b.updated_at))
+SELECT customer_id, 'DELETE' AS change_action, both_sides AS is_update, b_email, b_segment, b_tier, b_city, b_consent, b_upd
+FROM changed WHERE has_b
+UNION ALL
+SELECT customer_id, 'INSERT', both_sides, a_email, a_segment, a_tier, a_city, a_consent, a_upd
+FROM changed WHERE has_a
+"""
