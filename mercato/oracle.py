@@ -1,6 +1,6 @@
 """Independent SQL statements of job results, kept beside the jobs, gathered by job name."""
 
-from mercato.plans.dimensions import DIM_CUSTOMER_SQL, DIM_PRODUCT_SQL
+from mercato.plans.dimensions import DIM_CUSTOMER_SQL, DIM_PRODUCT_SQL, SCD2_APPLY_SNAPSHOT_SQL
 from mercato.plans.facts import FCT_SALES_LINE_SQL
 from mercato.plans.logs import QUERY_HOTSPOTS_SQL, USAGE_ROLLUP_SQL
 from mercato.plans.marketing import (
@@ -47,6 +47,7 @@ ORACLE_SQL: dict[str, str] = {
     "freshness": FRESHNESS_SQL,
     "dim_customer": DIM_CUSTOMER_SQL,
     "dim_product": DIM_PRODUCT_SQL,
+    "scd2_apply_snapshot": SCD2_APPLY_SNAPSHOT_SQL,
     "stage_ads": STAGE_ADS_SQL,
     "vault_hub_customer": VAULT_HUB_CUSTOMER_SQL,
     "change_feed_customers": CHANGE_FEED_CUSTOMERS_SQL,

@@ -245,3 +245,30 @@ UNION ALL
 SELECT '-1', 'UNKNOWN', 'Unknown product', 'UNKNOWN', 'UNKNOWN', 'UNKNOWN', 0::DECIMAL(12,2), 0::DECIMAL(12,2),
        TIMESTAMP '1900-01-01', TIMESTAMP '9999-12-31', true
 """)
+
+SCD2_APPLY_SNAPSHOT_SQL = _on_fact("""
+, h_kept AS (
+  SELECT customer_id, updated_at, segment, loyalty_tier, city, country_code FROM (
+    SELECT *, lag(h) OVER (PARTITION BY customer_id ORDER BY updated_at) AS prev_h
+    FROM cust_hashed WHERE updated_at < TIMESTAMP '2025-02-15 00:00:00')
+  WHERE prev_h IS DISTINCT FROM h),
+h AS (
+  SELECT customer_id, segment, loyalty_tier, city, country_code,
+         CASE WHEN row_number() OVER (PARTITION BY customer_id ORDER BY updated_at) = 1 THEN TIMESTAMP '1900-01-01' ELSE updated_at END AS valid_from,
+         coalesce(lead(updated_at) OVER (PARTITION BY customer_id ORDER BY updated_at), TIMESTAMP '9999-12-31') AS valid_to
+  FROM h_kept),
+changed AS (
+  SELECT h.customer_id FROM h JOIN stg_cust s ON s.customer_id = h.customer_id
+  WHERE h.valid_to = TIMESTAMP '9999-12-31'
+    AND (h.segment, h.loyalty_tier, h.city, h.country_code) IS DISTINCT FROM (s.segment, s.loyalty_tier, s.city, s.country_code))
+SELECT customer_id, segment, loyalty_tier, city, country_code, valid_from,
+       CASE WHEN valid_to = TIMESTAMP '9999-12-31' AND customer_id IN (SELECT customer_id FROM changed) THEN TIMESTAMP '2025-04-01' ELSE valid_to END AS valid_to,
+       valid_to = TIMESTAMP '9999-12-31' AND customer_id NOT IN (SELECT customer_id FROM changed) AS is_current
+FROM h
+UNION ALL
+SELECT customer_id, segment, loyalty_tier, city, country_code, TIMESTAMP '2025-04-01', TIMESTAMP '9999-12-31', true
+FROM stg_cust WHERE customer_id IN (SELECT customer_id FROM changed)
+UNION ALL
+SELECT customer_id, segment, loyalty_tier, city, country_code, TIMESTAMP '1900-01-01', TIMESTAMP '9999-12-31', true
+FROM stg_cust WHERE customer_id NOT IN (SELECT customer_id FROM h)
+""")
