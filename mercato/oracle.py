@@ -11,7 +11,10 @@ from mercato.plans.reports import (
     DAILY_MARGIN_SQL, DAILY_REGION_SALES_SQL, MONTH_BY_REGION_SQL, MONTHLY_CUSTOMERS_SQL, PRICING_SUMMARY_SQL,
     STORE_DAILY_RANK_SQL, WEEKLY_STORE_SALES_SQL,
 )
-from mercato.plans.staging import STAGE_ADS_SQL, STAGE_CONTROL_TOTALS_SQL, STAGE_INVENTORY_SQL
+from mercato.plans.staging import (
+    STAGE_ADS_SQL, STAGE_CONTROL_TOTALS_SQL, STAGE_CUSTOMER_CHANGES_SQL, STAGE_CUSTOMERS_SQL, STAGE_INVENTORY_SQL,
+    STAGE_REVIEWS_SQL,
+)
 from mercato.plans.vault import CHANGE_FEED_CUSTOMERS_SQL, VAULT_HUB_CUSTOMER_SQL
 from mercato.plans.stock import LATEST_INVENTORY_SQL
 from mercato.plans.web import PARAM_FREQUENCY_SQL, TRAFFIC_REVENUE_SQL
@@ -49,6 +52,9 @@ ORACLE_SQL: dict[str, str] = {
     "dim_product": DIM_PRODUCT_SQL,
     "scd2_apply_snapshot": SCD2_APPLY_SNAPSHOT_SQL,
     "stage_ads": STAGE_ADS_SQL,
+    "stage_customer_changes": STAGE_CUSTOMER_CHANGES_SQL,
+    "stage_customers": STAGE_CUSTOMERS_SQL,
+    "stage_reviews": STAGE_REVIEWS_SQL,
     "vault_hub_customer": VAULT_HUB_CUSTOMER_SQL,
     "change_feed_customers": CHANGE_FEED_CUSTOMERS_SQL,
 }

@@ -215,3 +215,46 @@ FROM j
 WHERE ad_date IS NOT NULL AND ad_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY ad_date, ad_id ORDER BY _loaded_at DESC, _file_name DESC, _file_row_number DESC) = 1
 """
+
+
+def customers_cte(name: str, source: str, latest_only: bool = True) -> str:
+    """SQL (DuckDB) staging CRM change lines of ``source``; one row per customer when ``latest_only``."""
+    return f"""{name} AS (
+  SELECT j->>'$.customer_id' AS customer_id, nullif(trim(j->>'$.loyalty_id'), '') AS loyalty_id,
+         nullif(lower(trim(j->>'$.email')), '') AS email, j->>'$.phone' AS phone, j->>'$.first_name' AS first_name,
+         j->>'$.last_name' AS last_name,
+         CASE WHEN regexp_full_match(trim(j->>'$.birth_date'), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(trim(j->>'$.birth_date') AS DATE) END AS birth_date,
+         j->>'$.city' AS city, j->>'$.country_code' AS country_code, upper(trim(j->>'$.segment')) AS segment,
+         upper(trim(j->>'$.loyalty_tier')) AS loyalty_tier, TRY_CAST(j->'$.marketing_consent' AS BOOLEAN) AS marketing_consent,
+         try_strptime(trim(j->>'$.created_at'), '%Y-%m-%d %H:%M:%S') AS created_at,
+         try_strptime(trim(j->>'$.updated_at'), '%Y-%m-%d %H:%M:%S') AS updated_at, _loaded_at, _file_name, _file_row_number
+  FROM (SELECT v::JSON AS j, * FROM {source} WHERE json_valid(v) AND json_type(v::JSON) = 'OBJECT')
+  WHERE j->>'$.customer_id' IS NOT NULL AND try_strptime(trim(j->>'$.updated_at'), '%Y-%m-%d %H:%M:%S') IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY customer_id, updated_at ORDER BY _loaded_at DESC, _file_name DESC, _file_row_number DESC) = 1
+     {"AND row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC, _loaded_at DESC) = 1" if latest_only else ""})"""
+
+
+_CUSTOMER_COLUMNS = """customer_id, loyalty_id, email, phone, first_name, last_name, birth_date, city, country_code, segment,
+       loyalty_tier, marketing_consent, created_at, updated_at, _loaded_at"""
+
+STAGE_CUSTOMER_CHANGES_SQL = "WITH " + customers_cte("c", "customer_changes", latest_only=False) + f"""
+SELECT {_CUSTOMER_COLUMNS} FROM c
+"""
+
+STAGE_CUSTOMERS_SQL = "WITH " + customers_cte("c", "customer_changes") + f"""
+SELECT {_CUSTOMER_COLUMNS} FROM c
+"""
+
+STAGE_REVIEWS_SQL = r"""
+WITH j AS (
+  SELECT v::JSON AS j, _loaded_at, _file_name, _file_row_number FROM reviews
+  WHERE json_valid(v) AND json_type(v::JSON) = 'OBJECT' AND v::JSON->>'$.review_id' IS NOT NULL)
+SELECT j->>'$.review_id' AS review_id, j->>'$.sku' AS sku, j->>'$.customer_id' AS customer_id,
+       CASE WHEN regexp_full_match(trim(j->>'$.rating'), '[+-]?[0-9]+') THEN TRY_CAST(trim(j->>'$.rating') AS BIGINT)
+            WHEN regexp_full_match(trim(j->>'$.rating'), '[+-]?[0-9]+\.0*') THEN TRY_CAST(TRY_CAST(trim(j->>'$.rating') AS DECIMAL(20,4)) AS BIGINT)
+       END AS rating,
+       j->>'$.review_text' AS review_text,
+       try_strptime(trim(j->>'$.created_at'), '%Y-%m-%d %H:%M:%S') AS created_at, _loaded_at
+FROM j
+QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY _loaded_at DESC, _file_name DESC, _file_row_number DESC) = 1
+"""

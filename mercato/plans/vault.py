@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions.keys import binary_hash_key
 from mercato.operators.merge import insert_missing
+from mercato.plans.staging import customers_cte
 
 SAT_ATTRS = ["segment", "loyalty_tier", "city", "country_code", "email"]
 
@@ -93,25 +94,9 @@ FROM stg_cc GROUP BY customer_id
 """)
 
 
-def _customers_cte(name: str, source: str) -> str:
-    return f"""{name} AS (
-  SELECT j->>'$.customer_id' AS customer_id, nullif(trim(j->>'$.loyalty_id'), '') AS loyalty_id,
-         nullif(lower(trim(j->>'$.email')), '') AS email, j->>'$.phone' AS phone, j->>'$.first_name' AS first_name,
-         j->>'$.last_name' AS last_name,
-         CASE WHEN regexp_full_match(trim(j->>'$.birth_date'), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(trim(j->>'$.birth_date') AS DATE) END AS birth_date,
-         j->>'$.city' AS city, j->>'$.country_code' AS country_code, upper(trim(j->>'$.segment')) AS segment,
-         upper(trim(j->>'$.loyalty_tier')) AS loyalty_tier, TRY_CAST(j->'$.marketing_consent' AS BOOLEAN) AS marketing_consent,
-         try_strptime(trim(j->>'$.created_at'), '%Y-%m-%d %H:%M:%S') AS created_at,
-         try_strptime(trim(j->>'$.updated_at'), '%Y-%m-%d %H:%M:%S') AS updated_at, _loaded_at, _file_name, _file_row_number
-  FROM (SELECT v::JSON AS j, * FROM {source} WHERE json_valid(v) AND json_type(v::JSON) = 'OBJECT')
-  WHERE j->>'$.customer_id' IS NOT NULL AND try_strptime(trim(j->>'$.updated_at'), '%Y-%m-%d %H:%M:%S') IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY customer_id, updated_at ORDER BY _loaded_at DESC, _file_name DESC, _file_row_number DESC) = 1
-     AND row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC, _loaded_at DESC) = 1)"""
-
-
-CHANGE_FEED_CUSTOMERS_SQL = "WITH " + _customers_cte(
+CHANGE_FEED_CUSTOMERS_SQL = "WITH " + customers_cte(
     "b", "(SELECT * FROM customer_changes WHERE _loaded_at < TIMESTAMPTZ '2025-02-01 00:00:00+00')"
-) + ", " + _customers_cte("a", "customer_changes") + """,
+) + ", " + customers_cte("a", "customer_changes") + """,
 changed AS (
   SELECT coalesce(a.customer_id, b.customer_id) AS customer_id, a.customer_id IS NOT NULL AND b.customer_id IS NOT NULL AS both_sides,
          b.customer_id IS NOT NULL AS has_b, a.customer_id IS NOT NULL AS has_a,
