@@ -32,3 +32,15 @@ def test_fact_plan_is_jvm_side_without_cartesian_products(spark, data_dir):
     for line in plan.splitlines():
         if "Window [" in line:
             assert ", [], [" not in line
+
+
+def test_approximate_distinct_customers_within_bounds(spark, data_dir):
+    from mercato.warehouse import Warehouse as W
+
+    fact = W(spark, os.path.join(data_dir, "sf0.1")).fct_sales_line
+    exact = {(r.store_id, r.sale_month): r.customers for r in reports.monthly_customers(fact).collect()}
+    approx = {(r.store_id, r.sale_month): r.customers for r in reports.monthly_customers(fact, approx=True).collect()}
+    assert exact.keys() == approx.keys()
+    errs = [abs(approx[k] - v) / v for k, v in exact.items() if v >= 100]
+    assert all(e <= 0.10 for e in errs)
+    assert sum(e <= 0.05 for e in errs) >= 0.95 * len(errs)
