@@ -37,11 +37,11 @@ def _wh(spark, base_dir, **kw) -> Warehouse:
 def load_pos_files(spark: SparkSession, base_dir: str, mode: str = "skip_file") -> DataFrame:
     wh = _wh(spark, base_dir)
     work = new_work_dir(spark, "pos-load")
-    out = incremental.load_pos_files(
+    incremental.load_pos_files(
         wh.raw("pos_lines"), f"{work}/raw_pos_lines", f"{work}/load_ledger", mode=mode,
         quarantine_path=f"{work}/quarantine" if mode == "continue" else None,
     )
-    return spark.read.parquet(out["table"]).select(*POS_OUT)
+    return incremental.loaded_pos_rows(spark, f"{work}/raw_pos_lines", f"{work}/load_ledger").select(*POS_OUT)
 
 
 def load_pos_files_continue(spark: SparkSession, base_dir: str) -> DataFrame:

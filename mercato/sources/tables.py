@@ -95,3 +95,15 @@ def evolve_schema(old: DataFrame, new: DataFrame) -> DataFrame:
     """Union of two versions of a feed by column name: columns added later are NULL
     in older rows; renames and type changes are not inferred."""
     return old.unionByName(new, allowMissingColumns=True)
+
+
+def read_if_any(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when the folder is missing or holds no data yet."""
+    from pyspark.errors import AnalysisException
+
+    if not table_exists(spark, path):
+        return None
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from mercato import jobs
 from mercato.plans import incremental, reports
+from mercato.sources import landing
 from mercato.sources.tables import new_work_dir
 from mercato.warehouse import Warehouse
 
@@ -18,12 +19,32 @@ def test_reload_loads_nothing_new(spark, data_dir):
     sf = os.path.join(data_dir, "sf0.001")
     raw = Warehouse(spark, sf).raw("pos_lines")
     work = new_work_dir(spark, "test-load")
-    incremental.load_pos_files(raw, f"{work}/t", f"{work}/l")
-    first = spark.read.parquet(f"{work}/t").count()
-    incremental.load_pos_files(raw, f"{work}/t", f"{work}/l")
-    assert spark.read.parquet(f"{work}/t").count() == first
+    first_run = incremental.load_pos_files(raw, f"{work}/t", f"{work}/l")
+    n = incremental.loaded_pos_rows(spark, f"{work}/t", f"{work}/l").count()
+    expected = landing.accepted_rows(landing.type_pos_rows(raw))
+    assert incremental.load_pos_files(raw, f"{work}/t", f"{work}/l")["run"] is None
+    assert incremental.loaded_pos_rows(spark, f"{work}/t", f"{work}/l").count() == n
     ledger = spark.read.parquet(f"{work}/l")
     assert ledger.count() == raw.select("_file_name").distinct().count()
+    # a forced reload supersedes the first run instead of duplicating it
+    incremental.load_pos_files(raw, f"{work}/t", f"{work}/l", force=True)
+    again = incremental.loaded_pos_rows(spark, f"{work}/t", f"{work}/l")
+    assert _same(again, expected.select(*again.columns))
+    assert first_run["run"] is not None
+
+
+def test_rerun_after_failure_before_ledger_does_not_duplicate(spark, data_dir):
+    import shutil
+
+    sf = os.path.join(data_dir, "sf0.001")
+    raw = Warehouse(spark, sf).raw("pos_lines")
+    work = new_work_dir(spark, "test-load-retry")
+    out = incremental.load_pos_files(raw, f"{work}/t", f"{work}/l")
+    n = incremental.loaded_pos_rows(spark, f"{work}/t", f"{work}/l").count()
+    # simulate a crash after the rows were written but before the ledger entry
+    shutil.rmtree(f"{work}/l/run={out['run']}".removeprefix("file:"))
+    incremental.load_pos_files(raw, f"{work}/t", f"{work}/l")
+    assert incremental.loaded_pos_rows(spark, f"{work}/t", f"{work}/l").count() == n
 
 
 def test_incremental_fact_equals_full_rebuild_with_wide_lookback(spark, data_dir):
