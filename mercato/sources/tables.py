@@ -107,3 +107,20 @@ def read_if_any(spark: SparkSession, path: str) -> DataFrame | None:
         return spark.read.parquet(path)
     except AnalysisException:
         return None
+
+
+def list_landed_files(spark: SparkSession, path: str, pattern: str | None = None, modified_after=None) -> DataFrame:
+    """Files under a landing folder (recursively) with size and modification time,
+    optionally kept by a regular expression on the full path and by age. Uses the
+    binaryFile source without selecting ``content``, so no file body is read."""
+    from pyspark.sql import functions as F
+
+    files = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+        .select("path", "length", "modificationTime")
+    )
+    if pattern is not None:
+        files = files.where(F.col("path").rlike(pattern))
+    if modified_after is not None:
+        files = files.where(F.col("modificationTime") > F.lit(modified_after).cast("timestamp"))
+    return files

@@ -55,3 +55,13 @@ def test_abort_and_percentage_modes(spark):
     assert landing.accepted_rows(typed, "skip_file_pct:50").count() == 2
     led = {r._file_name: r.status for r in landing.file_outcomes(typed, "skip_file_pct:100").collect()}
     assert led["pos/dt=2025-03-01/store_S2.csv"] == "PARTIALLY_LOADED"
+
+
+def test_list_landed_files_by_pattern(spark):
+    from mercato.sources.tables import list_landed_files, new_work_dir
+
+    work = new_work_dir(spark, "test-listing")
+    spark.range(3).write.mode("overwrite").parquet(f"{work}/pos_sales/dt=2025-03-01")
+    spark.range(2).write.mode("overwrite").json(f"{work}/ads/dt=2025-03-01")
+    got = list_landed_files(spark, work, r"/pos_sales/dt=[0-9-]+/part-.*\.parquet$").collect()
+    assert got and all("/pos_sales/" in r.path and r.length > 0 for r in got)
