@@ -43,8 +43,12 @@ def spread(df: DataFrame) -> DataFrame:
     """A feed that lands as fewer scan splits than the cluster has cores (a few
     large unsplittable files) is spread round-robin so typing and parsing run in
     parallel; a feed of many files is left as scanned, with no extra shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 4 < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without direct context access keep the scan as it is
+        return df
+    if splits * 4 < cores:
         return df.repartition(cores)
     return df
 
