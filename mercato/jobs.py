@@ -199,19 +199,19 @@ def fct_sales_line(spark, base_dir):
 
 
 def fct_sales_line_incremental(spark, base_dir, target_loaded_before: str = "2025-02-15 00:00:00", lookback_days: int = 3, backfill=None):
-    """Build the target from rows loaded before a cutoff, then run one incremental merge over all rows."""
+    """Build the target from rows loaded before a cutoff, then run one incremental
+    merge over all rows that rewrites only the sale dates it touches."""
+    from mercato.plans.facts import fct_sales_line as build
+
     work = new_work_dir(spark, "fct-incremental")
     before = _wh(spark, base_dir, loaded_before=target_loaded_before)
-    write_parquet(incremental.incremental_columns(before.fct_sales_line), f"{work}/v0", ["sale_date"])
-    target = spark.read.parquet(f"{work}/v0")
+    incremental.write_dated(spark, incremental.incremental_columns(before.fct_sales_line), f"{work}/fct", "0")
+    target = incremental.read_dated(spark, f"{work}/fct")
     wh = _wh(spark, base_dir)
     fresh_lines = incremental.incremental_slice(wh.unified_sales, target, lookback_days, backfill)
-    from mercato.plans.facts import fct_sales_line as build
-
     fresh = incremental.incremental_columns(build(fresh_lines, wh.dim_product, wh.dim_customer, wh.dim_store, wh.dim_promotion))
-    merged = incremental.merge_sales(target, fresh, incremental.cancelled_online_keys(wh.stg_order_lines), backfill)
-    write_parquet(merged.repartition("sale_date"), f"{work}/v1", ["sale_date"])
-    return spark.read.parquet(f"{work}/v1").select(*incremental.INCREMENTAL_COLUMNS)
+    incremental.merge_dated(spark, f"{work}/fct", fresh, incremental.cancelled_online_keys(wh.stg_order_lines), "1", backfill)
+    return incremental.read_dated(spark, f"{work}/fct").select(*incremental.INCREMENTAL_COLUMNS)
 
 
 def fct_inventory_daily(spark, base_dir):

@@ -100,3 +100,25 @@ def test_vault_hub_and_satellite_are_insert_only(spark, data_dir):
     sat0 = vault.satellite_customer_rows(early)
     sat1 = vault.vault_satellite_customer(full, existing=sat0).drop("is_latest")
     assert sat0.exceptAll(sat1).count() == 0
+
+
+def test_merge_rewrites_only_touched_dates_and_empties_vanished_ones(spark):
+    import datetime as dt
+
+    schema = "sales_channel string, transaction_id string, line_no bigint, sale_date date, net_amount decimal(14,2)"
+    d1, d2, d3 = dt.date(2025, 3, 1), dt.date(2025, 3, 2), dt.date(2025, 3, 3)
+    work = new_work_dir(spark, "test-dated")
+    target = spark.createDataFrame(
+        [("ONLINE", "O1", 1, d1, 10), ("STORE", "T1", 1, d2, 5), ("STORE", "T2", 1, d3, 7)],
+        schema.replace("decimal(14,2)", "int"),
+    ).select("sales_channel", "transaction_id", "line_no", "sale_date", F.col("net_amount").cast("decimal(14,2)"))
+    incremental.write_dated(spark, target, f"{work}/t", "0")
+    fresh = spark.createDataFrame([("STORE", "T1", 1, d2, 6)], schema.replace("decimal(14,2)", "int")).select(
+        "sales_channel", "transaction_id", "line_no", "sale_date", F.col("net_amount").cast("decimal(14,2)")
+    )
+    cancelled = spark.createDataFrame([("ONLINE", "O1", 1)], "sales_channel string, transaction_id string, line_no bigint")
+    incremental.merge_dated(spark, f"{work}/t", fresh, cancelled, "1")
+    got = sorted((r.transaction_id, str(r.sale_date), int(r.net_amount)) for r in incremental.read_dated(spark, f"{work}/t").collect())
+    assert got == [("T1", "2025-03-02", 6), ("T2", "2025-03-03", 7)]
+    written = sorted(p.name for p in __import__("pathlib").Path(f"{work}/t/v=1".removeprefix("file:")).iterdir() if p.is_dir())
+    assert written == ["sale_date=2025-03-01", "sale_date=2025-03-02"]
