@@ -38,21 +38,49 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-class ByteBpe:
-    """Encoder and decoder for a byte-level vocabulary in the tokenizers library's format."""
+class Vocabulary:
+    """Entries of a byte-level vocabulary in the tokenizers library's format."""
 
-    def __init__(self, definition: str, max_cached: int = 400_000):
-        spec = json.loads(definition)
+    def __init__(self, definition: str):
+        self.spec = json.loads(definition)
         letters = byte_letters()
-        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        words = {w: i for w, i in spec["model"]["vocab"].items() if w not in self.special}
-        token_bytes = {i: bytes(letters[c] for c in w) for w, i in words.items()}
-        self.ids = {b: i for i, b in token_bytes.items()}
-        size = max([*token_bytes, *self.special.values()], default=-1) + 1
+        self.special = {t["content"]: t["id"] for t in self.spec["added_tokens"]}
+        self.words = {w: i for w, i in self.spec["model"]["vocab"].items() if w not in self.special}
+        self.entries = {i: bytes(letters[c] for c in w) for w, i in self.words.items()}
+        self.size = max([*self.entries, *self.special.values()], default=-1) + 1
 
+
+class Decoder:
+    """All entries in one byte string, with the offset and length of each."""
+
+    def __init__(self, definition: str):
+        vocabulary = Vocabulary(definition)
+        named = vocabulary.entries | {i: text.encode() for text, i in vocabulary.special.items()}
+        entries = [named.get(i, b"") for i in range(vocabulary.size)]
+        self.entry_bytes = np.frombuffer(b"".join(entries), np.uint8)
+        self.lengths = np.array([len(e) for e in entries], np.int64)
+        self.offsets = np.cumsum(self.lengths) - self.lengths
+
+    def decode(self, ids: bytes | None) -> str:
+        """Text of ids in the form that the encoder returns."""
+        tokens = np.frombuffer(ids or b"", "<u4")
+        lengths = self.lengths[tokens]
+        ends = np.cumsum(lengths)
+        where = np.repeat(self.offsets[tokens] - ends + lengths, lengths)
+        where += np.arange(len(where))
+        return self.entry_bytes[where].tobytes().decode("utf-8", "replace")
+
+
+class Encoder:
+    """Exact encoder; remembers up to ``max_cached`` words and pairs."""
+
+    def __init__(self, definition: str, max_cached: int = 300_000):
+        vocabulary = Vocabulary(definition)
+        self.special, words, size = vocabulary.special, vocabulary.words, vocabulary.size
+        self.ids = {b: i for i, b in vocabulary.entries.items()}
         self.made, self.left, self.right = [-1] * size, list(range(size)), list(range(size))
         self.merge_rank: dict[tuple[int, int], int] = {}
-        for rank, pair in enumerate(spec["model"]["merges"]):
+        for rank, pair in enumerate(vocabulary.spec["model"]["merges"]):
             a, b = pair.split(" ") if isinstance(pair, str) else pair
             left, right, joined = words[a], words[b], words[a + b]
             self.merge_rank[left, right] = rank
@@ -64,12 +92,6 @@ class ByteBpe:
             self.automaton.add_word(b.decode("latin-1"), (len(b), i))
         self.automaton.make_automaton()
 
-        entries = [token_bytes.get(i, b"") for i in range(size)]
-        for text, i in self.special.items():
-            entries[i] = text.encode()
-        self.entry_bytes = np.frombuffer(b"".join(entries), np.uint8)
-        self.lengths = np.array([len(e) for e in entries], np.int64)
-        self.offsets = np.cumsum(self.lengths) - self.lengths
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.pairs: dict[tuple[int, int], bool] = {}
         self.units = UnitCache(self, max_cached)
@@ -146,20 +168,11 @@ class ByteBpe:
             for k, p in enumerate(parts)
         )
 
-    def decode(self, ids: bytes | None) -> str:
-        """Text of ids in the form that ``encode`` returns."""
-        tokens = np.frombuffer(ids or b"", "<u4")
-        lengths = self.lengths[tokens]
-        ends = np.cumsum(lengths)
-        where = np.repeat(self.offsets[tokens] - ends + lengths, lengths)
-        where += np.arange(len(where))
-        return self.entry_bytes[where].tobytes().decode("utf-8", "replace")
-
 
 class UnitCache(dict):
     """Ids of the units met so far; starts anew when it is full."""
 
-    def __init__(self, bpe: ByteBpe, most: int):
+    def __init__(self, bpe: Encoder, most: int):
         super().__init__()
         self.bpe, self.most = bpe, most
 
@@ -174,9 +187,14 @@ class UnitCache(dict):
 
 
 @lru_cache(maxsize=2)
-def loaded(definition: str) -> ByteBpe:
+def encoder(definition: str) -> Encoder:
     """One encoder for each vocabulary in a Python process."""
-    return ByteBpe(definition)
+    return Encoder(definition)
+
+
+@lru_cache(maxsize=2)
+def decoder(definition: str) -> Decoder:
+    return Decoder(definition)
 
 
 def read_definition(spark: SparkSession, path: str) -> Broadcast:
@@ -194,7 +212,7 @@ def encode(text: str | Column, definition: Broadcast) -> Column:
 
     @F.pandas_udf("binary")
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        bpe = loaded(definition.value)
+        bpe = encoder(definition.value)
         for texts in batches:
             yield pd.Series([bpe.encode(t) for t in texts], dtype=object)
 
@@ -206,8 +224,8 @@ def decode(ids: str | Column, definition: Broadcast) -> Column:
 
     @F.pandas_udf("string")
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        bpe = loaded(definition.value)
+        table = decoder(definition.value)
         for packed in batches:
-            yield pd.Series([bpe.decode(i) for i in packed], dtype=object)
+            yield pd.Series([table.decode(i) for i in packed], dtype=object)
 
     return decoded(ids)
