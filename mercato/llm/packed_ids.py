@@ -26,16 +26,18 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 PACK_BYTES = 4 << 20
-SEPARATORS = re.compile("[\x1c-\x1f]")
+SEPARATORS = re.compile("[\x1c-\x1f\x85]")
+MARKS = ".,!?;:%&*$#|"  # never in one token with a letter or digit before them
 
 
 class WordIds(dict):
     """Ids of each stretch of text between white space, found with the tokenizers library.
 
-    Valid for vocabularies whose tokens never span white space. Starts anew when full.
+    Valid for lower-case vocabularies whose tokens never span white space or join a word
+    with the marks after it. Starts anew when full.
     """
 
-    def __init__(self, definition: str, most: int = 400_000):
+    def __init__(self, definition: str, most: int = 800_000):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
@@ -44,21 +46,34 @@ class WordIds(dict):
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
 
+    def learn(self, parts: set[str]) -> None:
+        """Take in the ids of new stretches; the library sees each word without its marks once."""
+        cores = {p: core for p in parts if (core := p.rstrip(MARKS)) != p and core[-1:].lower().isalnum()}
+        pieces = {*parts.difference(cores), *cores.values(), *(p[len(core) :] for p, core in cores.items())}
+        new = [p for p in pieces if p not in self]
+        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self[piece] = np.array(found.ids, "<u4").tobytes()
+        for p, core in cores.items():
+            self[p] = self[core] + self[p[len(core) :]]
+
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         found: list[np.ndarray] = []
         for start in range(0, len(texts), 500):
-            # str.split also cuts at four control characters that are text to the tokenizer
-            plain = [t or "" for t in texts[start : start + 500]]
-            parts = [[t] if SEPARATORS.search(t) else t.split() for t in plain]
+            parts = [split_words(t or "") for t in texts[start : start + 500]]
             if len(self) > self.most:
                 self.clear()
-            new = list({p for text in parts for p in text if p not in self})
-            for part, ids in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self[part] = np.array(ids.ids, "<u4").tobytes()
+            self.learn({p for text in parts for p in text if p not in self})
             found += [np.frombuffer(b"".join(map(self.__getitem__, text)), "<u4") for text in parts]
         return found
 
 
+def split_words(text: str) -> list[str]:
+    """Stretches between white space, A to Z in lower case as the vocabulary has them."""
+    if "<|" in text or SEPARATORS.search(text):  # names of special tokens, or characters at which only str.split cuts
+        return [text]
+    return (text.lower() if text.isascii() else text.encode("utf-8", "replace").lower().decode()).split()
+
+
 @lru_cache(maxsize=2)
 def word_ids(definition: str) -> WordIds:
     return WordIds(definition)
