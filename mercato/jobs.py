@@ -470,7 +470,7 @@ def sales_by_tier(spark, base_dir):
 
 def weekend_effect(spark, base_dir, region: str = "QA"):
     wh = _wh(spark, base_dir)
-    return reports.weekend_effect(wh.fct_sales_line, wh.dim_date, region)
+    return reports.weekend_effect(wh.fct_sales_line, region)
 
 
 def store_daily_rank(spark, base_dir):

@@ -39,12 +39,12 @@ def sales_by_tier(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     )
 
 
-def weekend_effect(fact: DataFrame, dim_date: DataFrame, region: str = "QA") -> DataFrame:
-    flag = "is_weekend_qa" if region == "QA" else "is_weekend_ke"
+def weekend_effect(fact: DataFrame, region: str = "QA") -> DataFrame:
+    """Mean net sales of a region's weekend days and weekdays. The weekend comes from
+    the date itself, so no sale falls outside a calendar's range."""
+    weekend = (6, 7) if region == "QA" else (7, 1)  # Friday and Saturday, or Saturday and Sunday
     daily = fact.where(F.col("store_region") == region).groupBy("sale_date").agg(F.sum("net_amount").alias("_net"))
-    days = daily.join(
-        F.broadcast(dim_date.select(F.col("date_day").alias("sale_date"), F.col(flag).alias("is_weekend"))), "sale_date"
-    )
+    days = daily.where("sale_date is not null").withColumn("is_weekend", F.dayofweek("sale_date").isin(*weekend))
     return days.groupBy("is_weekend").agg(
         F.avg("_net").cast("decimal(22,6)").alias("avg_daily_net"), F.count(F.lit(1)).alias("days")
     )

@@ -19,10 +19,17 @@ _TS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
+_LINE_END = '"end of the landed line"'
+
+
 def _parsed(raw: DataFrame) -> DataFrame:
-    p = F.try_parse_json(F.col("v"))
+    """The parser ignores text after a complete value. Each line is therefore read as the
+    first of two items of an array; only a line that is one value by itself leaves
+    exactly the other item after it."""
+    both = F.try_parse_json(F.concat(F.lit("["), F.col("v"), F.lit(f",{_LINE_END}]")))
+    alone = F.try_variant_get(both, "$[1]", "string") == _LINE_END.strip('"')
     return raw.select(
-        p.alias("_p"),
+        F.when(alone, F.try_variant_get(both, "$[0]", "variant")).alias("_p"),
         F.col("v").alias("raw_text"),
         *LINEAGE,
     ).withColumn("_good", F.coalesce(F.schema_of_variant(F.col("_p")).startswith("OBJECT"), F.lit(False)))

@@ -190,9 +190,13 @@ def lenient_rows(typed: DataFrame) -> DataFrame:
 
 
 def files_to_load(landed_files: DataFrame, ledger: DataFrame | None, force: bool = False) -> DataFrame:
-    """Landed files not yet in the ledger (by name); ``force`` returns all."""
+    """Landed files not yet in the ledger (by name); ``force`` returns all.
+
+    A file of an aborted load was not taken in, so it stays eligible."""
     if force or ledger is None:
         return landed_files
+    if "status" in ledger.columns:
+        ledger = ledger.where(F.col("status") != "ABORTED")
     return landed_files.join(ledger.select("_file_name").distinct(), "_file_name", "left_anti")
 
 

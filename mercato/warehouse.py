@@ -35,24 +35,6 @@ def configure_session(spark: SparkSession) -> SparkSession:
     return spark
 
 
-# Feeds whose volume grows with the business (the others are small dimensions).
-VOLUME_FEEDS = {"pos_lines", "order_lines", "web_events", "inventory_snapshots", "web_hits"}
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """A feed that lands as fewer scan splits than the cluster has cores (a few
-    large unsplittable files) is spread round-robin so typing and parsing run in
-    parallel; a feed of many files is left as scanned, with no extra shuffle."""
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without direct context access keep the scan as it is
-        return df
-    if splits * 4 < cores:
-        return df.repartition(cores)
-    return df
-
-
 def _memo(fn):
     name = fn.__name__
 
@@ -77,7 +59,7 @@ class Warehouse:
         df = read_table(self.spark, self.base_dir, name)
         if self.loaded_before is not None and name in LOADED_FEEDS:
             df = df.where(F.col("_loaded_at") < F.lit(self.loaded_before).cast("timestamp"))
-        return spread(df) if name in VOLUME_FEEDS else df
+        return df
 
     def parsed(self, name: str) -> DataFrame:
         return parse_json_feed(self.raw(name))

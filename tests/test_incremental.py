@@ -122,3 +122,67 @@ def test_merge_rewrites_only_touched_dates_and_empties_vanished_ones(spark):
     assert got == [("T1", "2025-03-02", 6), ("T2", "2025-03-03", 7)]
     written = sorted(p.name for p in __import__("pathlib").Path(f"{work}/t/v=1".removeprefix("file:")).iterdir() if p.is_dir())
     assert written == ["sale_date=2025-03-01", "sale_date=2025-03-02"]
+
+
+def _till_lines(spark, files):
+    """Made-up raw till lines: (file, quantity text, load time) each give one line."""
+    rows = [
+        (f"T-S1-20250301-{name}", "1", "S1", "SKU-1", qty, "2.00", "0", None, "2025-03-01 10:00:00", None, "CASH", name, 1, loaded)
+        for name, qty, loaded in files
+    ]
+    names = "transaction_id line_no store_id sku qty unit_price discount loyalty_id sold_at promo_code tender_type _file_name".split()
+    df = spark.createDataFrame(rows, ", ".join(f"{n} string" for n in names) + ", _file_row_number bigint, _loaded_at string")
+    return df.withColumns({"dt": F.lit("2025-03-01").cast("date"), "_loaded_at": F.col("_loaded_at").cast("timestamp")})
+
+
+def _loaded(spark, work):
+    rows = incremental.loaded_pos_rows(spark, f"{work}/t", f"{work}/l").collect()
+    return sorted((r["_file_name"], int(r["qty"])) for r in rows)
+
+
+def test_files_of_equal_size_and_load_time_both_stay(spark):
+    work, time = new_work_dir(spark, "test-equal-files"), "2025-03-02 01:00:00"
+    for name in ("a", "b"):
+        incremental.load_pos_files(_till_lines(spark, [(name, "1", time)]), f"{work}/t", f"{work}/l")
+    assert _loaded(spark, work) == [("a", 1), ("b", 1)]
+
+
+def test_forced_reload_replaces_older_values(spark):
+    work, time = new_work_dir(spark, "test-forced"), "2025-03-02 01:00:00"
+    incremental.load_pos_files(_till_lines(spark, [("a", "1", time)]), f"{work}/t", f"{work}/l")
+    for qty in ("2", "3"):
+        both = _till_lines(spark, [("a", qty, time), ("b", qty, time)])
+        incremental.load_pos_files(both, f"{work}/t", f"{work}/l", force=True)
+    assert _loaded(spark, work) == [("a", 3), ("b", 3)]
+
+
+def test_aborted_load_can_be_repeated(spark):
+    work, time = new_work_dir(spark, "test-abort"), "2025-03-02 01:00:00"
+    incremental.load_pos_files(_till_lines(spark, [("a", "1", time), ("b", "x", time)]), f"{work}/t", f"{work}/l", mode="abort")
+    assert _loaded(spark, work) == []
+    incremental.load_pos_files(_till_lines(spark, [("a", "1", time)]), f"{work}/t", f"{work}/l", mode="abort")
+    assert _loaded(spark, work) == [("a", 1)]
+
+
+def test_sales_without_a_date_are_merged(spark):
+    work = new_work_dir(spark, "test-no-date")
+    schema = "sales_channel string, transaction_id string, line_no bigint, sale_date date, quantity int"
+    none = spark.createDataFrame([], "sales_channel string, transaction_id string, line_no bigint")
+    incremental.write_dated(spark, spark.createDataFrame([("STORE", "T1", 1, None, 1), ("STORE", "T2", 1, None, 1)], schema), f"{work}/t", "9")
+    incremental.merge_dated(spark, f"{work}/t", spark.createDataFrame([("STORE", "T1", 1, None, 2)], schema), none, "10")
+    assert sorted((r.transaction_id, r.quantity) for r in incremental.read_dated(spark, f"{work}/t").collect()) == [("T1", 2), ("T2", 1)]
+
+
+def test_weekend_effect_covers_every_year(spark):
+    sales = spark.sql("SELECT 'QA' store_region, explode(array(DATE'2028-01-07', DATE'2028-01-09')) sale_date, 10.00BD net_amount")
+    assert {r.is_weekend: r.days for r in reports.weekend_effect(sales).collect()} == {True: 1, False: 1}
+
+
+def test_json_lines_with_more_than_one_object_are_bad(spark):
+    from mercato.sources.json_feeds import json_quarantine, parse_json_feed
+
+    lines = ['{"a":1}', ' {"b":[1]} ', '{"a":1}{"b":2}', '{"a":1} trailing', '{"a":1},{"b":2}', '{"a":1,"a":2}', "[1]", "", None]
+    raw = spark.createDataFrame([(v, "f", i) for i, v in enumerate(lines)], "v string, _file_name string, _file_row_number bigint")
+    raw = raw.withColumn("_loaded_at", F.current_timestamp())
+    assert sorted(r[0] for r in parse_json_feed(raw).select("_file_row_number").collect()) == [0, 1]
+    assert sorted(r[0] for r in json_quarantine(raw).select("_file_row_number").collect()) == list(range(2, len(lines)))
