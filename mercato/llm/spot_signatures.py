@@ -41,7 +41,9 @@ def spots(text: Column, chain: int = 2, common_words: list[str] = COMMON_WORDS)
     )
     letters = F.regexp_replace(lower, r"[^\p{L}]+", "")
     short = F.when(letters != "", F.array(F.hash(letters))).otherwise(F.array().cast("array<int>"))
-    return F.array_sort(F.array_distinct(F.when(F.size(chains) > 0, chains).otherwise(short)))
+    # As a bound variable, the chains are matched once.
+    found = F.transform(F.array(chains), lambda c: F.when(F.size(c) > 0, c).otherwise(short))[0]
+    return F.array_sort(F.array_distinct(found))
 
 
 def likeness(a: Column, b: Column, least: float = 0.0) -> Column:
