@@ -10,6 +10,7 @@ All work is done by Spark's own expressions.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,25 +26,40 @@ COMMON_WORDS = """
 """.split()
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def spots(text: Column, chain: int = 2, common_words: list[str] = COMMON_WORDS) -> Column:
     """Sorted set of a text's spots, as hashes.
 
-    The start of each line and sentence also opens a chain, so that texts without
-    common words have spots too. A text with fewer words than a chain has one spot, all
-    its letters; a text without letters or null has none.
+    Each content word right after a common word opens a chain of ``chain`` content words;
+    common words between them are passed over. The start of a text, line or sentence
+    counts as a common word, so that texts without any have spots too. A text with fewer
+    content words than a chain has one spot, all its letters; a text without letters or
+    null has none.
     """
-    common = "|".join(sorted(set(common_words)))
     lower = F.lower(F.coalesce(text, F.lit("")))
-    word = rf"(?!(?:{common})(?!\p{{L}}))\p{{L}}+"
-    pattern = rf"(?:(?<!\p{{L}})(?:{common})(?!\p{{L}})|(?:^|[.!?|\n]))(?:[^\p{{L}}]*(?<!\p{{L}}){word}){{{chain}}}"
-    chains = F.transform(
-        F.regexp_extract_all(lower, F.lit(pattern), F.lit(0)), lambda s: F.hash(F.regexp_replace(s, r"[^\p{L}]+", " "))
-    )
+    tokens = F.regexp_extract_all(lower, F.lit(r"\p{L}++|[.!?|\n]"), F.lit(0))
+    anchor = F.lit(0)
+    codes = F.transform(tokens, lambda w: F.when(w.isin(*sorted(set(common_words)), *".!?|\n"), anchor).otherwise(F.hash(w)))
+    # Content words as twice their hash, plus one where a chain opens.
+    def marked(code: Column, before: Column) -> Column:
+        return F.when(code != anchor, code.cast("long") * 2 + (before == anchor).cast("int"))
+
+    content = let(codes, lambda c: F.array_compact(F.zip_with(c, F.concat(F.array(anchor), c), marked)))
+
+    def chains(words: Column) -> Column:
+        def chain_at(word: Column, i: Column) -> Column:
+            whole = F.hash(F.transform(F.slice(words, i + 1, F.lit(chain)), lambda w: F.shiftright(w, 1)))
+            return F.when((word % 2 != 0) & (i + chain <= F.size(words)), whole)
+
+        return F.array_compact(F.transform(words, chain_at))
+
     letters = F.regexp_replace(lower, r"[^\p{L}]+", "")
     short = F.when(letters != "", F.array(F.hash(letters))).otherwise(F.array().cast("array<int>"))
-    # As a bound variable, the chains are matched once.
-    found = F.transform(F.array(chains), lambda c: F.when(F.size(c) > 0, c).otherwise(short))[0]
-    return F.array_sort(F.array_distinct(found))
+    return F.sort_array(F.array_distinct(let(let(content, chains), lambda c: F.when(F.size(c) > 0, c).otherwise(short))))
 
 
 def likeness(a: Column, b: Column, least: float = 0.0) -> Column:

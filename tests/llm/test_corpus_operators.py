@@ -157,6 +157,21 @@ def test_simhash_counts_bits_of_repeated_shingles():
     assert simhash.simhash(text, 4) & (1 << 64) - 1 == expected and simhash.simhash(None, 4) == simhash.simhash(" \n", 4) == 0
 
 
+def test_spots_are_chains_after_common_words(spark, docs):
+    common = {*spot_signatures.COMMON_WORDS, *".!?|\n"}
+    made_up = spark.createDataFrame([(900, "The old and grey harbour. Stone map of the quiet river"), (901, "the of and")], "doc_id long, text string")
+    rows = docs.select("doc_id", "text").union(made_up)
+    for doc_id, text, n in rows.select("doc_id", "text", F.size(spot_signatures.spots(F.col("text")))).collect():
+        words, after_common = [], True
+        for token in re.findall(r"[^\W\d_]+|[.!?|\n]", (text or "").lower()):
+            if token not in common:
+                words.append((token, after_common))
+            after_common = token in common
+        chains = {(a, b) for (a, opens), (b, _) in zip(words, words[1:]) if opens}
+        letters = re.search(r"[^\W\d_]", text or "")
+        assert n == (len(chains) or bool(letters)), doc_id
+
+
 def test_edited_copies_use_the_next_text(spark, docs):
     texts = {i: t or "" for i, t in texts_of(docs).items()}
     order, found = sorted(texts, reverse=True), by_id(spot_signatures.compare_with_next(docs))
