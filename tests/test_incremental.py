@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from mercato import jobs
 from mercato.plans import incremental, reports
 from mercato.sources import landing
-from mercato.sources.tables import new_work_dir
+from mercato.sources.tables import new_work_dir, write_clustered
+from mercato.streaming import ingest
 from mercato.warehouse import Warehouse
 
 
@@ -186,3 +187,26 @@ def test_json_lines_with_more_than_one_object_are_bad(spark):
     raw = raw.withColumn("_loaded_at", F.current_timestamp())
     assert sorted(r[0] for r in parse_json_feed(raw).select("_file_row_number").collect()) == [0, 1]
     assert sorted(r[0] for r in json_quarantine(raw).select("_file_row_number").collect()) == list(range(2, len(lines)))
+
+
+def test_streamed_stock_counts_a_correction_under_another_sku(spark):
+    work = new_work_dir(spark, "test-live-stock")
+    opening = spark.sql("SELECT 'S1' store_id, 'SKU-1' sku, DATE'2025-03-01' snapshot_date, 10L opening_qty")
+    for name, sku, qty, time in [("a", "SKU-1", "3", "2025-03-02 01:00:00"), ("b", "SKU-9", "4", "2025-03-03 01:00:00")]:
+        line = _till_lines(spark, [(name, qty, time)]).withColumns({"transaction_id": F.lit("T-S1-1"), "sku": F.lit(sku)})
+        line.write.mode("append").parquet(f"{work}/landing")
+        ingest.stream_live_stock(spark, f"{work}/landing", line.schema, opening, f"{work}/lines", f"{work}/stock", f"{work}/checkpoint")
+    assert [int(r.on_hand) for r in ingest.read_current(spark, f"{work}/stock").collect()] == [6]
+
+
+def test_a_large_day_is_written_by_several_tasks(spark, tmp_path):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "100k")
+    try:
+        day = spark.range(0, 200_000, 1, 8).select("id", F.lit("2025-03-01").alias("dt"))
+        write_clustered(day, str(tmp_path / "day"), "dt", ["id"])
+    finally:
+        spark.conf.set(size, before)
+    assert len(list((tmp_path / "day" / "dt=2025-03-01").glob("*.parquet"))) > 1
+    assert spark.read.parquet(str(tmp_path / "day")).distinct().count() == 200_000
