@@ -43,10 +43,10 @@ def fct_marketing_touchpoint(touches: DataFrame, dim_customer: DataFrame, dim_ca
     )
     f = lookup_or_default(
         f, dim_campaign.where(F.col("campaign_sk") != "-1"), "campaign_id", "campaign_id",
-        {"campaign_sk": "campaign_sk"}, {"campaign_sk": "-1"},
+        {"campaign_sk": "campaign_sk"}, {"campaign_sk": "-1"}, spread=["touchpoint_id"],
     )
     unattributed = dim_channel.where(F.col("channel_code") == "unattributed").select(F.col("channel_sk").alias("_un"))
-    f = lookup_or_default(f, dim_channel, "channel", "channel_code", {"channel_sk": "channel_sk"})
+    f = lookup_or_default(f, dim_channel, "channel", "channel_code", {"channel_sk": "channel_sk"}, spread=["touchpoint_id"])
     f = f.transform(lambda d: attach_scalars(d, unattributed)).withColumn("channel_sk", F.coalesce("channel_sk", "_un"))
     return f.select(
         "touchpoint_id", "customer_id", "customer_sk", "touched_at",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions.web import event_param
+from mercato.sources.tables import gathered
 
 
 def flatten_events(hits: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ def flatten_events(hits: DataFrame) -> DataFrame:
 def export_events(hits: DataFrame, path: str) -> None:
     """Write the flat export as Snappy Parquet under dt=<event_date> folders."""
     flat = flatten_events(hits).withColumn("dt", F.col("event_date"))
-    flat.repartition("dt").write.mode("overwrite").option("compression", "snappy").partitionBy("dt").parquet(path)
+    gathered(flat, "dt").write.mode("overwrite").option("compression", "snappy").partitionBy("dt").parquet(path)
 
 
 def web_sessions(hits: DataFrame) -> DataFrame:

@@ -71,10 +71,16 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
 
 
+def gathered(df: DataFrame, partition_col: str) -> DataFrame:
+    """Rows of one ``partition_col`` value together for a partitioned write; adaptive
+    execution splits a large value over several tasks and merges small ones."""
+    return df.hint("rebalance", partition_col)
+
+
 def write_clustered(df: DataFrame, path: str, partition_col: str, cluster_cols=(), mode: str = "overwrite") -> None:
     """Write partitioned by ``partition_col`` with rows sorted by ``cluster_cols`` inside
     each file, so range filters skip whole folders and Parquet row groups."""
-    out = df.repartition(partition_col)
+    out = gathered(df, partition_col)
     if cluster_cols:
         out = out.sortWithinPartitions(partition_col, *cluster_cols)
     out.write.mode(mode).option("compression", "snappy").partitionBy(partition_col).parquet(path)
