@@ -12,18 +12,20 @@ from pyspark.sql import functions as F
 
 from mercato.llm import byte_bpe, decontaminate, language, line_dedup, simhash
 from mercato.llm.queries import vocabulary_file
-from mercato.llm.storage import stored
+from mercato.llm.storage import limit_batches, stored
 from mercato.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose language can be told; those without any letter go."""
+    limit_batches(spark)
     model = language.fit_languages(docs)
     return docs.where(language.language("text", model)["language"] != language.UNDETERMINED)
 
 
 def unique_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that a document with a smaller id holds, and documents left without text."""
+    limit_batches(spark)
     kept = line_dedup.drop_repeated_lines(docs)
     text = F.col("lines.text")
     kept = kept.where((F.col("lines.n_dropped") == 0) | (F.trim(text) != ""))
@@ -32,6 +34,7 @@ def unique_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
+    limit_batches(spark)
     groups = simhash.near_duplicates(docs, shingle_words=4, max_bits=4)
     others = groups.where("not (doc_id <=> component_id)").select(F.col("doc_id").alias("other_id"))
     return docs.join(others, F.col("doc_id").eqNullSafe(F.col("other_id")), "left_anti")
@@ -46,6 +49,7 @@ def no_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, as little-endian unsigned 32-bit integers."""
+    limit_batches(spark)
     definition = byte_bpe.read_definition(spark, vocabulary_file("byte_bpe_50k.json", None))
     encoded = docs.select("doc_id", "lang", "source", byte_bpe.encode("text", definition).alias("ids"))
     return encoded.withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))

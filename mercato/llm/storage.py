@@ -1,4 +1,4 @@
-"""Intermediate tables in the cluster's shared folder."""
+"""Intermediate tables in the cluster's shared folder, and the size of batches sent to Python."""
 
 from __future__ import annotations
 
@@ -23,3 +23,11 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = work_path(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def limit_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Send at most ``rows`` texts at once to Python in this session, so that batches of
+    long texts fit beside an executor's heap. A smaller setting stays."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    now = int(spark.conf.get(setting))
+    spark.conf.set(setting, str(min(now, rows) if now > 0 else rows))
