@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from mercato.operators import checks
 from mercato.operators.history import apply_snapshot, snapshot_by_check, snapshot_by_timestamp
 from mercato.plans import (
-    governance, incremental, logs, marketing, quality, reports, reviews, staging, stock, vault, web,
+    governance, incremental, logs, marketing, orders, quality, reports, reviews, staging, stock, vault, web,
 )
 from mercato.plans.dimensions import crm_customer_versions
 from mercato.sources import landing
 from mercato.sources.json_feeds import discover_paths, infer_columns, jget, jstr, json_quarantine, parse_json_feed
-from mercato.sources.tables import new_work_dir, write_parquet
-from mercato.warehouse import Warehouse
+from mercato.sources.tables import gathered, materialize, new_work_dir, overwrite_partitions, write_parquet
+from mercato.warehouse import LOADED_FEEDS, Warehouse
 from mercato.operators.joins import attach_scalars
 
 POS_OUT = [n for n, _ in landing.POS_COLUMNS] + ["dt", "_file_name", "_file_row_number", "_loaded_at"]
@@ -48,12 +48,26 @@ def load_pos_files_continue(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_pos_files(spark, base_dir, mode="continue")
 
 
+def load_pos_files_abort(spark: SparkSession, base_dir: str, max_percent: float = 10) -> DataFrame:
+    """Load the feed twice, into separate tables: all or nothing, and without the files
+    that have more than ``max_percent`` percent failing rows. Returns both ledgers."""
+    raw = _wh(spark, base_dir).raw("pos_lines")
+    ledgers = []
+    for name, mode in (("abort", "abort"), ("skip_percent", f"skip_file_pct:{max_percent}")):
+        work = new_work_dir(spark, f"pos-load-{name}")
+        load = incremental.load_pos_files(raw, f"{work}/raw_pos_lines", f"{work}/load_ledger", mode, quarantine_path=f"{work}/quarantine")
+        ledgers.append(spark.read.parquet(load["ledger"]).withColumn("load_mode", F.lit(name)))
+    return ledgers[0].unionByName(ledgers[1]).select(
+        "load_mode", "_file_name", "status", F.col("rows_parsed").alias("rows_seen"), "rows_failed", "rows_loaded"
+    )
+
+
 def validate_pos_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return landing.bad_values(_wh(spark, base_dir).pos_typed)
 
 
 def load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    return landing.file_outcomes(_wh(spark, base_dir).pos_typed, "skip_file")
+    return landing.file_outcomes(_wh(spark, base_dir).pos_typed, "skip_file").drop("rows_failed")
 
 
 def new_files_only(spark: SparkSession, base_dir: str, cutoff: str = "2025-02-15", force: bool = False) -> DataFrame:
@@ -218,6 +232,37 @@ def fct_inventory_daily(spark, base_dir):
     return _wh(spark, base_dir).fct_inventory_daily
 
 
+def fct_inventory_incremental(
+    spark, base_dir, built_before: str = "2025-02-15 00:00:00", lookback_days: int = 3, backfill=None
+):
+    """Store the stock fact as of an earlier load time, then bring it up to date by
+    rewriting only recent snapshot dates, or those of ``backfill`` (first and last date)."""
+    path = f"{new_work_dir(spark, 'fct-inventory')}/fct_inventory_daily"
+    write_parquet(gathered(_wh(spark, base_dir, loaded_before=built_before).fct_inventory_daily, "snapshot_date"), path, ["snapshot_date"])
+    wh = _wh(spark, base_dir)
+    stock_dims = (wh.stg_inventory, wh.fct_sales_line, wh.dim_product, wh.dim_store)
+    incremental.refresh_inventory(spark, path, *stock_dims, lookback_days=lookback_days, backfill=backfill)
+    return spark.read.parquet(path).select(
+        "snapshot_date", "store_id", "store_region", "sku", "opening_qty", "units_sold", "closing_qty"
+    )
+
+
+def fct_order_fulfilment(spark, base_dir):
+    wh = _wh(spark, base_dir)
+    return orders.fct_order_fulfilment(wh.raw("order_lines"), wh.identity)
+
+
+def order_documents(spark, base_dir):
+    """One JSON document per online order, also written as text files, a document a line."""
+    documents = materialize(orders.order_documents(_wh(spark, base_dir).stg_order_lines))
+    documents.select("doc").write.text(f"{new_work_dir(spark, 'order-documents')}/documents")
+    return documents
+
+
+def dim_date(spark, base_dir):
+    return _wh(spark, base_dir).dim_date
+
+
 def fct_ad_performance(spark, base_dir):
     return _wh(spark, base_dir).fct_ad_performance
 
@@ -331,6 +376,25 @@ def freshness(spark, base_dir, now: str = "2025-04-05 00:00:00"):
     return quality.freshness({f: wh.raw(f) for f in FRESHNESS_FEEDS}, now)
 
 
+def feed_load_totals(spark, base_dir):
+    wh = _wh(spark, base_dir)
+    return quality.feed_load_totals({feed: wh.raw(feed) for feed in sorted(LOADED_FEEDS)})
+
+
+def metric_history(spark, base_dir, first: str = "2025-01-02", last: str = "2025-04-05"):
+    """Measure the raw till table at midnight of every day and keep the figures in a
+    table with one partition a day, which a repeated measurement replaces."""
+    path = f"{new_work_dir(spark, 'metric-history')}/pos_lines"
+    measured = quality.daily_metrics(_wh(spark, base_dir).raw("pos_lines"), first, last)
+    overwrite_partitions(measured.withColumn("measured_on", F.to_date("measured_at")).coalesce(1), path, "measured_on")
+    return spark.read.parquet(path).drop("measured_on")
+
+
+def check_pos_feed_contract(spark, base_dir):
+    wh = _wh(spark, base_dir)
+    return quality.pos_feed_contract(wh.pos_typed, wh.raw("store_changes"), wh.raw("product_changes"))
+
+
 def table_metrics(spark, base_dir, now: str = "2025-04-05 00:00:00"):
     wh = _wh(spark, base_dir)
     return quality.table_metrics(wh.stg_order_lines, wh.raw("order_lines"), ["order_id", "order_line"], now)
@@ -435,9 +499,13 @@ def usage_rollup(spark, base_dir, since: str = "2025-01-01 00:00:00"):
 
 def pii_inventory(spark, base_dir):
     wh = _wh(spark, base_dir)
-    tables = {"dim_customer": wh.dim_customer, "fct_sales_line": wh.fct_sales_line, "stg_customers": wh.stg_customers}
-    tags = governance.PII_TAGS + [("stg_customers", c, k) for _, c, k in governance.PII_TAGS]
-    return governance.pii_inventory(spark, tables, tags)
+    marts = {
+        "dim_customer": wh.dim_customer,
+        "lapsed_high_value": marketing.lapsed_high_value(wh.fct_sales_line, wh.dim_customer),
+        "fct_sales_line": wh.fct_sales_line,
+    }
+    staged = {"stage_customers": wh.stg_customers, "stage_order_lines": wh.stg_order_lines, "stage_web_events": wh.stg_web_events}
+    return governance.pii_inventory({name: governance.tag_pii(mart) for name, mart in marts.items()} | staged)
 
 
 def table_dependents(spark, base_dir, table: str = "marts.fct_sales_line"):
@@ -445,7 +513,23 @@ def table_dependents(spark, base_dir, table: str = "marts.fct_sales_line"):
 
 
 def largest_tables(spark, base_dir):
-    return logs.largest_tables(_wh(spark, base_dir).raw("access_log"))
+    return logs.largest_tables(_wh(spark, base_dir).raw("table_storage"))
+
+
+def recent_logins(spark, base_dir, now: str = "2025-04-01 00:00:00", days: int = 7):
+    return logs.recent_logins(_wh(spark, base_dir).raw("login_history"), now, days)
+
+
+def write_clustered_fact(spark, base_dir):
+    """Write the sales fact without regard to dates, then by sale date and store, and
+    compare how far the files' date ranges overlap."""
+    work = new_work_dir(spark, "clustered-fact")
+    files = max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    write_parquet(_wh(spark, base_dir).fct_sales_line.repartition(files, "sales_line_key"), f"{work}/before")
+    by_store = spark.read.parquet(f"{work}/before").repartitionByRange("sale_date", "store_id")
+    write_parquet(by_store.sortWithinPartitions("sale_date", "store_id"), f"{work}/after", ["sale_date"])
+    layouts = [logs.layout_summary(spark.read.parquet(f"{work}/{name}"), name) for name in ("before", "after")]
+    return layouts[0].unionByName(layouts[1])
 
 
 def layout_overlap(spark, base_dir, clustered: bool = True):

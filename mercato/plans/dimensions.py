@@ -182,12 +182,18 @@ def dim_promotion(spark: SparkSession) -> DataFrame:
     )
 
 
-def dim_date(spark: SparkSession, start: dt.date = dt.date(2024, 1, 1), end: dt.date = dt.date(2027, 12, 31)) -> DataFrame:
+def dim_date(
+    spark: SparkSession, sale_days: DataFrame, start: dt.date = dt.date(2024, 1, 1), end: dt.date = dt.date(2027, 12, 31)
+) -> DataFrame:
     """Calendar days with ISO week parts and the weekend of each country
-    (Kenya: Saturday and Sunday; Qatar: Friday and Saturday)."""
+    (Kenya: Saturday and Sunday; Qatar: Friday and Saturday).
+
+    Holds every day from ``start`` to ``end`` and every other day in ``sale_days``
+    (column date_day), so that no sale lacks its day."""
     days = spark.sql(
         f"SELECT explode(sequence(DATE'{start.isoformat()}', DATE'{end.isoformat()}', INTERVAL 1 DAY)) AS date_day"
     )
+    days = days.unionByName(sale_days.select("date_day").where("date_day is not null")).distinct()
     dow = (F.dayofweek("date_day") + 5) % 7 + 1  # ISO: Monday=1 .. Sunday=7
     return days.select(
         date_key("date_day").alias("date_key"),
@@ -195,12 +201,12 @@ def dim_date(spark: SparkSession, start: dt.date = dt.date(2024, 1, 1), end: dt.
         F.year("date_day").alias("year"),
         F.quarter("date_day").alias("quarter"),
         F.month("date_day").alias("month"),
-        F.date_format("date_day", "MMMM").alias("month_name"),
+        F.date_format("date_day", "MMM").alias("month_name"),
         F.weekofyear("date_day").alias("iso_week"),
         F.trunc("date_day", "week").alias("week_start"),
         F.trunc("date_day", "month").alias("month_start"),
         dow.alias("day_of_week_iso"),
-        F.date_format("date_day", "EEEE").alias("day_name"),
+        F.date_format("date_day", "EEE").alias("day_name"),
         dow.isin(6, 7).alias("is_weekend_ke"),
         dow.isin(5, 6).alias("is_weekend_qa"),
     )

@@ -6,7 +6,9 @@ merge, since a pipeline that reads masked or filtered rows corrupts its merges.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions.masking import CLEAR_ROLES, mask_date, mask_email, mask_phone, mask_text
@@ -30,14 +32,15 @@ PARTNER_BRANDS = [
     ("PARTNER_02", "Obeli"),
 ]
 
-# PII columns of the customer dimension and their masking kind.
-PII_TAGS = [
-    ("dim_customer", "email", "email"),
-    ("dim_customer", "phone", "phone"),
-    ("dim_customer", "first_name", "name"),
-    ("dim_customer", "last_name", "name"),
-    ("dim_customer", "birth_date", "date"),
-]
+# Columns that hold personal data, by name, and the kind of data.
+PII_COLUMNS = {
+    "email": "email",
+    "customer_email": "email",
+    "phone": "phone",
+    "first_name": "name",
+    "last_name": "name",
+    "birth_date": "birth_date",
+}
 
 
 def mask_pii(dim_customer: DataFrame, role: str = "ANALYST") -> DataFrame:
@@ -143,14 +146,37 @@ def cleanroom_overlap(customers: DataFrame, exposure: DataFrame, min_group: int
     )
 
 
-def pii_inventory(spark: SparkSession, tables: dict[str, DataFrame], tags=None) -> DataFrame:
-    """Reapply PII tags to rebuilt tables: one row per (table, column) present with its tag and masking policy."""
-    tags = tags or PII_TAGS
-    present = [(t, c) for t, df in tables.items() for c in df.columns]
-    cols = spark.createDataFrame(present, "table_name string, column_name string")
-    tag_df = spark.createDataFrame(tags, "table_name string, column_name string, pii_kind string")
-    return cols.join(tag_df, ["table_name", "column_name"], "inner").select(
-        "table_name", "column_name", "pii_kind",
-        F.concat(F.lit("mask_"), F.col("pii_kind")).alias("masking_policy"),
-        F.lit(True).alias("protected"),
-    )
+def tag_pii(mart: DataFrame) -> DataFrame:
+    """Put the tags and masking policies of personal data on a mart's columns. A rebuilt
+    table comes without them, so every build ends with this step."""
+    for column in set(mart.columns) & set(PII_COLUMNS):
+        policy = "mask_pii_date" if mart.schema[column].dataType.typeName() == "date" else "mask_pii_string"
+        mart = mart.withMetadata(column, {"pii_type": PII_COLUMNS[column], "masking_policy": policy})
+    return mart
+
+
+def pii_inventory(tables: dict[str, DataFrame]) -> DataFrame:
+    """Columns with personal data in each table, their masking policy if they are
+    tagged, and how many rows hold a value. Tables without such columns give no row."""
+    found = []
+    for name, table in tables.items():
+        columns = [c for c in table.columns if c in PII_COLUMNS]
+        if not columns:
+            continue
+        counts = table.agg(F.count(F.lit(1)).alias("row_count"), *[F.count(c).alias(c) for c in columns])
+        rows = [
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.lit(PII_COLUMNS[c]).alias("pii_type"),
+                F.lit(table.schema[c].metadata.get("masking_policy")).cast("string").alias("masking_policy"),
+                F.col(c).alias("filled_rows"),
+            )
+            for c in columns
+        ]
+        listed = counts.select("row_count", F.explode(F.array(*rows)).alias("c"))
+        found.append(
+            listed.select(
+                F.lit(name).alias("table_name"), "c.column_name", "c.pii_type", "c.masking_policy", "row_count", "c.filled_rows"
+            )
+        )
+    return reduce(DataFrame.unionByName, found)

@@ -83,17 +83,31 @@ def usage_rollup(log: DataFrame, since="2025-01-01 00:00:00") -> DataFrame:
     )
 
 
-def largest_tables(log: DataFrame, k: int = 20) -> DataFrame:
-    """Top tables by bytes read through them, as an estimate of active plus retained
-    storage: every access scans the table's live files."""
-    acc = log.select(
-        "bytes_scanned", F.explode(_json_array("base_objects_accessed", _OBJ)).alias("o")
-    ).select(F.lower(F.col("o.objectName")).alias("table_name"), "bytes_scanned")
-    return (
-        acc.groupBy("table_name")
-        .agg(F.max("bytes_scanned").alias("active_bytes"), F.sum("bytes_scanned").alias("scanned_bytes"), F.count(F.lit(1)).alias("accesses"))
-        .orderBy(F.col("active_bytes").desc(), "table_name")
-        .limit(k)
+def largest_tables(storage: DataFrame, k: int = 20) -> DataFrame:
+    """Live tables with the most active plus retained bytes; dropped tables never appear."""
+    sizes = {"active_gb": "active_bytes", "time_travel_gb": "time_travel_bytes", "failsafe_gb": "failsafe_bytes"}
+    held = {c: F.coalesce(F.col(c), F.lit(0)) for c in sizes.values()}
+    top = storage.where(~F.col("deleted")).withColumns(held).orderBy(F.expr(" + ".join(held)).desc(), "table_id").limit(k)
+    billion = F.lit(1_000_000_000).cast("decimal(10,0)")
+    return top.select(
+        "table_id",
+        F.concat_ws(".", "table_catalog", "table_schema", "table_name").alias("full_name"),
+        *[F.round(F.col(c).cast("decimal(19,0)") / billion, 2).cast("decimal(18,2)").alias(gb) for gb, c in sizes.items()],
+        _yes_no("is_transient").alias("is_transient"),
+    )
+
+
+def _yes_no(col: str) -> F.Column:
+    return F.when(F.col(col) == "YES", True).when(F.col(col) == "NO", False)
+
+
+def recent_logins(logins: DataFrame, now: str, days: int = 7) -> DataFrame:
+    """Attempts to log in during the ``days`` before ``now``, failed ones included."""
+    end = F.lit(now).cast("timestamp")
+    rows = logins.where((F.col("event_timestamp") > end - F.make_dt_interval(F.lit(days))) & (F.col("event_timestamp") <= end))
+    return rows.select(
+        "event_id", "event_timestamp", F.lower("user_name").alias("user_name"), "first_authentication_factor",
+        "second_authentication_factor", "client_ip", "reported_client_type", _yes_no("is_success").alias("succeeded"),
     )
 
 
@@ -178,6 +192,21 @@ def layout_overlap(table: DataFrame, col: str = "sale_date") -> DataFrame:
     )
 
 
+def layout_summary(fact: DataFrame, layout: str) -> DataFrame:
+    """Rows, net amount, files and mean overlap of a written sales fact. A file without
+    any sale date overlaps only itself."""
+    totals = fact.agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.sum("net_amount").cast("decimal(18,2)").alias("net_amount"),
+        F.count_distinct("_metadata.file_path").alias("files"),
+    )
+    dated = layout_overlap(fact).select(F.col("files").alias("dated"), "mean_depth")
+    overlap = (F.coalesce(F.col("dated") * F.col("mean_depth"), F.lit(0.0)) + F.col("files") - F.col("dated")) / F.col("files")
+    return attach_scalars(totals, dated).select(
+        F.lit(layout).alias("layout"), "row_count", "net_amount", "files", overlap.alias("mean_overlap")
+    )
+
+
 # Independent SQL (DuckDB dialect) for the log jobs; tests compare the jobs with it.
 QUERY_HOTSPOTS_SQL = """
 SELECT query_id, user_name, warehouse_name, execution_ms, queued_ms, bytes_scanned,

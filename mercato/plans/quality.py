@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mercato.functions.text import landed_text
 from mercato.operators import checks
 from mercato.operators.joins import attach_scalars
 
@@ -139,6 +142,79 @@ def table_metrics(staged: DataFrame, raw: DataFrame, keys, now) -> DataFrame:
     return j.select(F.inline(F.array(*items))).withColumn("measured_at", F.lit(now).cast("timestamp"))
 
 
+def feed_load_totals(feeds: dict[str, DataFrame]) -> DataFrame:
+    """Rows, files and newest load of every feed, counted as landed."""
+    totals = [
+        df.agg(
+            F.count(F.lit(1)).alias("row_count"), F.count_distinct("_file_name").alias("file_count"), F.max("_loaded_at").alias("last_load")
+        ).select(F.lit(feed).alias("feed"), "*")
+        for feed, df in feeds.items()
+    ]
+    return reduce(DataFrame.unionByName, totals)
+
+
+def daily_metrics(raw: DataFrame, first: str, last: str) -> DataFrame:
+    """Row count, missing store ids and hours since the newest load, measured at midnight
+    of each day from ``first`` to ``last`` over the rows loaded before that moment.
+
+    Rows are summed by load day first; only those sums are carried into later days."""
+    loads = raw.groupBy(F.date_add(F.to_date("_loaded_at"), 1).alias("seen_from")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(landed_text("store_id").isNull()).alias("missing"),
+        F.max("_loaded_at").alias("newest"),
+    )
+    calendar = raw.sparkSession.range(1).select(
+        F.lit(first).cast("date").alias("seen_from"), F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("missing"),
+        F.lit(None).cast("timestamp").alias("newest"),
+    )
+    start, end = F.greatest("seen_from", F.lit(first).cast("date")), F.lit(last).cast("date")
+    days = loads.unionByName(calendar).where(F.col("seen_from") <= end).withColumn("day", F.explode(F.sequence(start, end)))
+    sums = days.groupBy(F.col("day").cast("timestamp").alias("measured_at")).agg(
+        F.sum("n").cast("double").alias("n"), F.sum("missing").cast("double").alias("missing"), F.max("newest").alias("newest")
+    )
+    hours = (F.unix_micros("measured_at") - F.unix_micros("newest")) / 3.6e9
+    metrics = [("row_count", None, F.col("n")), ("null_count", "store_id", F.col("missing")), ("freshness_hours", "_loaded_at", hours)]
+    rows = [
+        F.struct(F.lit(m).alias("metric"), F.lit(c).cast("string").alias("column_name"), v.alias("metric_value")) for m, c, v in metrics
+    ]
+    return sums.select("measured_at", F.explode(F.array(*rows)).alias("m")).select("measured_at", "m.*")
+
+
+# What the producer of the till feed promises about each column.
+POS_REQUIRED = ["transaction_id", "line_no", "store_id", "sku", "qty", "unit_price", "discount", "sold_at", "tender_type"]
+POS_TYPED = ["line_no", "qty", "unit_price", "discount", "sold_at"]
+POS_TRANSACTION = "^[TR]-S[0-9]{4}-[0-9]{8}-[0-9]{5}$"
+POS_MINIMUM = {"line_no": 1, "unit_price": 0}
+POS_ALLOWED = {
+    "promo_code": ["PROMO10", "WEEKEND15", "LOYAL20", "FLASH25"],
+    "tender_type": ["CASH", "CARD", "MOBILE", "WALLET"],
+}
+
+
+def pos_feed_contract(typed: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
+    """Rows of the typed till feed that break each clause of its contract, 0 where it holds.
+
+    A missing value breaks only 'required', one that does not convert only 'type'."""
+    failing = {("required", c): F.col(c).isNull() & ~F.col(f"_fail_{c}") for c in POS_REQUIRED}
+    failing |= {("type", c): F.col(f"_fail_{c}") for c in POS_TYPED}
+    failing |= {("pattern", "transaction_id"): ~F.col("transaction_id").rlike(POS_TRANSACTION)}
+    failing |= {("min", c): F.col(c) < least for c, least in POS_MINIMUM.items()}
+    failing |= {("allowed", c): ~F.col(c).isin(values) for c, values in POS_ALLOWED.items()}
+    counts = typed.agg(*[F.count_if(broken).alias(f"{rule} {c}") for (rule, c), broken in failing.items()])
+    rows = [F.struct(F.lit(r).alias("rule"), F.lit(c).alias("column_name"), F.col(f"{r} {c}").alias("failing_rows")) for r, c in failing]
+    by_row = counts.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
+    def clause(rule: str, column: str, n: DataFrame) -> DataFrame:
+        total = n.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("failing_rows"))
+        return total.select(F.lit(rule).alias("rule"), F.lit(column).alias("column_name"), "failing_rows")
+
+    for column, known in (("store_id", stores), ("sku", products)):
+        used = typed.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+        by_row = by_row.unionByName(clause("references", column, used.join(known, column, "left_anti")))
+    keys = typed.where("transaction_id is not null and line_no is not null").groupBy("transaction_id", "line_no")
+    return by_row.unionByName(clause("unique", "transaction_id,line_no", keys.agg((F.count(F.lit(1)) - 1).alias("n"))))
+
+
 def negative_net_metric(fact: DataFrame) -> DataFrame:
     return fact.agg(F.count_if(~F.col("is_return") & (F.col("net_amount") < 0)).alias("metric_value"))
 

@@ -149,6 +149,7 @@ def file_outcomes(typed: DataFrame, mode: str = "skip_file") -> DataFrame:
         "_file_name",
         status.alias("status"),
         "rows_parsed",
+        F.col("_bad").alias("rows_failed"),
         loaded.cast("bigint").alias("rows_loaded"),
         F.col("_first._col").alias("first_error"),
         "last_load_time",

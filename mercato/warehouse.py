@@ -153,7 +153,9 @@ class Warehouse:
 
     @_memo
     def dim_date(self):
-        return dimensions.dim_date(self.spark)
+        store_days = self.stg_pos_lines.select(F.col("sale_date").alias("date_day"))
+        online_days = self.stg_order_lines.select(F.to_date("ordered_at").alias("date_day"))
+        return dimensions.dim_date(self.spark, store_days.unionByName(online_days))
 
     # ---- facts --------------------------------------------------------
     @_memo
