@@ -7,11 +7,17 @@ target model's loss less the background model's: the lower, the closer to the ta
 Counts cover every document. The vocabulary and the bigrams that the models keep
 are those above a fixed share of all tokens, so the model that is sent to the
 executors has a size bound that does not depend on the corpus.
+
+Most bigrams are too rare to be kept. They are told apart before any shuffle: a first
+pass counts bigrams in a fixed number of hash buckets, and a bigram can only be common
+if its bucket is. Buckets hold a quarter of the default threshold on average, whatever
+the size of the corpus.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -27,6 +33,8 @@ from mercato.llm.storage import stored
 TOKEN = re.compile(r"\w+|[^\w\s]+")
 UNKNOWN, START = 0, 1  # ids of words outside the vocabulary and of the start of a text
 FLUSH = 1_000_000
+BUCKET_BITS = 22
+BLOCK = 1 << 12  # buckets whose counts travel together
 
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -40,6 +48,47 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pydict({"word": pa.array(list(counts), pa.string()), "n": pa.array(list(counts.values()), pa.int64())})
 
 
+def bigram_codes(ids: np.ndarray, n_words: int) -> np.ndarray:
+    """One number for each token and the one before it."""
+    return np.concatenate([[START], ids[:-1]]) * n_words + ids
+
+
+def buckets(codes: np.ndarray) -> np.ndarray:
+    return (codes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+
+
+def common_buckets(encoded: DataFrame, n_words: int, least: float) -> np.ndarray:
+    """Whether each bucket holds at least ``least`` bigrams of the whole corpus."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, held, size = np.zeros(1 << BUCKET_BITS, np.int64), [], 0
+        for batch in batches:
+            for packed in batch.column(0).to_pylist():
+                held.append(bigram_codes(np.frombuffer(packed, "<u4").astype(np.int64), n_words))
+                size += len(held[-1])
+                if size > FLUSH:
+                    counts += np.bincount(buckets(np.concatenate(held)), minlength=len(counts))
+                    held, size = [], 0
+        if held:
+            counts += np.bincount(buckets(np.concatenate(held)), minlength=len(counts))
+        packed = [zlib.compress(block.tobytes(), 1) for block in counts.reshape(-1, BLOCK)]
+        yield pa.RecordBatch.from_pydict({"block": range(len(packed)), "counts": packed})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, counts in zip(*(c.to_pylist() for c in batch.columns)):
+                sums[block] = sums.get(block, 0) + np.frombuffer(zlib.decompress(counts), np.int64)
+        common = pa.array([np.packbits(n >= least).tobytes() for n in sums.values()], pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), common], ["block", "common"])
+
+    counted = encoded.select("ids").mapInArrow(count, "block long, counts binary").repartition("block")
+    found = np.zeros((1 << BUCKET_BITS) // BLOCK * (BLOCK // 8), np.uint8).reshape(-1, BLOCK // 8)
+    for row in counted.mapInArrow(add, "block long, common binary").collect():  # half a MB in all
+        found[row["block"]] = np.frombuffer(row["common"], np.uint8)
+    return np.unpackbits(found.ravel()).astype(bool)
+
+
 @dataclass(frozen=True)
 class BigramModels:
     """Losses of the target and the background model for kept bigrams, and their back-off."""
@@ -111,6 +160,9 @@ def score_documents(
     encoded = docs.select(F.col(id_col).alias("id"), word_ids(text_col).alias("ids")).join(chosen, "id", "left")
     encoded = stored(encoded.select("id", "ids", F.coalesce("in_target", F.lit(False)).alias("in_target")), "word-ids")
 
+    least = max(2, least_share * total)
+    common = docs.sparkSession.sparkContext.broadcast(common_buckets(encoded, n_words, least))
+
     def count_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
@@ -122,9 +174,11 @@ def score_documents(
 
         for batch in batches:
             for ids, in_target in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = np.concatenate([[START], np.frombuffer(ids, "<u4").astype(np.int64)])
-                held.append((np.concatenate([ids[:-1] * n_words + ids[1:], ids + n_words * n_words]), in_target))
-                size += 2 * len(ids)
+                ids = np.frombuffer(ids, "<u4").astype(np.int64)
+                pairs = bigram_codes(ids, n_words)
+                pairs = pairs[common.value[buckets(pairs)]]
+                held.append((np.concatenate([pairs, [START + n_words * n_words], ids + n_words * n_words]), in_target))
+                size += len(pairs) + len(ids) + 1
                 if size > 2 * FLUSH:
                     yield summed()
                     held, size = [], 0
@@ -133,7 +187,7 @@ def score_documents(
 
     counts = encoded.select("ids", "in_target").mapInArrow(count_codes, "code long, background long, target long")
     counts = counts.groupBy("code").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
-    often = (F.col("background") >= max(2, least_share * total)) | (F.col("code") >= n_words * n_words)
+    often = (F.col("background") >= least) | (F.col("code") >= n_words * n_words)
     model = docs.sparkSession.sparkContext.broadcast(fit_bigrams(counts.where(often).toPandas(), n_words, weight))
 
     @F.pandas_udf("n_tokens long, target_loss double, background_loss double")
