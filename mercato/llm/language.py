@@ -16,6 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BUCKET_BITS = 16
 UNDETERMINED = "und"
@@ -127,14 +128,19 @@ def count_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def fit_languages(
     docs: DataFrame, text_col: str = "text", language_col: str = "lang", sample_documents: int = 20_000
 ) -> LanguageModel:
-    """Learn every language that labels a document with text.
+    """Learn every language that labels a document with letters.
 
-    Fits on about ``sample_documents`` whole documents at most, chosen by a hash of
-    their text. Rows without a text or a label are left out.
+    Fits on all documents of a language with up to ``sample_documents`` of them, and on
+    about that many of any other, chosen by a hash of the row. Every language has at
+    least one. Rows without a letter or a label are left out.
     """
-    labelled = docs.select(F.col(language_col).alias("language"), F.col(text_col).alias("text")).where("language is not null")
-    share = min(1.0, sample_documents / max(1, labelled.select("language").count()))
-    chosen = labelled.where("text is not null").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    simple = [f.name for f in docs.schema if isinstance(f.dataType, (T.StringType, T.NumericType))]
+    labelled = docs.select(F.col(language_col).alias("language"), F.col(text_col).alias("text"), F.xxhash64(*simple).alias("draw"))
+    labelled = labelled.where(F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    sizes = labelled.groupBy("language").agg(F.count("*").alias("n"), F.min("draw").alias("first"))
+    drawn = F.pmod("draw", F.lit(10**9)) / 1e9 < sample_documents / F.col("n")
+    chosen = labelled.join(F.broadcast(sizes), "language").where((F.col("n") <= sample_documents) | drawn | (F.col("draw") == F.col("first")))
+    chosen = chosen.select("language", "text")
     counts = (
         chosen.mapInArrow(count_letters, "language string, bucket long, n long")
         .groupBy("language", "bucket").agg(F.sum("n").alias("n")).toPandas()

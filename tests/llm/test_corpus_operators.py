@@ -102,6 +102,14 @@ def test_mixed_text_gets_a_span_for_each_language(spark):
     assert found["language"].tolist()[1:] == ["und"] * 3
 
 
+def test_rare_languages_are_learned_beside_a_large_one(spark):
+    rows = [(i, f"the river and stone {i}", "en") for i in range(3000)] + [(3000, "der Fluss", "de"), (3001, "тихая река", "ru")]
+    model = language.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), sample_documents=20)
+    assert model.languages == ("de", "en", "ru")
+    copies = spark.createDataFrame([(i, "one text", "en") for i in range(3000)], "doc_id long, text string, lang string")
+    assert language.fit_languages(copies, sample_documents=20).languages == ("en",)
+
+
 def test_lines_stay_in_the_smallest_document(spark, docs):
     texts, owner = dict(sorted(texts_of(docs).items())), {}
     key = lambda line: line.strip(" \t\n\v\f\r").translate(LOW)
