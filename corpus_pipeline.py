@@ -17,9 +17,14 @@ from mercato.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents whose language can be told; those without any letter go."""
+    """Keep documents whose language can be told; those without any letter go.
+
+    If no document has a label to learn languages from, all with a letter stay.
+    """
     limit_batches(spark)
     model = language.fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(language.language("text", model)["language"] != language.UNDETERMINED)
 
 

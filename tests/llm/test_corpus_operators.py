@@ -11,6 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from mercato.llm import byte_bpe, decontaminate, domain_score, language, licenses, line_dedup, packed_ids, sharding, simhash, spot_signatures
 from mercato.llm.components import connected_components
 from mercato.llm.storage import work_path
@@ -110,6 +111,11 @@ def test_rare_languages_are_learned_beside_a_large_one(spark):
     assert language.fit_languages(copies, sample_documents=20).languages == ("en",)
 
 
+def test_unlabelled_documents_with_letters_stay(spark, docs):
+    kept = corpus_pipeline.known_language(spark, docs.withColumn("lang", F.lit(None).cast("string")), "")
+    assert {r["doc_id"] for r in kept.collect()} == {i for i, t in texts_of(docs).items() if any(map(str.isalpha, t or ""))}
+
+
 def test_lines_stay_in_the_smallest_document(spark, docs):
     texts, owner = dict(sorted(texts_of(docs).items())), {}
     key = lambda line: line.strip(" \t\n\v\f\r").translate(LOW)
