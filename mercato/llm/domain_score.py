@@ -4,127 +4,83 @@ Two bigram models, one of the target documents and one of the whole corpus, shar
 their vocabulary and smoothing. A document's score is the mean over its tokens of the
 target model's loss less the background model's: the lower, the closer to the target.
 
-Counts cover every document. The vocabulary and the bigrams that the models keep
-are those above a fixed share of all tokens, so the model that is sent to the
-executors has a size bound that does not depend on the corpus.
-
-Most bigrams are too rare to be kept. They are told apart before any shuffle: a first
-pass counts bigrams in a fixed number of hash buckets, and a bigram can only be common
-if its bucket is. Buckets hold a quarter of the default threshold on average, whatever
-the size of the corpus.
+Both models keep every word and every bigram, however rare, so they grow with the corpus
+and no machine holds them whole. Texts are gathered in chunks of about a million tokens.
+A chunk sends its own counts, in one piece for each range of keys, to where that range
+is added up over all chunks, and gets the sums of its own keys back. A key is thus
+sent once for each chunk that holds it, so very common bigrams crowd no task.
+
+Keys are 63-bit hashes of words and bigrams; a few among billions may share one.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
-import zlib
-from collections import Counter
+from array import array
+from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from mercato.llm.storage import stored
 
 TOKEN = re.compile(r"\w+|[^\w\s]+")
-UNKNOWN, START = 0, 1  # ids of words outside the vocabulary and of the start of a text
-FLUSH = 1_000_000
-BUCKET_BITS = 22
-BLOCK = 1 << 12  # buckets whose counts travel together
+START = np.uint64(0x2545F4914F6CDD1D)  # stands for the word before a text's first
+LEAST_RANGES = 64
+RANGE_TOKENS = 2_000_000
 
 
-def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: Counter[str] = Counter()
-    for batch in batches:
-        for text in batch.column(0).to_pylist():
-            counts.update(TOKEN.findall(text or ""))
-            if len(counts) > FLUSH:
-                yield pa.RecordBatch.from_pydict({"word": list(counts), "n": list(counts.values())})
-                counts.clear()
-    yield pa.RecordBatch.from_pydict({"word": pa.array(list(counts), pa.string()), "n": pa.array(list(counts.values()), pa.int64())})
+def packed(numbers: np.ndarray) -> bytes:
+    """All first bytes, then all second bytes and so on: small numbers compress well so."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
 
 
-def bigram_codes(ids: np.ndarray, n_words: int) -> np.ndarray:
-    """One number for each token and the one before it."""
-    return np.concatenate([[START], ids[:-1]]) * n_words + ids
+def unpacked(data: bytes, kind: str) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
-def buckets(codes: np.ndarray) -> np.ndarray:
-    return (codes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+def word_hashes(words: list[str]) -> np.ndarray:
+    return np.frombuffer(b"".join(hashlib.blake2b(w.encode(), digest_size=8).digest() for w in words), "<u8")
 
 
-def common_buckets(encoded: DataFrame, n_words: int, least: float) -> np.ndarray:
-    """Whether each bucket holds at least ``least`` bigrams of the whole corpus."""
+def references(words: np.ndarray, tokens: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ascending keys of a chunk, and where each token's word, the word before it (as
+    such) and their bigram stand among them. Only keys of words are odd."""
+    n = len(words)
+    before = np.concatenate([[n], tokens[:-1]])[: len(tokens)]
+    before[(np.cumsum(lengths) - lengths)[lengths > 0]] = n
+    pairs, pair = np.unique(before * (n + 1) + tokens, return_inverse=True)
+    hashes = np.append(words, START)
+    mixed = hashes * np.uint64(0x9E3779B97F4A7C15)
+    of_pairs = mixed[pairs // (n + 1)] + hashes[pairs % (n + 1)] * np.uint64(0xC2B2AE3D27D4EB4F)
+    keys = np.concatenate([words | np.uint64(1), (np.concatenate([mixed, of_pairs]) >> np.uint64(1)) << np.uint64(1)])
+    order = np.argsort(keys)
+    rank = np.empty_like(order)
+    rank[order] = np.arange(len(order))
+    return keys[order], rank[np.stack([tokens, n + before, 2 * n + 1 + pair])]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, held, size = np.zeros(1 << BUCKET_BITS, np.int64), [], 0
-        for batch in batches:
-            for packed in batch.column(0).to_pylist():
-                held.append(bigram_codes(np.frombuffer(packed, "<u4").astype(np.int64), n_words))
-                size += len(held[-1])
-                if size > FLUSH:
-                    counts += np.bincount(buckets(np.concatenate(held)), minlength=len(counts))
-                    held, size = [], 0
-        if held:
-            counts += np.bincount(buckets(np.concatenate(held)), minlength=len(counts))
-        packed = [zlib.compress(block.tobytes(), 1) for block in counts.reshape(-1, BLOCK)]
-        yield pa.RecordBatch.from_pydict({"block": range(len(packed)), "counts": packed})
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for block, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                sums[block] = sums.get(block, 0) + np.frombuffer(zlib.decompress(counts), np.int64)
-        common = pa.array([np.packbits(n >= least).tobytes() for n in sums.values()], pa.binary())
-        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), common], ["block", "common"])
-
-    counted = encoded.select("ids").mapInArrow(count, "block long, counts binary").repartition("block")
-    found = np.zeros((1 << BUCKET_BITS) // BLOCK * (BLOCK // 8), np.uint8).reshape(-1, BLOCK // 8)
-    for row in counted.mapInArrow(add, "block long, common binary").collect():  # half a MB in all
-        found[row["block"]] = np.frombuffer(row["common"], np.uint8)
-    return np.unpackbits(found.ravel()).astype(bool)
-
-
-@dataclass(frozen=True)
-class BigramModels:
-    """Losses of the target and the background model for kept bigrams, and their back-off."""
-
-    codes: np.ndarray  # of kept bigrams, ascending
-    kept: np.ndarray  # their probability given the word before; one column for each model
-    word: np.ndarray  # probability of each word by itself
-    backoff: np.ndarray  # weight of that after each word
-
-    def losses(self, ids: np.ndarray) -> np.ndarray:
-        """Loss of each token under both models."""
-        before = np.concatenate([[START], ids[:-1]])
-        codes = before * len(self.word) + ids
-        at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
-        probability = self.backoff[before] * self.word[ids]
-        found = self.codes[at] == codes
-        probability[found] += self.kept[at[found]]
-        return -np.log(probability)
-
-
-def fit_bigrams(counts: pd.DataFrame, n_words: int, weight: float) -> BigramModels:
-    """``counts``: code, target and background. Codes from n_words² on count single words."""
-    single = counts["code"].to_numpy() >= n_words * n_words
-    numbers = counts[["target", "background"]].to_numpy(float)
-    words = np.zeros((n_words, 2))
-    words[counts["code"].to_numpy()[single] - n_words * n_words] = numbers[single]
-    bigrams = counts[~single].sort_values("code")
-    codes = np.append(bigrams["code"].to_numpy(), np.iinfo(np.int64).max)
-    before = codes[:-1] // n_words
-    numbers = np.vstack([bigrams[["target", "background"]].to_numpy(float), [0, 0]])
-    share = weight * numbers[:-1] / np.maximum(words[before], 1)
-    backoff = np.ones((n_words, 2))
-    np.subtract.at(backoff, before, share)
-    scored = np.delete(words, START, axis=0)
-    alone = (words + 1) / (scored.sum(0) + len(scored))
-    return BigramModels(codes, np.vstack([share, [0, 0]]).astype(np.float32), alone, backoff)
+
+def add_counts(pieces: pa.Table) -> pa.Table:
+    """Sums of one range of keys over all chunks, for each chunk in the order of its own keys."""
+    own = [np.frombuffer(k, "<u8") for k in pieces["keys"].to_pylist()]
+    keys, at = np.unique(np.concatenate(own), return_inverse=True)
+    ends = np.cumsum([len(k) for k in own])[:-1]
+    sums = {}
+    for model in ("target", "background"):
+        counts = np.concatenate([unpacked(c, "<u4") for c in pieces[model].to_pylist()])
+        total = np.bincount(at, counts, len(keys)).astype("<i8")
+        sums[model] = pa.array([packed(s) for s in np.split(total[at], ends)], pa.binary())
+    n_words = np.zeros(len(own), np.int64)
+    n_words[0] = (keys & np.uint64(1)).sum()
+    return pa.table({"chunk": pieces["chunk"], "range": pieces["range"], **sums, "n_words": n_words})
 
 
 def score_documents(
@@ -132,72 +88,99 @@ def score_documents(
     target: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
-    least_share: float = 1e-6,
     weight: float = 0.7,
+    chunk_tokens: int = 1_000_000,
 ) -> DataFrame:
     """Cross-entropy difference of every document.
 
-    ``target`` holds the ids of the target domain's documents. Words and bigrams with
-    less than ``least_share`` of all tokens are scored as unknown words and by their
-    second word alone. Returns ``id_col``, n_tokens, target_loss, background_loss and
-    difference (null for a null or empty text), one row for each row of ``docs``.
-    An empty target makes its model uniform.
+    ``target`` holds the ids of the target domain's documents. A token's probability is
+    ``weight`` times its share after the word before it, and for the rest its share of
+    all tokens, with one added to every word's count; after a word that a model has not
+    seen, the latter alone. Returns ``id_col``, in_target, n_tokens, target_loss,
+    background_loss and difference (null for a null or empty text), one row for each row
+    of ``docs``. An empty target makes its model uniform.
     """
-    texts = docs.select(F.col(text_col).alias("text"))
-    words = stored(texts.mapInArrow(count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    total = words.agg(F.sum("n")).first()[0] or 0
-    kept_words = sorted(r["word"] for r in words.where(F.col("n") >= max(2, least_share * total)).select("word").toLocalIterator())
-    vocabulary = docs.sparkSession.sparkContext.broadcast({w: i for i, w in enumerate(kept_words, 2)})
-    n_words = len(kept_words) + 2
-
-    @F.pandas_udf("binary")
-    def word_ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known = vocabulary.value.get
+    id_type = docs.schema[id_col].dataType
+    chunk_schema = T.StructType.fromDDL(
+        "chunk long, n_tokens long, n_target long, in_target array<boolean>, lengths array<long>, words binary, tokens binary"
+    ).add("ids", T.ArrayType(id_type))
+    chunk_arrow = to_arrow_schema(chunk_schema)
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        known: defaultdict[str, int] = defaultdict()
+        known.default_factory = known.__len__
+        ids, in_target, lengths, tokens = [], [], [], array("I")
+
+        def chunk() -> pa.RecordBatch:
+            row = {"chunk": number, "ids": ids, "in_target": in_target, "lengths": lengths, "n_tokens": len(tokens)}
+            row |= {"n_target": sum(n for n, t in zip(lengths, in_target) if t), "words": word_hashes(list(known)).tobytes()}
+            return pa.RecordBatch.from_pylist([row | {"tokens": packed(np.array(tokens, "<u4"))}], schema=chunk_arrow)
+
         for batch in batches:
-            yield pd.Series([np.array([known(w, UNKNOWN) for w in TOKEN.findall(t or "")], "<u4").tobytes() for t in batch], dtype=object)
+            for id_, text, chosen in zip(*(c.to_pylist() for c in batch.columns)):
+                before = len(tokens)
+                tokens.extend(map(known.__getitem__, TOKEN.findall(text or "")))
+                ids.append(id_)
+                in_target.append(chosen)
+                lengths.append(len(tokens) - before)
+                if len(tokens) >= chunk_tokens:
+                    yield chunk()
+                    number += 1
+                    known.clear()
+                    ids, in_target, lengths, tokens = [], [], [], array("I")
+        if ids:
+            yield chunk()
 
     chosen = target.select(F.col(id_col).alias("id")).where("id is not null").distinct().withColumn("in_target", F.lit(True))
-    encoded = docs.select(F.col(id_col).alias("id"), word_ids(text_col).alias("ids")).join(chosen, "id", "left")
-    encoded = stored(encoded.select("id", "ids", F.coalesce("in_target", F.lit(False)).alias("in_target")), "word-ids")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(chosen, "id", "left")
+    texts = texts.select("id", "text", F.coalesce("in_target", F.lit(False)).alias("in_target"))
+    chunks = stored(texts.mapInArrow(gather, chunk_schema), "token-chunks")
+    sums = chunks.agg(F.sum("n_target"), F.sum("n_tokens")).first()
+    totals = np.array([n or 0 for n in sums], float)
+    n_ranges = max(LEAST_RANGES, int(totals[1]) // RANGE_TOKENS)
 
-    least = max(2, least_share * total)
-    common = docs.sparkSession.sparkContext.broadcast(common_buckets(encoded, n_words, least))
-
-    def count_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-
-        def summed() -> pa.RecordBatch:
-            codes, at = np.unique(np.concatenate([c for c, _ in held]), return_inverse=True)
-            target = np.concatenate([np.full(len(c), t) for c, t in held])
-            n = {"background": np.bincount(at, minlength=len(codes)), "target": np.bincount(at[target], minlength=len(codes))}
-            return pa.RecordBatch.from_pydict({"code": codes, **n})
-
-        for batch in batches:
-            for ids, in_target in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = np.frombuffer(ids, "<u4").astype(np.int64)
-                pairs = bigram_codes(ids, n_words)
-                pairs = pairs[common.value[buckets(pairs)]]
-                held.append((np.concatenate([pairs, [START + n_words * n_words], ids + n_words * n_words]), in_target))
-                size += len(pairs) + len(ids) + 1
-                if size > 2 * FLUSH:
-                    yield summed()
-                    held, size = [], 0
-        if held:
-            yield summed()
-
-    counts = encoded.select("ids", "in_target").mapInArrow(count_codes, "code long, background long, target long")
-    counts = counts.groupBy("code").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
-    often = (F.col("background") >= least) | (F.col("code") >= n_words * n_words)
-    model = docs.sparkSession.sparkContext.broadcast(fit_bigrams(counts.where(often).toPandas(), n_words, weight))
-
-    @F.pandas_udf("n_tokens long, target_loss double, background_loss double")
-    def losses(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for packed in batch:
-                ids = np.frombuffer(packed, "<u4").astype(np.int64)
-                found.append((len(ids), *(model.value.losses(ids).mean(0) if len(ids) else (None, None))))
-            yield pd.DataFrame(found, columns=["n_tokens", "target_loss", "background_loss"])
-
-    scored = encoded.select(F.col("id").alias(id_col), "in_target", losses("ids").alias("loss")).select(id_col, "in_target", "loss.*")
+            for i in range(batch.num_rows):
+                number, in_target, lengths, words, tokens = (batch.column(c)[i].as_py() for c in range(5))
+                keys, at = references(np.frombuffer(words, "<u8"), unpacked(tokens, "<u4").astype(np.int64), np.array(lengths))
+                of_target = at[:, np.repeat(np.array(in_target, bool), lengths)]
+                counts = [np.bincount(a.ravel(), minlength=len(keys)).astype("<u4") for a in (of_target, at)]
+                range_of = (keys >> np.uint64(32)) * np.uint64(n_ranges) >> np.uint64(32)
+                ranges, first = np.unique(range_of, return_index=True)
+                pieces = [pa.array([pack(p) for p in np.split(a, first[1:])], pa.binary()) for a, pack in zip((keys, *counts), (np.ndarray.tobytes, packed, packed))]
+                yield pa.RecordBatch.from_arrays([pa.array([number] * len(ranges), pa.int64()), pa.array(ranges.astype(np.int64)), *pieces], ["chunk", "range", "keys", "target", "background"])
+
+    pieces = chunks.select("chunk", "in_target", "lengths", "words", "tokens").mapInArrow(
+        count, "chunk long, range long, keys binary, target binary, background binary"
+    )
+    counted = pieces.groupBy("range").applyInArrow(add_counts, "chunk long, range long, target binary, background binary, n_words long")
+    counted = stored(counted, "bigram-counts")
+    n_words = counted.agg(F.sum("n_words")).first()[0] or 0
+
+    scored_schema = T.StructType([T.StructField(id_col, id_type)])
+    for field in T.StructType.fromDDL("in_target boolean, n_tokens long, target_loss double, background_loss double"):
+        scored_schema.add(field)
+    scored_arrow = to_arrow_schema(scored_schema)
+
+    def score(chunk: pa.Table, counts: pa.Table) -> pa.Table:
+        row, counts = {c: chunk[c][0] for c in chunk.column_names}, counts.sort_by("range")
+        lengths = row["lengths"].values.to_numpy()
+        _, at = references(np.frombuffer(row["words"].as_py(), "<u8"), unpacked(row["tokens"].as_py(), "<u4").astype(np.int64), lengths)
+        filled = lengths > 0
+        losses = []
+        for model, total in zip(("target", "background"), totals):
+            n = np.concatenate([unpacked(c, "<i8") for c in counts[model].to_pylist()])
+            word, before, pair = n[at]
+            alone = (word + 1) / (total + n_words)
+            loss = -np.log(np.where(before > 0, weight * pair / np.maximum(before, 1) + (1 - weight) * alone, alone))
+            mean = np.zeros(len(lengths))
+            if filled.any():
+                mean[filled] = np.add.reduceat(loss, (np.cumsum(lengths) - lengths)[filled]) / lengths[filled]
+            losses.append(pa.array(mean, mask=~filled))
+        return pa.Table.from_arrays([row["ids"].values, row["in_target"].values, row["lengths"].values, *losses], schema=scored_arrow)
+
+    own = chunks.select("chunk", "ids", "in_target", "lengths", "words", "tokens").groupBy("chunk")
+    scored = own.cogroup(counted.drop("n_words").groupBy("chunk")).applyInArrow(score, scored_schema)
     return scored.withColumn("difference", F.col("target_loss") - F.col("background_loss"))

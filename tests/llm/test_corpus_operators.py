@@ -4,7 +4,7 @@ import os
 import random
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -210,6 +210,29 @@ def test_target_documents_score_lower(spark, docs):
     assert found[41]["difference"] < 0 < found[40]["difference"] and found[99]["difference"] is None
 
 
+@pytest.mark.parametrize("chunk_tokens", [50, 1_000_000])
+def test_domain_scores_count_every_bigram(spark, docs, chunk_tokens):
+    tokens = {i: re.findall(r"\w+|[^\w\s]+", t or "") for i, t in texts_of(docs).items()}
+    chosen, losses = set(sorted(tokens)[3:12]), {i: [] for i in tokens}
+    n_words = len({w for own in tokens.values() for w in own})
+    for members in (chosen, set(tokens)):
+        pairs = Counter(p for i in members for p in zip([None, *tokens[i]], tokens[i]))
+        words, before = Counter(), Counter()
+        for (a, b), n in pairs.items():
+            words[b] += n
+            before[a] += n
+        for i, own in tokens.items():
+            alone = [(words[w] + 1) / (words.total() + n_words) for w in own]
+            p = [0.7 * pairs[a, b] / before[a] + 0.3 * s if before[a] else s for a, b, s in zip([None, *own], own, alone)]
+            losses[i].append(-np.log(p).mean() if own else None)
+    target = docs.where(F.col("doc_id").isin(list(chosen)))
+    found = by_id(domain_score.score_documents(docs, target, chunk_tokens=chunk_tokens))
+    assert len(found) == len(tokens)
+    for i, own in tokens.items():
+        assert (found[i]["n_tokens"], found[i]["in_target"]) == (len(own), i in chosen)
+        assert [found[i]["target_loss"], found[i]["background_loss"]] == (pytest.approx(losses[i]) if own else [None, None])
+
+
 def test_licence_notices_are_named(spark, docs):
     notices = ["Some words here. Released under the MIT License. The river is quiet.", "licensed under CC BY-NC 4.0.", "All rights reserved.", "The stone is old.", None]
     classifier = licenses.fit_classifier(docs)
