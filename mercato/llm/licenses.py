@@ -1,9 +1,11 @@
 """Finds licence notices in documents and names the licence family.
 
 A logistic regression over words and word pairs gives every paragraph a licence
-family, ``unknown`` for other licence text, or ``none``. A family is accepted only
-above a probability calibrated on held-out paragraphs, and if the paragraph also holds
-most word pairs of one of the family's templates; otherwise it becomes ``unknown``.
+family, ``unknown`` for other licence text, or ``none``. Licence text belongs to
+the families whose own names or phrases it holds, however the rest is worded. Without any,
+the given family is accepted only above a probability calibrated on held-out paragraphs,
+and if the paragraph also holds most word pairs of one of the family's templates; otherwise
+it becomes ``unknown``.
 Scoring runs in Spark's own expressions and its machine-learning library.
 """
 
@@ -88,11 +90,30 @@ TEMPLATES = {
     ],
 }
 
+# What only notices of one family say, as patterns over lower-case words with single spaces.
+NAMES = {
+    "mit": r"\b(mit|expat) licen[sc]e|\bidentifier (.{0,40} )?mit\b|\bunder (the )?(terms of )?(the )?mit\b"
+    r"|hereby granted free of charge to any person obtaining a copy|this permission notice shall be included",
+    "apache": r"\bapache (software )?licen[sc]e|\bapache (v|version )?[12]\b",
+    "gpl": r"\bgnu general public|(?<!lesser |library |affero )\bgeneral public licen[sc]e|\bgpl(v?\d)?\b",
+    "lgpl": r"\b(lesser|library) general public|\blgpl(v?\d)?\b",
+    "agpl": r"\baffero general public|\bagpl(v?\d)?\b",
+    "bsd": r"\bbsd (licen[sc]e|style|\d|two|three)|\b(\d clause|new|simplified|modified) bsd\b"
+    r"|redistribution and use in source and binary forms|endorse or promote products derived from this software",
+    "mpl": r"\bmozilla public licen[sc]e|\bmpl (v|version )?\d",
+    "cc-by": r"\bcc by\b(?! (sa|nc|nd)\b)|\bcreative commons attribution\b(?! (share|non|no))",
+    "cc-by-sa": r"\bcc by sa\b|\bcommons attribution share ?alike",
+    "cc-by-nc": r"\bcc by nc\b|\bcommons attribution non ?commercial",
+    "public-domain": r"\bcc0\b|\bunlicense\b|\b(in|into|to) the public domain|\bwaived all copyright",
+}
+# Words that make a paragraph with such a name a notice, whatever else it speaks of.
+GRANT = r"\b((licen[sc]ed|released|distributed|available) under|released into|dedicated to|spdx license identifier)\b"
+
 
 def paragraphs(text: Column) -> Column:
-    """Array of a text's paragraphs: cut at blank lines, ends of sentences and lines
-    that start with a capital, so that wrapped lines stay together."""
-    return F.split(text, r"(?<=[.!?])\s+|\n\s*\n|\n(?=\p{Lu})")
+    """Array of a text's paragraphs: cut at blank lines, ends of sentences, and before a
+    capital after a line whose last sign is none that a wrapped sentence has there."""
+    return F.split(text, r"(?<=[.!?])\s+|\n\s*\n|(?<=[^\p{L}\p{N}\s,;:()\[\]/&'\"-])\n(?=\p{Lu})")
 
 
 def word_list(text: Column) -> Column:
@@ -126,11 +147,11 @@ class LicenseClassifier:
         self.model, self.labels, self.threshold = model, labels, threshold
 
     def scored(self, rows: DataFrame) -> DataFrame:
-        """Adds label and probability to rows with a column ``words``."""
+        """Adds label, its probability and those of all labels to rows with a column ``words``."""
         found = self.model.transform(rows).withColumn("_p", vector_to_array("probability"))
         probability = F.array_max("_p")
         label = F.element_at(F.lit(self.labels), F.array_position("_p", probability).cast("int"))
-        return found.withColumn("label", label).withColumn("p", probability).select(*rows.columns, "label", "p")
+        return found.withColumn("label", label).withColumn("p", probability).select(*rows.columns, "label", "p", F.col("_p").alias("chances"))
 
 
 def fit_classifier(docs: DataFrame, text_col: str = "text", sample_paragraphs: int = 3_000, seed: int = 7) -> LicenseClassifier:
@@ -172,14 +193,21 @@ def find_licenses(
     spark = docs.sparkSession
     parts = docs.select(F.col(id_col).alias("id"), F.explode(paragraphs(F.col(text_col))).alias("notice"))
     parts = parts.withColumn("words", word_list(F.col("notice")))
-    found = classifier.scored(parts).where(F.col("label") != NONE)
+    said = F.array_join("words", " ")
+    found = classifier.scored(parts).where((F.col("label") != NONE) | said.rlike(GRANT))
+    found = found.withColumn("named", F.array_compact(F.array(*[F.when(said.rlike(own), F.lit(family)) for family, own in NAMES.items()])))
+    found = found.where((F.col("label") != NONE) | (F.size("named") > 0))
 
     templates = spark.createDataFrame([(f, t) for f, ts in TEMPLATES.items() if f != UNKNOWN for t in ts], "label string, template string")
     templates = templates.groupBy("label").agg(F.collect_list(word_pairs(word_list(F.col("template")))).alias("templates"))
     pairs = word_pairs(F.col("words"))
     overlap = F.array_max(F.transform("templates", lambda t: F.size(F.array_intersect(t, pairs)) / F.size(t)))
     confirmed = (F.col("p") >= classifier.threshold) & (overlap >= least_overlap)
-    found = found.join(F.broadcast(templates), "label", "left").withColumn("label", F.when(confirmed, F.col("label")).otherwise(UNKNOWN))
+    found = found.join(F.broadcast(templates), "label", "left")
+    chance = lambda family: F.element_at("chances", F.array_position(F.lit(classifier.labels), family).cast("int"))
+    by_name = F.transform("named", lambda family: F.struct(family.alias("label"), chance(family).alias("p")))
+    by_template = F.array(F.struct(F.when(confirmed, F.col("label")).otherwise(UNKNOWN).alias("label"), F.col("p").alias("p")))
+    found = found.select("id", "notice", F.inline(F.when(F.size("named") > 0, by_name).otherwise(by_template)))
 
     best = F.max_by(F.struct("label", "p"), F.struct(F.col("label") != UNKNOWN, "p", "label"))
     by_doc = found.groupBy(F.col("id").alias("found_in")).agg(

@@ -241,3 +241,20 @@ def test_licence_notices_are_named(spark, docs):
     assert [found[i]["license"] for i in range(5)] == ["mit", "cc-by-nc", "unknown", "none", "none"]
 
 
+def test_reworded_and_wrapped_notices_are_named(spark, docs):
+    notices = {  # made up for the test, but for the last, a common file header
+        "Distributed under the MIT License.": ["mit"],
+        "This software is available under the MIT License.": ["mit"],
+        "Licensed under the BSD 2-Clause License.": ["bsd"],
+        "Licensed under the GNU General Public License v3.0.": ["gpl"],
+        "SPDX-License-Identifier: MIT": ["mit"],
+        "SPDX-License-Identifier: Apache-2.0 OR MIT": ["apache", "mit"],
+        "The river is quiet\nReleased under CC BY-SA 4.0\nThe stone is old": ["cc-by-sa"],
+        "Licensed under the Harbour Source License, version 1": ["unknown"],
+        "She left with the map of the river": [],
+        "This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General Public\n"
+        "License as published by the Free Software Foundation; either\nversion 2.1 of the License, or (at your option) any later version.": ["lgpl"],
+    }
+    rows = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")
+    found = by_id(licenses.find_licenses(rows, licenses.fit_classifier(docs)))
+    assert {text: found[i]["licenses"] for i, text in enumerate(notices)} == notices
