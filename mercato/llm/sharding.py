@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 
 from mercato.llm.storage import stored
 
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+WORD = rf"[{UNSPACED}]|[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]+"
+
 
 def place(needs: np.ndarray, n_shards: int) -> np.ndarray:
     """Shard of each row of ``needs`` (share of the total in each dimension)."""
@@ -42,15 +45,15 @@ def shard_documents(
 ) -> DataFrame:
     """Assign every row to one of ``n_shards`` shards of near equal size.
 
-    Returns ``id_col``, size (UTF-8 bytes plus 1), words (runs between spaces
-    unless a column is given), text_crc32, shard and slot, the row's gapless
+    Returns ``id_col``, size (UTF-8 bytes plus 1), words (runs of letters and
+    digits, and each character of scripts without spaces, unless a column is given), text_crc32, shard and slot, the row's gapless
     position in its shard. A null text counts as an empty one; repeated rows and
     null ids are placed like any others; an empty table gives an empty result.
     """
     spark = docs.sparkSession
     text = F.coalesce(F.col(text_col), F.lit(""))
     if words is None:
-        words = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "), F.lit(""))) + 1
+        words = F.regexp_count(text, F.lit(WORD))
     rows = stored(
         docs.select(
             F.col(id_col).alias("id"),

@@ -53,6 +53,12 @@ def test_shards_are_gapless_and_even(spark, docs):
     assert sharding.shard_documents(docs.limit(0), 3).count() == 0
 
 
+def test_words_are_counted_without_spaces(spark):
+    texts = {"日本語テキスト": 7, "river\tstone\nmap  7": 4, "Été, été!": 2, "": 0}
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r["words"] for r in sharding.shard_documents(rows, 2).orderBy("doc_id").collect()] == list(texts.values())
+
+
 def test_a_group_larger_than_a_shard_is_spread(spark):
     copies = spark.range(900).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 600, "copy").otherwise(F.col("id").cast("string")).alias("text"))
     sizes = [r["count"] for r in sharding.shard_documents(copies, 3).groupBy("shard").count().collect()]
