@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions.keys import date_key, surrogate_key
 from mercato.operators.joins import as_of_join, attach_scalars, lookback_join, lookup_or_default
-from mercato.operators.ranking import global_position, ntile_from_position, percent_rank_from_rank, quantile_splits
+from mercato.operators.ranking import global_position, ntile_from_position, percent_rank_from_rank
 from mercato.sources.tables import materialize
 
 TOUCH_TYPES = ("ad_click", "email_open", "page_view")
@@ -170,7 +170,7 @@ def lapsed_high_value(fact: DataFrame, dim_customer: DataFrame, top_pct: float =
         .agg(F.sum("net_amount").cast("decimal(18,2)").alias("lifetime_net"), F.max("sale_date").alias("last_purchase_date"))
     )
     as_of = fact.agg(F.max("sale_date").alias("as_of_date"))
-    ranked = global_position(materialize(per), F.col("lifetime_net"), method="rank")
+    ranked = global_position(materialize(per), F.col("lifetime_net"), [F.col("customer_id")], method="rank")
     scored = ranked.withColumn("value_pct", percent_rank_from_rank(F.col("_pos"), F.col("_n"))).transform(lambda d: attach_scalars(d, as_of))
     lapsed = scored.where(
         (F.col("value_pct") >= top_pct) & (F.col("last_purchase_date") < F.date_sub(F.col("as_of_date"), days))
@@ -201,10 +201,9 @@ def rfm_segments(lines: DataFrame) -> DataFrame:
     per = materialize(per)
     tie = [F.col("loyalty_id").asc()]
     values = {"r": -F.col("recency_days"), "f": F.col("frequency"), "m": F.col("monetary")}
-    splits = quantile_splits(per, values)
     scored = per
     for name, value in values.items():
-        scored = global_position(scored, value, tie, splits=splits[name]).withColumn(
+        scored = global_position(scored, value, tie).withColumn(
             name, ntile_from_position(F.col("_pos"), F.col("_n"), 5)
         ).drop("_pos", "_n")
     m = scored

@@ -3,7 +3,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from mercato.operators.ranking import global_position, ntile_from_position, percent_rank_from_rank
+from mercato.operators.ranking import global_position, in_order, ntile_from_position, percent_rank_from_rank
 
 
 def test_global_position_matches_single_window(spark):
@@ -28,3 +28,12 @@ def test_ntile_small_counts(spark):
         brute = [r[0] for r in df.select(F.ntile(5).over(Window.orderBy("v"))).collect()]
         ours = [r[0] for r in global_position(df, F.col("v"), n_buckets=4).select(ntile_from_position(F.col("_pos"), F.col("_n"), 5).alias("t")).orderBy("t").collect()]
         assert sorted(brute) == ours
+
+
+def test_one_value_shared_by_most_rows_spreads_over_partitions(spark):
+    rows = spark.range(4000).select("id", F.when(F.col("id") % 10 < 8, 5).otherwise(F.col("id") % 7).alias("v"))
+    spread = in_order(rows, [F.col("v"), F.col("id")], 8).where("v = 5").groupBy("_part").count().collect()
+    assert len(spread) >= 5 and max(r["count"] for r in spread) < 1000
+    ranked = global_position(rows, F.col("v"), [F.col("id")], method="rank", n_buckets=8)
+    alone = rows.select("id", F.rank().over(Window.orderBy("v")).alias("rank"))
+    assert ranked.join(alone, "id").where("_pos = rank").count() == 4000
