@@ -20,11 +20,12 @@ from mercato.llm import (
     licenses,
     line_dedup,
     packed_ids,
+    resampling,
     sharding,
     simhash,
     spot_signatures,
 )
-from mercato.llm.storage import work_path
+from mercato.llm.storage import limit_batches, work_path
 from mercato.sources.tables import read_table
 
 
@@ -115,3 +116,9 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """SimHash fingerprint and group of every document."""
     found = simhash.near_duplicates(read_table(spark, base_dir, "documents"))
     return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def benchmark_like_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn so that they resemble the benchmark's texts."""
+    limit_batches(spark)
+    return resampling.resample(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
