@@ -19,6 +19,7 @@ from mercato.llm import (
     language,
     licenses,
     line_dedup,
+    nearest_vectors,
     packed_ids,
     resampling,
     sharding,
@@ -122,3 +123,10 @@ def benchmark_like_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """A quarter of the documents, drawn so that they resemble the benchmark's texts."""
     limit_batches(spark)
     return resampling.resample(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    limit_batches(spark)
+    embeddings = read_table(spark, base_dir, "embeddings")
+    return nearest_vectors.nearest(embeddings, embeddings.where("vec_id % 50 = 0"), k=5)

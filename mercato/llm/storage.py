@@ -25,9 +25,13 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def limit_batches(spark: SparkSession, rows: int = 1000) -> None:
-    """Send at most ``rows`` texts at once to Python in this session, so that batches of
-    long texts fit beside an executor's heap. A smaller setting stays."""
+def limit_batches(spark: SparkSession, rows: int = 1000, size: str = "4m") -> None:
+    """Send at most ``rows`` texts or ``size`` bytes at once to Python in this session, so
+    that batches of long texts fit beside an executor's heap. A smaller number of rows and
+    any size but Spark's own default stay."""
     setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
     now = int(spark.conf.get(setting))
     spark.conf.set(setting, str(min(now, rows) if now > 0 else rows))
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting) in (f"{1 << 26}b", "-1"):
+        spark.conf.set(setting, size)
