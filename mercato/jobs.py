@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 
 from mercato.operators import checks
 from mercato.operators.history import apply_snapshot, snapshot_by_check, snapshot_by_timestamp
+from mercato import nightly
 from mercato.plans import (
     governance, incremental, logs, marketing, orders, quality, reports, reviews, staging, stock, vault, web,
 )
 from mercato.plans.dimensions import crm_customer_versions
 from mercato.sources import landing
 from mercato.sources.json_feeds import discover_paths, infer_columns, jget, jstr, json_quarantine, parse_json_feed
+from mercato.sources.store import TableStore
 from mercato.sources.tables import gathered, materialize, new_work_dir, overwrite_partitions, write_parquet
 from mercato.warehouse import LOADED_FEEDS, Warehouse
 from mercato.operators.joins import attach_scalars
@@ -29,8 +31,15 @@ from mercato.operators.joins import attach_scalars
 POS_OUT = [n for n, _ in landing.POS_COLUMNS] + ["dt", "_file_name", "_file_row_number", "_loaded_at"]
 
 
+STORE_SETTING = "spark.mercato.warehouse"
+
+
 def _wh(spark, base_dir, **kw) -> Warehouse:
-    return Warehouse(spark, base_dir, **kw)
+    """The warehouse over ``base_dir``. Jobs read the tables stored in the folder that the
+    session's ``spark.mercato.warehouse`` names, if they were built from ``base_dir``."""
+    root = spark.conf.get(STORE_SETTING, None)
+    store = TableStore(spark, root) if root and not kw else None
+    return Warehouse(spark, base_dir, store=store if store and store.source() == base_dir.rstrip("/") else None, **kw)
 
 
 # ---------------------------------------------------------------- ingestion
@@ -287,48 +296,52 @@ def change_feed_customers(spark, base_dir, before_loaded: str = "2025-02-01 00:0
     return vault.change_feed(before, after, "customer_id", compare)
 
 
+def dim_channel(spark, base_dir):
+    return _wh(spark, base_dir).dim_channel
+
+
+def dim_promotion(spark, base_dir):
+    return _wh(spark, base_dir).dim_promotion
+
+
+def build_warehouse(spark, base_dir, root: str | None = None):
+    """Build and publish every table of the stored warehouse under ``root``, by default a
+    new folder; one summary row for each."""
+    return nightly.build_warehouse(Warehouse(spark, base_dir), TableStore(spark, root or new_work_dir(spark, "warehouse")))
+
+
 # ---------------------------------------------------------------- marketing
 def touchpoints(spark, base_dir):
-    wh = _wh(spark, base_dir)
-    return marketing.touchpoints(wh.stg_web_events, wh.identity)
+    return _wh(spark, base_dir).touchpoints
 
 
 def fct_marketing_touchpoint(spark, base_dir):
-    wh = _wh(spark, base_dir)
-    return marketing.fct_marketing_touchpoint(
-        marketing.touchpoints(wh.stg_web_events, wh.identity), wh.dim_customer, wh.dim_campaign, wh.dim_channel
-    )
-
-
-def _pairs(wh: Warehouse):
-    return marketing.order_touchpoints(
-        marketing.online_orders(wh.unified_sales), marketing.touchpoints(wh.stg_web_events, wh.identity)
-    )
+    return _wh(spark, base_dir).fct_marketing_touchpoint
 
 
 def order_touchpoints(spark, base_dir):
-    return _pairs(_wh(spark, base_dir))
+    return _wh(spark, base_dir).order_touchpoints
 
 
 def attribution_last_click(spark, base_dir):
-    return marketing.attribution_last_click(_pairs(_wh(spark, base_dir)))
+    return marketing.attribution_last_click(_wh(spark, base_dir).order_touchpoints)
 
 
 def attribution_linear(spark, base_dir):
-    return marketing.attribution_linear(_pairs(_wh(spark, base_dir)))
+    return marketing.attribution_linear(_wh(spark, base_dir).order_touchpoints)
 
 
 def attribution_time_decay(spark, base_dir):
-    return marketing.attribution_time_decay(_pairs(_wh(spark, base_dir)))
+    return marketing.attribution_time_decay(_wh(spark, base_dir).order_touchpoints)
 
 
 def fct_attribution(spark, base_dir):
-    return marketing.fct_attribution(_pairs(_wh(spark, base_dir)))
+    return _wh(spark, base_dir).fct_attribution
 
 
 def roas_by_channel(spark, base_dir):
     wh = _wh(spark, base_dir)
-    return marketing.roas_by_channel(marketing.fct_attribution(_pairs(wh)), wh.fct_ad_performance)
+    return marketing.roas_by_channel(wh.fct_attribution, wh.fct_ad_performance)
 
 
 def lapsed_high_value(spark, base_dir):
@@ -350,13 +363,12 @@ def basket_pairs(spark, base_dir):
 
 # ---------------------------------------------------------------- quality
 def reconcile_pos(spark, base_dir):
-    wh = _wh(spark, base_dir)
-    return quality.reconcile_pos(wh.stg_control_totals, wh.fct_sales_line)
+    return _wh(spark, base_dir).reconcile_pos
 
 
 def reconciliation_summary(spark, base_dir, business_date: str | None = None):
     wh = _wh(spark, base_dir)
-    report = quality.reconcile_pos(wh.stg_control_totals, wh.fct_sales_line)
+    report = wh.reconcile_pos
     if business_date is None:
         d = report.where(F.col("wh_line_count") > 0).agg(F.max("business_date").alias("_d"))
         return quality.reconciliation_summary(report.transform(lambda rows: attach_scalars(rows, d)), F.col("_d"))
@@ -433,7 +445,7 @@ def overlapping_versions(spark, base_dir):
 
 
 def check_credits(spark, base_dir):
-    return quality.credits_off(marketing.fct_attribution(_pairs(_wh(spark, base_dir))))
+    return quality.credits_off(_wh(spark, base_dir).fct_attribution)
 
 
 def check_no_future(spark, base_dir, now: str = "2025-03-15 00:00:00"):

@@ -89,48 +89,49 @@ def order_touchpoints(orders: DataFrame, touches: DataFrame, window_days: int =
 _ORDER = ["order_id", "customer_id"]
 
 
-def attribution_last_click(pairs: DataFrame) -> DataFrame:
-    w = Window.partitionBy(*_ORDER).orderBy(F.col("touched_at").desc_nulls_last(), F.col("touchpoint_id").asc_nulls_last())
-    top = pairs.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
-    return top.select(
-        F.lit("last_click").alias("attribution_model"),
-        "order_id", "customer_id", "ordered_at", "touchpoint_id", "touched_at", "channel", "campaign_id",
-        F.lit(1).cast("decimal(10,6)").alias("credit"),
-        F.col("order_net").cast("decimal(14,2)").alias("attributed_revenue"),
+def credited_touches(pairs: DataFrame, half_life_hours: float = 48.0) -> DataFrame:
+    """Credit and revenue of every touch under each attribution model, in one pass over the pairs.
+
+    ``last_click`` gives the order to its latest touch, ``linear`` splits it evenly and
+    ``time_decay`` halves a touch's weight for every ``half_life_hours`` before the order.
+    """
+    order = Window.partitionBy(*_ORDER)
+    latest = order.orderBy(F.col("touched_at").desc_nulls_last(), F.col("touchpoint_id").asc_nulls_last())
+    decay = F.pow(F.lit(0.5), F.col("hours_before_order") / F.lit(float(half_life_hours)))
+    weighed = pairs.withColumn("_w", F.when(F.col("touchpoint_id").isNull(), F.lit(1.0)).otherwise(decay)).withColumns({
+        "_rank": F.row_number().over(latest), "_n": F.count(F.lit(1)).over(order), "_share": F.col("_w") / F.sum("_w").over(order),
+    })
+    net, share = F.col("order_net"), F.col("_share")
+    even = (F.lit(1).cast("decimal(20,10)") / F.col("_n")).cast("decimal(10,6)")
+
+    def model(name: str, credit, revenue):
+        return F.struct(
+            F.lit(name).alias("attribution_model"), credit.cast("decimal(10,6)").alias("credit"), revenue.cast("decimal(14,2)").alias("attributed_revenue")
+        )
+
+    models = F.array(
+        F.when(F.col("_rank") == 1, model("last_click", F.lit(1), net)),
+        model("linear", even, net * even),
+        model("time_decay", share, F.round(net.cast("double") * share, 2)),
     )
+    touched = ["order_id", "customer_id", "ordered_at", "touchpoint_id", "touched_at", "channel", "campaign_id"]
+    return weighed.select(*touched, F.inline(F.array_compact(models))).select("attribution_model", *touched, "credit", "attributed_revenue")
+
+
+def attribution_last_click(pairs: DataFrame) -> DataFrame:
+    return credited_touches(pairs).where("attribution_model = 'last_click'")
 
 
 def attribution_linear(pairs: DataFrame) -> DataFrame:
-    n = F.count(F.lit(1)).over(Window.partitionBy(*_ORDER))
-    credit = (F.lit(1).cast("decimal(20,10)") / n).cast("decimal(10,6)")
-    return pairs.withColumn("credit", credit).select(
-        F.lit("linear").alias("attribution_model"),
-        "order_id", "customer_id", "ordered_at", "touchpoint_id", "touched_at", "channel", "campaign_id", "credit",
-        (F.col("order_net") * F.col("credit")).cast("decimal(14,2)").alias("attributed_revenue"),
-    )
+    return credited_touches(pairs).where("attribution_model = 'linear'")
 
 
 def attribution_time_decay(pairs: DataFrame, half_life_hours: float = 48.0) -> DataFrame:
-    weight = F.when(F.col("touchpoint_id").isNull(), F.lit(1.0)).otherwise(
-        F.pow(F.lit(0.5), F.col("hours_before_order") / F.lit(float(half_life_hours)))
-    )
-    w = Window.partitionBy(*_ORDER)
-    share = F.col("_w") / F.sum("_w").over(w)
-    return pairs.withColumn("_w", weight).withColumn("_share", share).select(
-        F.lit("time_decay").alias("attribution_model"),
-        "order_id", "customer_id", "ordered_at", "touchpoint_id", "touched_at", "channel", "campaign_id",
-        F.col("_share").cast("decimal(10,6)").alias("credit"),
-        F.round(F.col("order_net").cast("double") * F.col("_share"), 2).cast("decimal(14,2)").alias("attributed_revenue"),
-    )
+    return credited_touches(pairs, half_life_hours).where("attribution_model = 'time_decay'")
 
 
 def fct_attribution(pairs: DataFrame, half_life_hours: float = 48.0) -> DataFrame:
-    models = (
-        attribution_last_click(pairs)
-        .unionByName(attribution_linear(pairs))
-        .unionByName(attribution_time_decay(pairs, half_life_hours))
-    )
-    return models.select(
+    return credited_touches(pairs, half_life_hours).select(
         surrogate_key("attribution_model", "order_id", "touchpoint_id").alias("attribution_key"),
         "attribution_model", "order_id", "customer_id",
         date_key("ordered_at").alias("order_date_key"),

@@ -27,6 +27,15 @@ FCT_SALES_NOT_NULL = [
     "sales_line_key", "sales_channel", "transaction_id", "line_no", "sale_date", "store_id", "sku", "customer_id",
     "net_amount",
 ]
+# Columns of the sales fact that must hold a value for it to be published.
+FCT_SALES_KEYS = ["sales_line_key", "sales_channel", "transaction_id", "line_no", "customer_id"]
+DIM_CUSTOMER_CONTRACT = [
+    ("customer_sk", "string"), ("customer_id", "string"), ("customer_source", "string"), ("loyalty_id", "string"), ("email", "string"),
+    ("phone", "string"), ("first_name", "string"), ("last_name", "string"), ("birth_date", "date"), ("city", "string"),
+    ("country_code", "string"), ("segment", "string"), ("loyalty_tier", "string"), ("marketing_consent", "boolean"),
+    ("valid_from", "timestamp_ntz"), ("valid_to", "timestamp_ntz"), ("is_current", "boolean"),
+]
+DIM_CUSTOMER_KEYS = ["customer_sk", "customer_id"]
 
 
 def reconcile_pos(control: DataFrame, fact: DataFrame, tolerance: float = 0.005) -> DataFrame:

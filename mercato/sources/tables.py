@@ -7,13 +7,15 @@ folder. Written tables go under the cluster's shared checkpoint folder
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+NO_DATE = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder for rows without a partition value
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
@@ -40,10 +42,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, run-unique folder under the shared folder for one job's tables."""
-    path = f"{shared_dir(spark)}/mercato/{label}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{shared_dir(spark)}/mercato/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -53,6 +52,15 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders right under ``path``; none if it does not exist."""
+    if not table_exists(spark, path):
+        return []
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [f.getPath().getName() for f in files.listStatus(folder) if f.isDirectory()]
+
+
 def write_parquet(df: DataFrame, path: str, partition_by=(), mode: str = "overwrite") -> None:
     w = df.write.mode(mode).option("compression", "snappy")
     if partition_by:

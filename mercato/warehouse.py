@@ -5,6 +5,7 @@ exposes every layer as a lazily built DataFrame, memoised per instance so one
 job reuses the same plan for a shared input. ``loaded_before`` replays the
 platform as it stood at an earlier load time (only rows loaded before it are
 visible), which is how incremental runs and before/after comparisons are built.
+With a ``store``, tables that it holds are read from there instead of rebuilt.
 """
 
 from __future__ import annotations
@@ -14,9 +15,10 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.plans import dimensions, facts, identity, staging
+from mercato.plans import dimensions, facts, identity, marketing, quality, staging
 from mercato.sources import landing
 from mercato.sources.json_feeds import parse_json_feed
+from mercato.sources.store import TableStore
 from mercato.sources.tables import read_table
 
 LOADED_FEEDS = {
@@ -41,19 +43,26 @@ def _memo(fn):
     @functools.wraps(fn)
     def wrapper(self):
         if name not in self._cache:
-            self._cache[name] = fn(self)
+            stored = self._stored.get(name)
+            self._cache[name] = fn(self) if stored is None else self.store.frame(name, stored)
         return self._cache[name]
 
     return property(wrapper)
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, base_dir: str, loaded_before: str | None = None):
+    def __init__(self, spark: SparkSession, base_dir: str, loaded_before: str | None = None, store: TableStore | None = None):
         self.spark = configure_session(spark)
         self.base_dir = base_dir
         self.loaded_before = loaded_before
+        self.store = store
+        self._stored = store.snapshot()[1] if store else {}
         self._cache: dict[str, DataFrame] = {}
 
+    def use(self, name: str, table: DataFrame) -> None:
+        """Take ``table`` as the layer ``name`` in everything built from now on."""
+        self._cache[name] = table
+
     # ---- landed -------------------------------------------------------
     def raw(self, name: str) -> DataFrame:
         df = read_table(self.spark, self.base_dir, name)
@@ -175,3 +184,24 @@ class Warehouse:
     @_memo
     def fct_ad_performance(self):
         return facts.fct_ad_performance(self.stg_ads, self.dim_campaign)
+
+    @_memo
+    def reconcile_pos(self):
+        return quality.reconcile_pos(self.stg_control_totals, self.fct_sales_line)
+
+    # ---- marketing ----------------------------------------------------
+    @_memo
+    def touchpoints(self):
+        return marketing.touchpoints(self.stg_web_events, self.identity)
+
+    @_memo
+    def fct_marketing_touchpoint(self):
+        return marketing.fct_marketing_touchpoint(self.touchpoints, self.dim_customer, self.dim_campaign, self.dim_channel)
+
+    @_memo
+    def order_touchpoints(self):
+        return marketing.order_touchpoints(marketing.online_orders(self.unified_sales), self.touchpoints)
+
+    @_memo
+    def fct_attribution(self):
+        return marketing.fct_attribution(self.order_touchpoints)
