@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ from mercato.sources.json_feeds import LINEAGE, json_quarantine, parse_json_feed
 from mercato.sources.landing import POS_COLUMNS
 from mercato.sources.tables import read_if_any, write_parquet
 
+# Landing folders whose feeds go by another name.
+FEED_OF_FOLDER = {"crm_customers": "customer_changes", "ads": "ad_stats"}
+
 
 def run_name(paths: list[str]) -> str:
     return hashlib.sha256("\n".join(paths).encode()).hexdigest()[:16]
@@ -49,12 +53,13 @@ def load_ndjson(spark: SparkSession, landing: str, table_path: str, quarantine_p
     """Load new JSON-lines files of all feeds below ``landing``; returns how many were new.
 
     Lines that are one JSON object go to the table as VARIANT, all others to the
-    quarantine as text. The first folder of a file's path is its feed.
+    quarantine as text. The first folder of a file's path tells its feed.
     """
     paths = new_files(spark, landing, read_if_any(spark, ledger_path))
     if not paths:
         return 0
-    run, feed = run_name(paths), F.substring_index("_file_name", "/", 1).alias("feed")
+    run, folder = run_name(paths), F.substring_index("_file_name", "/", 1)
+    feed = reduce(lambda other, named: F.when(folder == named[0], named[1]).otherwise(other), FEED_OF_FOLDER.items(), folder).alias("feed")
     lines = read_ndjson_feed(spark, paths, landing, dt.datetime.now())
     write_parquet(parse_json_feed(lines).select(feed, "v", *LINEAGE), f"{table_path}/run={run}")
     write_parquet(json_quarantine(lines).select(feed, "raw_text", *LINEAGE), f"{quarantine_path}/run={run}")

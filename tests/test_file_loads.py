@@ -69,7 +69,7 @@ def test_json_lines_are_good_or_quarantined(spark, landing):
     folder, put = landing
     lines = ['{"a": 1}', "", '{"a": 1} {"b": 2}', '{"a": 1, "a": 2}', "[1]", '{"new": {"key": null}}', '{"a": ']
     put("reviews/dt=2025-01-02/r.json", "\n".join(lines) + "\n")
-    put("ad_stats/dt=2025-01-02/a.json", '{"é": "ü"}\n')
+    put("ads/dt=2025-01-02/a.json", '{"é": "ü"}\n')
     to = [tempfile.mkdtemp(prefix="load-") + "/" + x for x in ("table", "quarantine", "ledger")]
     assert [file_loads.load_ndjson(spark, folder, *to) for _ in range(2)] == [2, 0]
     good = file_loads.loaded_rows(spark, to[0]).selectExpr("feed", "_file_row_number n", "to_json(v) v").collect()
