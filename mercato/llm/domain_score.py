@@ -1,11 +1,12 @@
 """Scores how much a document resembles a target domain, by cross-entropy difference.
 
-Two bigram models, one of the target documents and one of the whole corpus, share
-their vocabulary and smoothing. A document's score is the mean over its tokens of the
-target model's loss less the background model's: the lower, the closer to the target.
+Two bigram models share their vocabulary and smoothing: one of the target documents and
+one of about as many tokens from all documents, drawn by a hash of their ids. A document's
+score is the mean over its tokens of the target model's loss less the background model's:
+the lower, the closer to the target.
 
-Both models keep every word and every bigram, however rare, so they grow with the corpus
-and no machine holds them whole. Texts are gathered in chunks of about a million tokens.
+Both models keep every word and bigram of their documents, however rare, so they grow with
+the target and no machine holds them whole. Texts are gathered in chunks of about a million tokens.
 A chunk sends its own counts, in one piece for each range of keys, to where that range
 is added up over all chunks, and gets the sums of its own keys back. A key is thus
 sent once for each chunk that holds it, so very common bigrams crowd no task.
@@ -24,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -68,9 +69,14 @@ def references(words: np.ndarray, tokens: np.ndarray, lengths: np.ndarray) -> tu
     return keys[order], rank[np.stack([tokens, n + before, 2 * n + 1 + pair])]
 
 
+def background_draw(id_: Column) -> Column:
+    """A number from 0 to 1 for each id; the smallest ones make up the background sample."""
+    return F.pmod(F.xxhash64(id_), F.lit(1 << 30)) / (1 << 30)
+
+
 def add_counts(pieces: pa.Table) -> pa.Table:
     """Sums of one range of keys over all chunks, for each chunk in the order of its own keys."""
-    own = [np.frombuffer(k, "<u8") for k in pieces["keys"].to_pylist()]
+    own = [np.cumsum(unpacked(k, "<u8")) for k in pieces["keys"].to_pylist()]
     keys, at = np.unique(np.concatenate(own), return_inverse=True)
     ends = np.cumsum([len(k) for k in own])[:-1]
     sums = {}
@@ -102,7 +108,7 @@ def score_documents(
     """
     id_type = docs.schema[id_col].dataType
     chunk_schema = T.StructType.fromDDL(
-        "chunk long, n_tokens long, n_target long, in_target array<boolean>, lengths array<long>, words binary, tokens binary"
+        "chunk long, n_tokens long, n_target long, in_target array<boolean>, draws array<double>, lengths array<long>, words binary, tokens binary"
     ).add("ids", T.ArrayType(id_type))
     chunk_arrow = to_arrow_schema(chunk_schema)
 
@@ -110,49 +116,55 @@ def score_documents(
         number = TaskContext.get().partitionId() << 32
         known: defaultdict[str, int] = defaultdict()
         known.default_factory = known.__len__
-        ids, in_target, lengths, tokens = [], [], [], array("I")
+        ids, in_target, draws, lengths, tokens = [], [], [], [], array("I")
 
         def chunk() -> pa.RecordBatch:
-            row = {"chunk": number, "ids": ids, "in_target": in_target, "lengths": lengths, "n_tokens": len(tokens)}
+            row = {"chunk": number, "ids": ids, "in_target": in_target, "draws": draws, "lengths": lengths, "n_tokens": len(tokens)}
             row |= {"n_target": sum(n for n, t in zip(lengths, in_target) if t), "words": word_hashes(list(known)).tobytes()}
             return pa.RecordBatch.from_pylist([row | {"tokens": packed(np.array(tokens, "<u4"))}], schema=chunk_arrow)
 
         for batch in batches:
-            for id_, text, chosen in zip(*(c.to_pylist() for c in batch.columns)):
+            for id_, text, chosen, draw in zip(*(c.to_pylist() for c in batch.columns)):
                 before = len(tokens)
                 tokens.extend(map(known.__getitem__, TOKEN.findall(text or "")))
                 ids.append(id_)
                 in_target.append(chosen)
+                draws.append(draw)
                 lengths.append(len(tokens) - before)
                 if len(tokens) >= chunk_tokens:
                     yield chunk()
                     number += 1
                     known.clear()
-                    ids, in_target, lengths, tokens = [], [], [], array("I")
+                    ids, in_target, draws, lengths, tokens = [], [], [], [], array("I")
         if ids:
             yield chunk()
 
     chosen = target.select(F.col(id_col).alias("id")).where("id is not null").distinct().withColumn("in_target", F.lit(True))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(chosen, "id", "left")
-    texts = texts.select("id", "text", F.coalesce("in_target", F.lit(False)).alias("in_target"))
+    texts = texts.select("id", "text", F.coalesce("in_target", F.lit(False)).alias("in_target"), background_draw(F.col("id")).alias("draw"))
     chunks = stored(texts.mapInArrow(gather, chunk_schema), "token-chunks")
-    sums = chunks.agg(F.sum("n_target"), F.sum("n_tokens")).first()
-    totals = np.array([n or 0 for n in sums], float)
-    n_ranges = max(LEAST_RANGES, int(totals[1]) // RANGE_TOKENS)
+    n_target, n_tokens = (n or 0 for n in chunks.agg(F.sum("n_target"), F.sum("n_tokens")).first())
+    share = n_target / max(n_tokens, 1)
+    drawn = F.zip_with("lengths", "draws", lambda length, draw: F.when(draw < share, length).otherwise(0))
+    n_background = chunks.agg(F.sum(F.aggregate(drawn, F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
+    totals = np.array([n_target, n_background], float)
+    n_ranges = max(LEAST_RANGES, n_tokens // RANGE_TOKENS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                number, in_target, lengths, words, tokens = (batch.column(c)[i].as_py() for c in range(5))
+                number, in_target, draws, lengths, words, tokens = (batch.column(c)[i].as_py() for c in range(6))
                 keys, at = references(np.frombuffer(words, "<u8"), unpacked(tokens, "<u4").astype(np.int64), np.array(lengths))
-                of_target = at[:, np.repeat(np.array(in_target, bool), lengths)]
-                counts = [np.bincount(a.ravel(), minlength=len(keys)).astype("<u4") for a in (of_target, at)]
+                models = (np.array(in_target, bool), np.array(draws, float) < share)
+                counts = [np.bincount(at[:, np.repeat(m, lengths)].ravel(), minlength=len(keys)).astype("<u4") for m in models]
                 range_of = (keys >> np.uint64(32)) * np.uint64(n_ranges) >> np.uint64(32)
                 ranges, first = np.unique(range_of, return_index=True)
-                pieces = [pa.array([pack(p) for p in np.split(a, first[1:])], pa.binary()) for a, pack in zip((keys, *counts), (np.ndarray.tobytes, packed, packed))]
+                steps = np.diff(keys, prepend=np.uint64(0))  # smaller numbers than the keys
+                steps[first] = keys[first]
+                pieces = [pa.array([packed(p) for p in np.split(a, first[1:])], pa.binary()) for a in (steps, *counts)]
                 yield pa.RecordBatch.from_arrays([pa.array([number] * len(ranges), pa.int64()), pa.array(ranges.astype(np.int64)), *pieces], ["chunk", "range", "keys", "target", "background"])
 
-    pieces = chunks.select("chunk", "in_target", "lengths", "words", "tokens").mapInArrow(
+    pieces = chunks.select("chunk", "in_target", "draws", "lengths", "words", "tokens").mapInArrow(
         count, "chunk long, range long, keys binary, target binary, background binary"
     )
     counted = pieces.groupBy("range").applyInArrow(add_counts, "chunk long, range long, target binary, background binary, n_words long")

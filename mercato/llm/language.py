@@ -126,21 +126,22 @@ def count_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def fit_languages(
-    docs: DataFrame, text_col: str = "text", language_col: str = "lang", sample_documents: int = 20_000
+    docs: DataFrame, text_col: str = "text", language_col: str = "lang", sample_documents: int = 20_000, most_languages: int = 1000
 ) -> LanguageModel:
     """Learn every language that labels a document with letters.
 
     Fits on all documents of a language with up to ``sample_documents`` of them, and on
-    about that many of any other, chosen by a hash of the row. Every language has at
-    least one. Rows without a letter or a label are left out.
+    about that many of any other, drawn at random. Only text and label are read. Rows
+    without a letter or a label are left out. A column with more than
+    ``most_languages`` different labels is refused: it holds something else.
     """
-    simple = [f.name for f in docs.schema if isinstance(f.dataType, (T.StringType, T.NumericType))]
-    labelled = docs.select(F.col(language_col).alias("language"), F.col(text_col).alias("text"), F.xxhash64(*simple).alias("draw"))
+    labelled = docs.select(F.col(language_col).alias("language"), F.col(text_col).alias("text"))
     labelled = labelled.where(F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = labelled.groupBy("language").agg(F.count("*").alias("n"), F.min("draw").alias("first"))
-    drawn = F.pmod("draw", F.lit(10**9)) / 1e9 < sample_documents / F.col("n")
-    chosen = labelled.join(F.broadcast(sizes), "language").where((F.col("n") <= sample_documents) | drawn | (F.col("draw") == F.col("first")))
-    chosen = chosen.select("language", "text")
+    sizes = labelled.groupBy("language").count().limit(most_languages + 1).collect()
+    if len(sizes) > most_languages:
+        raise ValueError(f"{language_col} has more than {most_languages} different labels")
+    sizes = docs.sparkSession.createDataFrame(sizes, "language string, n long")
+    chosen = labelled.join(F.broadcast(sizes), "language").where(F.rand(7) * F.col("n") < sample_documents).select("language", "text")
     counts = (
         chosen.mapInArrow(count_letters, "language string, bucket long, n long")
         .groupBy("language", "bucket").agg(F.sum("n").alias("n")).toPandas()
@@ -228,4 +229,4 @@ def language(text: str | Column, model: LanguageModel, penalty: float = 12.0) ->
         for texts in batches:
             yield label_texts(texts.tolist(), model, penalty)
 
-    return labelled(text)
+    return labelled.asNondeterministic()(text)  # else Spark may run it once for each use

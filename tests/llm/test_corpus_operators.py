@@ -221,7 +221,9 @@ def test_domain_scores_count_every_bigram(spark, docs, chunk_tokens):
     tokens = {i: re.findall(r"\w+|[^\w\s]+", t or "") for i, t in texts_of(docs).items()}
     chosen, losses = set(sorted(tokens)[3:12]), {i: [] for i in tokens}
     n_words = len({w for own in tokens.values() for w in own})
-    for members in (chosen, set(tokens)):
+    share = sum(len(tokens[i]) for i in chosen) / sum(map(len, tokens.values()))
+    background = {r[0] for r in docs.where(domain_score.background_draw(F.col("doc_id")) < share).select("doc_id").collect()}
+    for members in (chosen, background):
         pairs = Counter(p for i in members for p in zip([None, *tokens[i]], tokens[i]))
         words, before = Counter(), Counter()
         for (a, b), n in pairs.items():
