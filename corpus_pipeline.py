@@ -7,7 +7,7 @@ reads it, so a lost executor costs no more than the stage at hand.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.llm import byte_bpe, decontaminate, language, line_dedup, simhash
@@ -16,40 +16,57 @@ from mercato.llm.storage import limit_batches, stored
 from mercato.sources.tables import read_table
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """Columns doc_id, text and a struct of all others, so that no name clashes with an operator's own."""
+    return docs.select("doc_id", "text", F.struct(*(c for c in docs.columns if c != "text")).alias("doc"))
+
+
+def unpacked(rows: DataFrame, columns: list[str], **changed: Column) -> DataFrame:
+    """The packed rows with their former columns, some of them changed."""
+    own = {c: F.col("doc").getField(c) for c in columns if c != "text"} | {"text": F.col("text")} | changed
+    return rows.select(*(own[c].alias(c) for c in columns))
+
+
+def numbered(docs: DataFrame, label: str) -> DataFrame:
+    """Packed documents, stored with a number for each row: ids may be missing or repeated."""
+    return stored(packed(docs).withColumn("row", F.monotonically_increasing_id()), label)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents whose language can be told; those without any letter go.
+    """Label every document with its main language; those without any letter go.
 
-    If no document has a label to learn languages from, all with a letter stay.
+    If no document has a label to learn languages from, all with a letter stay as they are.
     """
     limit_batches(spark)
     model = language.fit_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(language.language("text", model)["language"] != language.UNDETERMINED)
+    return docs.withColumn("lang", language.language("text", model)["language"]).where(F.col("lang") != language.UNDETERMINED)
 
 
 def unique_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that a document with a smaller id holds, and documents left without text."""
     limit_batches(spark)
-    kept = line_dedup.drop_repeated_lines(docs)
     text = F.col("lines.text")
-    kept = kept.where((F.col("lines.n_dropped") == 0) | (F.trim(text) != ""))
-    return kept.withColumns({"text": text, "n_chars": F.length(text).cast("long")}).select(*docs.columns)
+    kept = line_dedup.drop_repeated_lines(packed(docs)).where((F.col("lines.n_dropped") == 0) | (F.trim(text) != ""))
+    return unpacked(kept, docs.columns, text=text, n_chars=F.length(text).cast("long"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
     limit_batches(spark)
-    groups = simhash.near_duplicates(docs, shingle_words=4, max_bits=4)
-    others = groups.where("not (doc_id <=> component_id)").select(F.col("doc_id").alias("other_id"))
-    return docs.join(others, F.col("doc_id").eqNullSafe(F.col("other_id")), "left_anti")
+    rows = numbered(docs, "numbered-documents")
+    by_id = rows.select(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row").alias("id"), "text")
+    groups = simhash.near_duplicates(by_id, id_col="id", shingle_words=4, max_bits=4)
+    others = groups.where("id != component_id").select("id.row")
+    return unpacked(rows.join(others, "row", "left_anti"), docs.columns)
 
 
 def no_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold ten words or more in a row of a benchmark item."""
-    found = decontaminate.find_benchmark_passages(docs, read_table(spark, sf_dir, "benchmark"))
-    hit = found.where("n_hit > 0").select(F.col("doc_id").alias("hit_id"))
-    return docs.join(hit, F.col("doc_id").eqNullSafe(F.col("hit_id")), "left_anti")
+    rows = numbered(docs, "numbered-documents")
+    found = decontaminate.find_benchmark_passages(rows.select("row", "text"), read_table(spark, sf_dir, "benchmark"), id_col="row")
+    return unpacked(rows.join(found.where("n_hit > 0").select("row"), "row", "left_anti"), docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
