@@ -56,9 +56,11 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Keep the document with the smallest id of each group of near duplicates."""
     limit_batches(spark)
     rows = numbered(docs, "numbered-documents")
-    by_id = rows.select(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row").alias("id"), "text")
-    groups = simhash.near_duplicates(by_id, id_col="id", shingle_words=4, max_bits=4)
-    others = groups.where("id != component_id").select("id.row")
+    groups = simhash.near_duplicates(rows.select("row", "text"), id_col="row", shingle_words=4, max_bits=4)
+    members = groups.select("row", "component_id").join(rows.select("row", "doc_id"), "row")
+    first = F.coalesce(F.min_by("row", "doc_id"), F.min("row")).alias("first")
+    shared = members.groupBy("component_id").agg(first, F.count("*").alias("n")).where("n > 1")
+    others = members.join(shared, "component_id").where("row != first").select("row")
     return unpacked(rows.join(others, "row", "left_anti"), docs.columns)
 
 
