@@ -25,7 +25,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def limit_batches(spark: SparkSession, rows: int = 1000, size: str = "4m") -> None:
+def limit_batches(spark: SparkSession, rows: int = 1000, size: str = "2m") -> None:
     """Send at most ``rows`` texts or ``size`` bytes at once to Python in this session, so
     that batches of long texts fit beside an executor's heap. A smaller number of rows and
     any size but Spark's own default stay."""
