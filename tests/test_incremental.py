@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 
 from mercato import jobs
 from mercato.plans import incremental, reports
+from mercato.plans.stock import upserted_lines
 from mercato.sources import landing
 from mercato.sources.tables import new_work_dir, write_clustered
 from mercato.streaming import ingest
+from mercato.streaming.deltas import DeltaTable
 from mercato.warehouse import Warehouse
 
 
@@ -189,14 +191,48 @@ def test_json_lines_with_more_than_one_object_are_bad(spark):
     assert sorted(r[0] for r in json_quarantine(raw).select("_file_row_number").collect()) == list(range(2, len(lines)))
 
 
-def test_streamed_stock_counts_a_correction_under_another_sku(spark):
+def _stream_stock(spark, work, lines, counts):
+    """Land till lines and stock counts, let the stream take them in, and return its stock."""
+    lines.write.mode("append").parquet(f"{work}/sales")
+    counts.write.mode("append").parquet(f"{work}/counts")
+    ingest.stream_live_stock(spark, f"{work}/sales", lines.schema, f"{work}/counts", counts.schema, f"{work}/tables", f"{work}/checkpoint")
+    return {r["sku"]: r["on_hand"] and int(r["on_hand"]) for r in ingest.current_stock(spark, f"{work}/tables/stock").collect()}
+
+
+def _count(spark, sku, day, n, loaded):
+    return spark.sql(f"SELECT DATE'{day}' snapshot_date, 'S1' store_id, '{sku}' sku, {n}L opening_qty, 'c' _file_name, 1L _file_row_number, TIMESTAMP'{loaded}' _loaded_at")
+
+
+def test_streamed_stock_counts_late_rows_and_corrections(spark):
     work = new_work_dir(spark, "test-live-stock")
-    opening = spark.sql("SELECT 'S1' store_id, 'SKU-1' sku, DATE'2025-03-01' snapshot_date, 10L opening_qty")
-    for name, sku, qty, time in [("a", "SKU-1", "3", "2025-03-02 01:00:00"), ("b", "SKU-9", "4", "2025-03-03 01:00:00")]:
-        line = _till_lines(spark, [(name, qty, time)]).withColumns({"transaction_id": F.lit("T-S1-1"), "sku": F.lit(sku)})
-        line.write.mode("append").parquet(f"{work}/landing")
-        ingest.stream_live_stock(spark, f"{work}/landing", line.schema, opening, f"{work}/lines", f"{work}/stock", f"{work}/checkpoint")
-    assert [int(r.on_hand) for r in ingest.read_current(spark, f"{work}/stock").collect()] == [6]
+
+    def line(name, sku, qty, time, transaction="T-S1-1"):
+        return _till_lines(spark, [(name, qty, time)]).withColumns({"transaction_id": F.lit(transaction), "sku": F.lit(sku)})
+
+    first = _count(spark, "SKU-1", "2025-03-01", 10, "2025-03-01 05:00:00")
+    none = first.limit(0)
+    assert _stream_stock(spark, work, line("bad", "SKU-1", "three", "2025-03-01 06:00:00"), none) == {}  # a first batch of rejected files
+    assert _stream_stock(spark, work, line("a", "SKU-1", "3", "2025-03-02 01:00:00"), none) == {}
+    assert _stream_stock(spark, work, line("a", "SKU-1", "3", "2025-03-02 01:00:00").limit(0), first) == {"SKU-1": 7}  # a late count
+    assert _stream_stock(spark, work, line("b", "SKU-9", "4", "2025-03-03 01:00:00"), none) == {"SKU-1": 6}  # a correction under another SKU
+    other = _count(spark, "SKU-2", "2025-03-01", 5, "2025-03-04 05:00:00")
+    assert _stream_stock(spark, work, line("c", "SKU-1", "1", "2025-03-04 01:00:00", "T-S1-2"), other) == {"SKU-1": 5, "SKU-2": 5}
+
+
+def test_delta_tables_merge_batches_without_changing_the_result(spark):
+    def batch(i):
+        return _till_lines(spark, [(f"f{i}", str(i + 1), f"2025-03-0{i + 1} 01:00:00")]).withColumn("transaction_id", F.lit("T-S1-1"))
+
+    typed = [landing.accepted_rows(landing.type_pos_rows(batch(i))) for i in range(6)]
+    table = DeltaTable(spark, new_work_dir(spark, "test-deltas"), ingest.LINES, ingest.first_and_last_copies, merge_every=2)
+    for i, rows in enumerate(typed):
+        table.write(i, rows)
+        table.write(i, rows)  # the same batch once more
+        so_far = typed[0]
+        for other in typed[1 : i + 1]:
+            so_far = so_far.unionByName(other)
+        assert upserted_lines(table.rows()).collect() == upserted_lines(so_far).collect()
+    assert table.rows().count() < 6 and len(table._folders("merged")) > 1
 
 
 def test_a_large_day_is_written_by_several_tasks(spark, tmp_path):
