@@ -27,11 +27,6 @@ def unpacked(rows: DataFrame, columns: list[str], **changed: Column) -> DataFram
     return rows.select(*(own[c].alias(c) for c in columns))
 
 
-def numbered(docs: DataFrame, label: str) -> DataFrame:
-    """Packed documents, stored with a number for each row: ids may be missing or repeated."""
-    return stored(packed(docs).withColumn("row", F.monotonically_increasing_id()), label)
-
-
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Label every document with its main language; those without any letter go.
 
@@ -55,7 +50,8 @@ def unique_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
     limit_batches(spark)
-    rows = numbered(docs, "numbered-documents")
+    # Ids may be missing or repeated, so every row is stored with a number of its own.
+    rows = stored(packed(docs).withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
     groups = simhash.near_duplicates(rows.select("row", "text"), id_col="row", shingle_words=4, max_bits=4)
     members = groups.select("row", "component_id").join(rows.select("row", "doc_id"), "row")
     first = F.coalesce(F.min_by("row", "doc_id"), F.min("row")).alias("first")
@@ -66,9 +62,9 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def no_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold ten words or more in a row of a benchmark item."""
-    rows = numbered(docs, "numbered-documents")
-    found = decontaminate.find_benchmark_passages(rows.select("row", "text"), read_table(spark, sf_dir, "benchmark"), id_col="row")
-    return unpacked(rows.join(found.where("n_hit > 0").select("row"), "row", "left_anti"), docs.columns)
+    rows = packed(docs).withColumn("digest", F.md5("text"))  # equal texts hold the same passages, and ids may be missing
+    found = decontaminate.find_benchmark_passages(rows.select("digest", "text"), read_table(spark, sf_dir, "benchmark"), id_col="digest")
+    return unpacked(rows.join(found.where("n_hit > 0").select("digest"), "digest", "left_anti"), docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
