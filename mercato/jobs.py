@@ -10,6 +10,7 @@ return what they wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +25,12 @@ from mercato.plans.dimensions import crm_customer_versions
 from mercato.sources import landing
 from mercato.sources.json_feeds import discover_paths, infer_columns, jget, jstr, json_quarantine, parse_json_feed
 from mercato.sources.store import TableStore
-from mercato.sources.tables import gathered, materialize, new_work_dir, overwrite_partitions, write_parquet
+from mercato.sources.tables import gathered, materialize, new_work_dir, overwrite_partitions, read_if_any, write_parquet
 from mercato.warehouse import LOADED_FEEDS, Warehouse
 from mercato.operators.joins import attach_scalars
 
+log = logging.getLogger(__name__)
+
 POS_OUT = [n for n, _ in landing.POS_COLUMNS] + ["dt", "_file_name", "_file_row_number", "_loaded_at"]
 
 
@@ -38,8 +41,7 @@ def _wh(spark, base_dir, **kw) -> Warehouse:
     """The warehouse over ``base_dir``. Jobs read the tables stored in the folder that the
     session's ``spark.mercato.warehouse`` names, if they were built from ``base_dir``."""
     root = spark.conf.get(STORE_SETTING, None)
-    store = TableStore(spark, root) if root and not kw else None
-    return Warehouse(spark, base_dir, store=store if store and store.source() == base_dir.rstrip("/") else None, **kw)
+    return Warehouse(spark, base_dir, store=TableStore(spark, root) if root and not kw else None, **kw)
 
 
 # ---------------------------------------------------------------- ingestion
@@ -276,8 +278,14 @@ def fct_ad_performance(spark, base_dir):
     return _wh(spark, base_dir).fct_ad_performance
 
 
-def vault_hub_customer(spark, base_dir):
-    return vault.vault_hub_customer(_wh(spark, base_dir).stg_customer_changes)
+def vault_hub_customer(spark, base_dir, path: str | None = None):
+    """Append customers that the hub at ``path``, by default a new one, lacks."""
+    path = path or f"{new_work_dir(spark, 'vault')}/hub_customer"
+    rows, hub = vault.hub_customer_rows(_wh(spark, base_dir).stg_customer_changes), read_if_any(spark, path)
+    if hub is not None:
+        rows = rows.join(hub.select("customer_id"), "customer_id", "left_anti").select(*hub.columns)
+    write_parquet(rows, path, mode="append")
+    return spark.read.parquet(path)
 
 
 def vault_satellite_customer(spark, base_dir):
@@ -349,8 +357,13 @@ def lapsed_high_value(spark, base_dir):
     return marketing.lapsed_high_value(wh.fct_sales_line, wh.dim_customer)
 
 
-def rfm_segments(spark, base_dir):
-    return marketing.rfm_segments(_wh(spark, base_dir).stg_pos_lines)
+def rfm_segments(spark, base_dir, path: str | None = None):
+    """Overwrite the segment table at ``path``, by default a new one, log its size, and return it."""
+    path = path or f"{new_work_dir(spark, 'segments')}/rfm_segments"
+    write_parquet(marketing.rfm_segments(_wh(spark, base_dir).stg_pos_lines), path)
+    segments = spark.read.parquet(path)
+    log.info("%d members in %d segments", *segments.agg(F.count("*"), F.count_distinct("segment")).first())
+    return segments
 
 
 def rfm_summary(spark, base_dir):
@@ -407,9 +420,12 @@ def check_pos_feed_contract(spark, base_dir):
     return quality.pos_feed_contract(wh.pos_typed, wh.raw("store_changes"), wh.raw("product_changes"))
 
 
-def table_metrics(spark, base_dir, now: str = "2025-04-05 00:00:00"):
-    wh = _wh(spark, base_dir)
-    return quality.table_metrics(wh.stg_order_lines, wh.raw("order_lines"), ["order_id", "order_line"], now)
+def table_metrics(spark, base_dir, now: str = "2025-04-05 00:00:00", path: str | None = None):
+    """Measure the staged order lines and append the figures to the history at ``path``, by default a new one."""
+    wh, path = _wh(spark, base_dir), path or f"{new_work_dir(spark, 'table-metrics')}/history"
+    measured = quality.table_metrics(wh.stg_order_lines, wh.raw("order_lines"), ["order_id", "order_line"], now)
+    write_parquet(measured.coalesce(1), path, mode="append")
+    return spark.read.parquet(path)
 
 
 def custom_metric_negative_net(spark, base_dir):

@@ -22,8 +22,10 @@ _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _LINE_END = '"end of the landed line"'
 
 
-def _parsed(raw: DataFrame) -> DataFrame:
-    """The parser ignores text after a complete value. Each line is therefore read as the
+def parsed_lines(raw: DataFrame) -> DataFrame:
+    """Landed lines as ``_p`` VARIANT, raw_text, lineage and ``_good``: whether a line is one JSON object.
+
+    The parser ignores text after a complete value. Each line is therefore read as the
     first of two items of an array; only a line that is one value by itself leaves
     exactly the other item after it."""
     both = F.try_parse_json(F.concat(F.lit("["), F.col("v"), F.lit(f",{_LINE_END}]")))
@@ -37,12 +39,12 @@ def _parsed(raw: DataFrame) -> DataFrame:
 
 def parse_json_feed(raw: DataFrame) -> DataFrame:
     """Good lines as ``v VARIANT`` with lineage."""
-    return _parsed(raw).where("_good").select(F.col("_p").alias("v"), *LINEAGE)
+    return parsed_lines(raw).where("_good").select(F.col("_p").alias("v"), *LINEAGE)
 
 
 def json_quarantine(raw: DataFrame) -> DataFrame:
     """Bad lines with their raw text and lineage."""
-    return _parsed(raw).where(~F.col("_good")).select("raw_text", *LINEAGE)
+    return parsed_lines(raw).where(~F.col("_good")).select("raw_text", *LINEAGE)
 
 
 def jstr(path: str) -> Column:

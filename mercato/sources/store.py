@@ -14,11 +14,11 @@ import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mercato.sources.tables import NO_DATE, gathered, read_if_any, subfolders
+from mercato.sources.tables import NO_DATE, gathered, subfolders, table_exists
 
 CATALOGUE = "snapshot long, name string, columns string, split_by string, part string, run string, run_parts int, source string"
 
@@ -88,19 +88,27 @@ class TableStore:
 
     # ---- reading ------------------------------------------------------
     def _catalogue(self, snapshot: int | None = None) -> list:
-        found = read_if_any(self.spark, f"{self.root}/catalogue")
-        if found is None:
+        if not table_exists(self.spark, f"{self.root}/catalogue"):
             return []
-        number = snapshot or found.agg(F.max("snapshot")).first()[0]
-        return found.where(F.col("snapshot") == number).collect()  # one row for each stored table and date
+        found = self.spark.read.schema(CATALOGUE).parquet(f"{self.root}/catalogue")
+        newest = F.max("snapshot").over(Window.partitionBy()) if snapshot is None else F.lit(snapshot)
+        return found.withColumn("_wanted", newest).where("snapshot = _wanted").collect()  # one row for each stored table and date
 
-    def snapshot(self, number: int | None = None) -> tuple[int, dict[str, list[Part]]]:
-        """Number and tables of the newest or the given snapshot; 0 and none before the first."""
-        rows = self._catalogue(number)
+    @staticmethod
+    def _tables(rows: list) -> dict[str, list[Part]]:
         tables: dict[str, list[Part]] = {}
         for r in rows:
             tables.setdefault(r["name"], []).append(Part(r["columns"], r["split_by"], r["part"], r["run"], r["run_parts"]))
-        return (rows[0]["snapshot"] if rows else 0), tables
+        return tables
+
+    def snapshot(self, number: int | None = None) -> tuple[int, dict[str, list[Part]]]:
+        """Number and tables of the newest or the given snapshot; 0 and none before the first."""
+        rows = self._catalogue(number)
+        return (rows[0]["snapshot"] if rows else 0), self._tables(rows)
+
+    def built_from(self, source: str) -> dict[str, list[Part]]:
+        """The newest snapshot's tables if they were built from ``source``, else none."""
+        return self._tables([r for r in self._catalogue() if r["source"] == source])
 
     def source(self) -> str | None:
         """What the newest snapshot was built from, as its publisher named it."""

@@ -5,7 +5,7 @@ exposes every layer as a lazily built DataFrame, memoised per instance so one
 job reuses the same plan for a shared input. ``loaded_before`` replays the
 platform as it stood at an earlier load time (only rows loaded before it are
 visible), which is how incremental runs and before/after comparisons are built.
-With a ``store``, tables that it holds are read from there instead of rebuilt.
+With a ``store``, tables that it holds from the same folder are read instead of rebuilt.
 """
 
 from __future__ import annotations
@@ -56,7 +56,7 @@ class Warehouse:
         self.base_dir = base_dir
         self.loaded_before = loaded_before
         self.store = store
-        self._stored = store.snapshot()[1] if store else {}
+        self._stored = store.built_from(base_dir.rstrip("/")) if store else {}
         self._cache: dict[str, DataFrame] = {}
 
     def use(self, name: str, table: DataFrame) -> None:
