@@ -19,7 +19,7 @@ from mercato.operators import checks
 from mercato.operators.history import apply_snapshot, snapshot_by_check, snapshot_by_timestamp
 from mercato import nightly
 from mercato.plans import (
-    governance, incremental, logs, marketing, orders, quality, reports, reviews, staging, stock, vault, web,
+    governance, incremental, logs, marketing, orders, quality, reports, reviews, stock, vault, web,
 )
 from mercato.plans.dimensions import crm_customer_versions
 from mercato.sources import landing
