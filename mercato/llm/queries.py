@@ -24,7 +24,6 @@ from mercato.llm import (
     resampling,
     sharding,
     simhash,
-    spot_signatures,
 )
 from mercato.llm.storage import limit_batches, work_path
 from mercato.sources.tables import read_table
@@ -81,14 +80,6 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     return labelled.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score", "found.spans")
 
 
-def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Spot fingerprints of every document and of an edited copy, compared."""
-    compared = spot_signatures.compare_with_next(read_table(spark, base_dir, "documents"))
-    return compared.withColumn("edited_sha256", sha256("edited")).select(
-        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"
-    )
-
-
 def packed_token_ids(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write every document's token ids in packs and read them back."""
     definition = byte_bpe.read_definition(spark, vocabulary_file("word_bpe_49k.json", tokenizer_dir))

@@ -107,47 +107,3 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     compared = pairs.join(a, "a").join(b, "b").select("a", "b", likeness(F.col("a_spots"), F.col("b_spots"), least).alias("likeness"))
     members = rows.join(classes, "spots").select(F.col("id").alias(id_col), "class_id")
     return compared.where(F.col("likeness") >= least), members
-
-
-def next_ids(docs: DataFrame, id_col: str) -> DataFrame:
-    """Each row's id and ``n_chars`` with those of the next row in descending id order;
-    the last row is followed by the first.
-
-    Rows are ranged over partitions by id, so only one row of each partition needs
-    its successor from elsewhere.
-    """
-    ranged = docs.select(F.col(id_col).alias("id"), "n_chars").repartitionByRange(F.desc("id"))
-    ranged = stored(ranged.withColumn("part", F.spark_partition_id()), "ranged-ids")
-    first = ranged.groupBy("part").agg(F.max("id").alias("first_id"))
-    top = F.max("first_id").over(Window.partitionBy())
-    after = first.select("part", F.coalesce(F.lead("first_id").over(Window.orderBy("part")), top).alias("after"))
-    following = F.lead("id").over(Window.partitionBy("part").orderBy(F.desc("id")))
-    return ranged.withColumn("following", following).join(after, "part").select(
-        "id", "n_chars", F.coalesce("following", "after").alias("next_id")
-    )
-
-
-def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Fingerprint every text and an edited copy of it, and compare them.
-
-    In the edited copy, the last third of the characters gives way to the beginning of
-    the next text in descending id order. Returns ``id_col``, n_chars, edited (the
-    text), fingerprint, edited_fingerprint, near_edited and near_next (likeness to the
-    edited and to the next text). Ids must be unique and not null; a null text
-    counts as an empty one.
-    """
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    order = stored(next_ids(texts.select("id", F.length("text").alias("n_chars")), "id"), "next-ids")
-    wanted = order.select(F.col("next_id").alias("id"), F.col("id").alias("before"), F.floor(F.col("n_chars") / 3).cast("int").alias("n"))
-    heads = texts.join(wanted, "id").select(
-        F.col("before").alias("id"), F.substring("text", F.lit(1), F.col("n")).alias("head"), spots(F.col("text")).alias("next_spots")
-    )
-    n = F.length("text")
-    edited = F.concat(F.substring("text", F.lit(1), n - F.floor(n / 3).cast("int")), F.col("head"))
-    both = texts.join(heads, "id").select("id", n.cast("long").alias("n_chars"), edited.alias("edited"), spots(F.col("text")).alias("own"), "next_spots")
-    both = both.withColumn("edited_spots", spots(F.col("edited")))
-    own, other = F.col("own"), F.col("edited_spots")
-    return both.select(
-        F.col("id").alias(id_col), "n_chars", "edited", fingerprint(own).alias("fingerprint"), fingerprint(other).alias("edited_fingerprint"),
-        likeness(own, other).alias("near_edited"), likeness(own, F.col("next_spots")).alias("near_next"),
-    )

@@ -192,15 +192,6 @@ def test_spots_are_chains_after_common_words(spark, docs):
         assert n == (len(chains) or bool(letters)), doc_id
 
 
-def test_edited_copies_use_the_next_text(spark, docs):
-    texts = {i: t or "" for i, t in texts_of(docs).items()}
-    order, found = sorted(texts, reverse=True), by_id(spot_signatures.compare_with_next(docs))
-    for at, i in enumerate(order):
-        n, following = len(texts[i]) // 3, texts[order[(at + 1) % len(order)]]
-        assert found[i]["edited"] == texts[i][: len(texts[i]) - n] + following[:n]
-    assert found[0]["fingerprint"] == found[45 * 7 + 14]["fingerprint"]
-
-
 def test_similar_fingerprints_equal_all_pairs(spark, docs):
     pairs, members = spot_signatures.similar_documents(docs, least=0.6)
     spots = {r["doc_id"]: frozenset(r["s"]) for r in docs.select("doc_id", spot_signatures.spots(F.col("text")).alias("s")).collect()}
