@@ -19,7 +19,7 @@ from mercato.operators import checks
 from mercato.operators.history import apply_snapshot, snapshot_by_check, snapshot_by_timestamp
 from mercato import nightly
 from mercato.plans import (
-    governance, incremental, logs, marketing, orders, quality, reports, reviews, stock, vault, web,
+    benchmark, customers, forecast, governance, incremental, logs, marketing, orders, quality, reports, reviews, stock, vault, web,
 )
 from mercato.plans.dimensions import crm_customer_versions
 from mercato.sources import landing
@@ -730,8 +730,9 @@ def flatten_event_params(spark, base_dir):
 
 
 # ---------------------------------------------------------------- review text and functions
-def score_reviews(spark, base_dir, scored_at: str = "2025-04-05 00:00:00"):
-    return _scores(_wh(spark, base_dir), scored_at)
+def score_reviews(spark, base_dir, scored_at: str = "2025-04-05 00:00:00", root: str | None = None):
+    """Score reviews that the tables under ``root``, by default a new folder, hold no score of; all stored scores."""
+    return reviews.score_new_reviews(_wh(spark, base_dir).stg_reviews, TableStore(spark, root or new_work_dir(spark, "scores")), scored_at)
 
 
 def product_quality(spark, base_dir):
@@ -763,8 +764,27 @@ def margin_pct(spark, base_dir):
     )
 
 
-def benchmark_fact(spark, base_dir, rows_per_product: int = 100):
-    from mercato.plans.benchmark import generate_sales
+def benchmark_fact(spark, base_dir, rows: int | None = None):
+    """Write benchmark sales and their store and product dimensions; ``rows`` is 100 for each product by default."""
+    wh, work = _wh(spark, base_dir), new_work_dir(spark, "benchmark")
+    for name, table in zip(("stores", "products"), benchmark.benchmark_dimensions(wh.dim_store, wh.dim_product)):
+        table.write.parquet(f"{work}/{name}")
+    stores, products = spark.read.parquet(f"{work}/stores"), spark.read.parquet(f"{work}/products")
+    benchmark.generate_sales(stores, products, 100 * products.count() if rows is None else rows).write.parquet(f"{work}/sales")
+    return spark.read.parquet(f"{work}/sales")
 
+
+def customer_360(spark, base_dir):
+    wh = _wh(spark, base_dir)
+    return customers.customer_360(wh.identity, wh.dim_customer, wh.fct_sales_line, wh.touchpoints, wh.stg_reviews)
+
+
+def demand_forecast(spark, base_dir, cutoff: dt.date = dt.date(2025, 3, 17), root: str | None = None):
+    """Forecast the two weeks after ``cutoff`` and store the result under ``root``, by default a new folder."""
     wh = _wh(spark, base_dir)
-    return generate_sales(wh.dim_store, wh.dim_product, rows_per_product)
+    units = forecast.forecast_demand(wh.fct_sales_line, wh.dim_product, cutoff)
+    return forecast.publish_forecast(units, TableStore(spark, root or new_work_dir(spark, "forecast")), cutoff)
+
+
+def checkout_funnel(spark, base_dir):
+    return web.checkout_funnel(_wh(spark, base_dir).raw("web_hits"))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.web import event_param
-from mercato.sources.tables import gathered
+from mercato.sources.tables import gathered, materialize
 
 
 def flatten_events(hits: DataFrame) -> DataFrame:
@@ -94,3 +96,31 @@ FROM web_hits
 WHERE event_date BETWEEN '20250101' AND '20250131'
 GROUP BY ALL
 """
+
+
+FUNNEL = ("view_item", "add_to_cart", "begin_checkout", "purchase")
+
+
+def checkout_funnel(hits: DataFrame, steps: Sequence[str] = FUNNEL) -> DataFrame:
+    """Visits that reach each step on the way to a purchase, by device category.
+
+    A visit reaches a step if it has an event for it no earlier than the earliest time at
+    which it reached the step before. Only that time is carried from step to step, so a
+    visit of any length is reduced before it is shuffled. Every device category has all steps.
+    """
+    visit = F.struct("user_pseudo_id", event_param("event_params", "ga_session_id", "int_value").alias("session_id"), F.col("device.category").alias("device"))
+    events = hits.where(F.col("event_name").isin(*steps)).select(visit.alias("visit"), "event_name", F.col("event_timestamp").alias("at"))
+    reached, counts = None, None
+    for number, name in enumerate(steps, 1):
+        step = events.where(F.col("event_name") == name)
+        if reached is not None:
+            step = step.join(reached, "visit").where(F.col("at") >= F.col("reached_at"))
+        reached = materialize(step.groupBy("visit").agg(F.min("at").alias("reached_at")))
+        count = reached.groupBy("visit.device").agg(F.count("*").alias("visits")).withColumn("step", F.lit(number))
+        counts = count if counts is None else counts.unionByName(count)
+    names = F.array(*(F.struct(F.lit(i).alias("step"), F.lit(name).alias("event_name")) for i, name in enumerate(steps, 1)))
+    grid = hits.select(F.col("device.category").alias("device_category")).distinct().select("device_category", F.inline(names))
+    same = grid["device_category"].eqNullSafe(counts["device"]) & (grid["step"] == counts["step"])
+    rows = grid.join(counts, same, "left").select(grid["device_category"], grid["step"], "event_name", F.coalesce("visits", F.lit(0)).alias("visits"))
+    before = F.lag("visits").over(Window.partitionBy("device_category").orderBy("step"))
+    return rows.withColumn("share_of_previous", F.col("visits") / F.nullif(before, F.lit(0)))
