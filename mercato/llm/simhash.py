@@ -1,7 +1,7 @@
 """Near-duplicate documents by SimHash with deletion-variant signatures.
 
 Two 64-bit fingerprints that differ in at most k bits are cut into k // 2 + 1
-segments, so that one segment differs in at most one bit. Each fingerprint is
+segments (two at least), so that one segment differs in at most one bit. Each fingerprint is
 indexed under every segment with every single bit left out; fingerprints that
 share such a signature are compared in full.
 
@@ -58,18 +58,19 @@ def fingerprint(text: str | Column, shingle_words: int = 4) -> Column:
 
 
 def segment_signatures(fp: Column, max_bits: int) -> Column:
-    """Array of signatures: each segment with each of its bits left out."""
-    n = max_bits // 2 + 1
+    """Array of signatures: each segment with each of its bits left out.
+
+    A signature is one long: the rest of the segment, then the position of the bit that
+    was left out. Segments have 32 bits at most, so both fit.
+    """
+    n = max(2, max_bits // 2 + 1)
     cuts = [round(64 * i / n) for i in range(n + 1)]
     found = []
     for low, high in zip(cuts, cuts[1:]):
-        segment = F.shiftrightunsigned(fp, low)
-        if high - low < 64:
-            segment = segment.bitwiseAND(F.lit((1 << (high - low)) - 1))
-        found += [
-            F.struct(F.lit(bit).alias("bit"), segment.bitwiseAND(F.lit(~(1 << (bit - low)))).alias("rest"))
-            for bit in range(low, high)
-        ]
+        for bit in range(low, high):
+            others = ((1 << (high - low)) - 1) & ~(1 << (bit - low))
+            rest = F.shiftrightunsigned(fp, low).bitwiseAND(F.lit(others).cast("long"))
+            found.append(F.shiftleft(rest, 6).bitwiseOR(F.lit(bit).cast("long")))
     return F.array(*found)
 
 
