@@ -169,6 +169,13 @@ def test_simhash_groups_equal_all_pairs(spark, crowd):
     assert {v: found.get(v, v) for v in group} == group
 
 
+def test_simhash_signatures_are_not_broadcast(spark):
+    fps = spark.range(100).select(F.xxhash64("id").alias("fp"))
+    plan = simhash.link_fingerprints(fps, 4, 64)._jdf.queryExecution().sparkPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "Inner" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_simhash_counts_bits_of_repeated_shingles():
     text = "A b c d A b c d"
     shingles = [" ".join(text.lower().split()[i : i + 4]) for i in range(5)]
