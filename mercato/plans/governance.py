@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions.masking import CLEAR_ROLES, mask_date, mask_email, mask_phone, mask_text
-from mercato.operators.joins import attach_scalars
+from mercato.operators.joins import attach_scalars, member_join
 
 # Row-access map: role and the region it may see.
 ROLE_REGIONS = [
@@ -99,8 +99,7 @@ def cleanroom_customers(fact: DataFrame, dim_customer: DataFrame, dim_product: D
     window = fact.transform(lambda d: attach_scalars(d, latest)).where(F.col("sale_date") >= F.date_sub(F.col("_max"), days))
     people = dim_customer.where(F.col("email").isNotNull()).select("customer_sk", email_hash("email").alias("email_sha256"))
     lines = (
-        window.select("customer_sk", "product_sk", "net_amount")
-        .join(people, "customer_sk", "inner")
+        member_join(window.select("customer_sk", "product_sk", "net_amount"), people, "customer_sk", "net_amount")
         .join(dim_product.select("product_sk", "brand"), "product_sk", "inner")
     )
     is_b = F.col("brand") == brand
