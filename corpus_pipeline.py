@@ -63,8 +63,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def no_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold ten words or more in a row of a benchmark item."""
     rows = packed(docs).withColumn("digest", F.md5("text"))  # equal texts hold the same passages, and ids may be missing
-    found = decontaminate.find_benchmark_passages(rows.select("digest", "text"), read_table(spark, sf_dir, "benchmark"), id_col="digest")
-    return unpacked(rows.join(found.where("n_hit > 0").select("digest"), "digest", "left_anti"), docs.columns)
+    found = decontaminate.find_benchmark_passages(rows, read_table(spark, sf_dir, "benchmark"), id_col="digest", keep=["text", "doc"])
+    return unpacked(found.where("n_hit = 0"), docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

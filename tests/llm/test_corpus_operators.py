@@ -155,6 +155,16 @@ def test_benchmark_words_equal_a_plain_scan(spark, docs):
         assert (found[i]["n_words"], found[i]["n_hit"], set(found[i]["items"])) == (len(own), len(hit), items)
 
 
+def test_documents_meet_their_benchmark_hits_as_plain_texts(spark):
+    passage = "one two three four five six seven eight nine ten"
+    benchmark = spark.createDataFrame([("b", passage)], "item_id string, text string")
+    rows = spark.createDataFrame([(1, f"Zero {passage}", "x"), (1, "other", "y"), (None, None, "z")], "doc_id long, text string, n_hit string")
+    found = decontaminate.find_benchmark_passages(rows.withColumnRenamed("n_hit", "own"), benchmark, keep=["own", "text"])
+    assert {(r["own"], r["text"], r["n_words"]) for r in found.collect()} == {("x", f"Zero {passage}", 11), ("y", "other", 1), ("z", None, 0)}
+    above, below = found._jdf.queryExecution().optimizedPlan().toString().split("Join LeftOuter")
+    assert "split(" in above and "split(" not in below
+
+
 @pytest.mark.parametrize("crowd", [64, 1])
 def test_simhash_groups_equal_all_pairs(spark, crowd):
     base = 0x0123456789ABCDEF
