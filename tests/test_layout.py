@@ -3,7 +3,8 @@
 import datetime as dt
 
 from mercato import jobs
-from mercato.functions.keys import surrogate_key
+from mercato.functions.keys import surrogate_key, unpacked_key
+from mercato.plans import facts
 
 
 def test_line_keys_are_derived_after_the_shuffle(spark):
@@ -15,3 +16,18 @@ def test_line_keys_are_derived_after_the_shuffle(spark):
     assert "md5" in above and "md5" not in below
     assert ranged.columns == fact.columns
     assert sorted(map(str, ranged.collect())) == sorted(map(str, fact.collect()))
+
+
+def test_customer_versions_come_with_the_identity(spark):
+    day = lambda d: dt.datetime(2025, 1, d)
+    line = lambda i, who, at: (f"T{i}", 1, "S1", "bag", 1, 1, 0, None, at, day(9), who)
+    pos = spark.createDataFrame(
+        [line(1, "L1", day(1)), line(2, "L1", day(5)), line(3, "L2", day(5)), line(4, None, day(5)), line(5, "L1", None)],
+        "transaction_id string, line_no long, store_id string, sku string, quantity int, unit_price int, discount_amount int, promo_code string, sold_at timestamp_ntz, _loaded_at timestamp, loyalty_id string",
+    )
+    orders = spark.createDataFrame([], "order_id string, order_line long, sku string, quantity int, unit_price int, discount_amount int, ordered_at timestamp_ntz, order_status string, ship_country string, customer_email string, _loaded_at timestamp")
+    identity = spark.createDataFrame([("c1", "LOYALTY_ID", "L1"), ("c2", "LOYALTY_ID", "L2")], "customer_id string, identifier_type string, identifier_value string")
+    versions = spark.createDataFrame([("c1", "old", day(1), day(5)), ("c1", "new", day(5), day(30)), ("-1", "-1", day(1), day(30))], "customer_id string, customer_sk string, valid_from timestamp_ntz, valid_to timestamp_ntz")
+    sales = facts.unify_sales(pos, orders, identity, versions)
+    found = sales.select("transaction_id", "customer_id", unpacked_key("customer_sk")).collect()
+    assert sorted(map(tuple, found)) == [("T1", "c1", "old"), ("T2", "c1", "new"), ("T3", "c2", "-1"), ("T4", None, "-1"), ("T5", "c1", "-1")]
