@@ -2,9 +2,12 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from mercato import jobs
-from mercato.functions.keys import surrogate_key, unpacked_key
+from mercato.functions.keys import packed_key, surrogate_key, unpacked_key
 from mercato.plans import facts
+from mercato.sources.tables import gathered
 
 
 def test_line_keys_are_derived_after_the_shuffle(spark):
@@ -18,6 +21,16 @@ def test_line_keys_are_derived_after_the_shuffle(spark):
     assert sorted(map(str, ranged.collect())) == sorted(map(str, fact.collect()))
 
 
+def test_keys_are_packed_while_shuffled(spark):
+    md5 = "0123456789abcdef0123456789abcdef"
+    texts = [md5, md5.upper(), "-1", "", "a text of 15 ch", "an odd\u00e9 one", None]
+    rows = spark.createDataFrame([(t, 1) for t in texts], "product_sk string, day int")
+    sizes = rows.select("product_sk", F.octet_length(packed_key("product_sk")).alias("n"), unpacked_key(packed_key("product_sk")).alias("again")).collect()
+    assert [r["again"] for r in sizes] == texts and [r["n"] for r in sizes[:2]] == [16, 49]
+    assert sorted(map(str, gathered(rows, "day").collect())) == sorted(map(str, rows.collect()))
+    assert "unhex" in gathered(rows, "day")._jdf.queryExecution().optimizedPlan().toString().split("RebalancePartitions")[1]
+
+
 def test_customer_versions_come_with_the_identity(spark):
     day = lambda d: dt.datetime(2025, 1, d)
     line = lambda i, who, at: (f"T{i}", 1, "S1", "bag", 1, 1, 0, None, at, day(9), who)
