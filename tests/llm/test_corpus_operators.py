@@ -3,10 +3,12 @@
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -249,6 +251,29 @@ def test_domain_scores_count_every_bigram(spark, docs, chunk_tokens):
         assert [found[i]["target_loss"], found[i]["background_loss"]] == (pytest.approx(losses[i]) if own else [None, None])
 
 
+def test_keys_of_a_chunk_take_little_memory():
+    draw = np.random.default_rng(5)
+    words, tokens = draw.integers(0, 1 << 63, 20_000).astype("<u8"), draw.integers(0, 20_000, 200_000)
+    tracemalloc.start()
+    try:
+        domain_score.references(words, tokens, np.full(400, 500))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 100 * len(tokens)
+
+
+def test_counts_of_a_key_that_a_chunk_holds_twice_are_added():
+    def row(chunk, keys, counts):
+        steps = np.diff(np.array(keys, "<u8"), prepend=np.uint64(0))
+        counts = domain_score.packed(np.array(counts, "<u4"))
+        return {"chunk": chunk, "range": 0, "keys": domain_score.packed(steps), "target": counts, "background": counts}
+
+    found = domain_score.add_counts(pa.Table.from_pylist([row(1, [3, 3, 8], [1, 2, 4]), row(2, [3, 9], [5, 6])]))
+    assert [domain_score.unpacked(t, "<i8").tolist() for t in found["target"].to_pylist()] == [[8, 8, 4], [8, 6]]
+    assert found["n_words"].to_pylist() == [2, 0]
+
+
 def test_licence_notices_are_named(spark, docs):
     notices = ["Some words here. Released under the MIT License. The river is quiet.", "licensed under CC BY-NC 4.0.", "All rights reserved.", "The stone is old.", None]
     classifier = licenses.fit_classifier(docs)
