@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from mercato.llm import byte_bpe, decontaminate, domain_score, language, licenses, line_dedup, packed_ids, sharding, simhash, spot_signatures
+from mercato.llm import byte_bpe, decontaminate, domain_score, language, licenses, line_dedup, packed_ids, queries, sharding, simhash, spot_signatures
 from mercato.llm.components import connected_components
 from mercato.llm.storage import work_path
 
@@ -93,6 +93,19 @@ def test_packed_ids_come_back_in_order(spark, docs):
     assert packed_ids.read_document(spark, packs, 8) is None
 
 
+def test_texts_to_pack_are_encoded_in_small_batches(spark, docs, tmp_path):
+    pytest.importorskip("tokenizers")
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    docs.select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    try:
+        spark.conf.set(setting, "10000")
+        assert queries.packed_token_ids(spark, str(tmp_path)).count() == docs.count()
+        assert int(spark.conf.get(setting)) <= 1000
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_viterbi_equals_every_sequence_tried():
     scores, penalty = np.random.default_rng(3).normal(size=(9, 3)).astype(np.float32), 0.8
     labels = language.best_labels(scores, np.array([4, 0, 5]), penalty)
